@@ -1,0 +1,61 @@
+"""Cutting smaller forests out of a fitted one.
+
+A forest's trees are independent, and growing a tree deeper never changes its upper splits. So the
+first n trees, cut at depth d, are a forest of that size, and getting it takes no pass over the
+training data. This works on the node table that Spark ML saves with every forest.
+"""
+
+import json
+
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skysift.sources import storage
+
+
+class SavedForest:
+    """A forest written to a working folder, from which smaller ones can be cut."""
+
+    def __init__(self, spark: SparkSession, forest: RandomForestClassificationModel, folder: str):
+        forest.save(f"{folder}/whole")
+        self._spark, self._folder = spark, folder
+        self._metadata = json.loads(spark.read.text(f"{folder}/whole/metadata").first()[0])
+        self._trees = spark.read.parquet(f"{folder}/whole/treesMetadata")
+        self._nodes = spark.read.parquet(f"{folder}/whole/data")
+
+    def trim(self, max_depth: int, num_trees: int) -> RandomForestClassificationModel:
+        """An ordinary Spark ML forest of the first ``num_trees`` trees, cut at ``max_depth``."""
+        path = f"{self._folder}/depth-{max_depth}-trees-{num_trees}"
+        nodes = _cut(self._nodes.where(F.col("treeID") < num_trees), max_depth)
+        nodes.write.parquet(f"{path}/data")
+        self._trees.where(self._trees[0] < num_trees).write.parquet(f"{path}/treesMetadata")
+        params = {**self._metadata["paramMap"], "maxDepth": max_depth, "numTrees": num_trees}
+        metadata = {**self._metadata, "paramMap": params, "numTrees": num_trees}
+        storage.write_json(self._spark, f"{path}/metadata/part-00000", metadata)
+        return RandomForestClassificationModel.load(path)
+
+
+def _cut(nodes: DataFrame, depth: int) -> DataFrame:
+    """Keep each tree's nodes down to ``depth``, renumbered without gaps.
+
+    A child that is cut off gets the number -1, which marks its parent as a leaf.
+    """
+    tree = F.col("tree")
+
+    def one_level_deeper(ids: Column, _: Column) -> Column:
+        children = F.transform(ids, lambda i: F.array(tree[i]["leftChild"], tree[i]["rightChild"]))
+        return F.array_union(ids, F.array_remove(F.flatten(children), -1))
+
+    reached = F.aggregate(F.array_repeat(F.lit(0), depth), F.array(F.lit(0)), one_level_deeper)
+    node = F.col("node")
+    renumbered = node
+    for link in ("id", "leftChild", "rightChild"):
+        renumbered = renumbered.withField(link, F.array_position("kept", node[link]).cast("int") - 1)
+    return (
+        nodes.groupBy("treeID")
+        .agg(F.sort_array(F.collect_list("nodeData")).alias("tree"))
+        .withColumn("kept", F.sort_array(reached))
+        .select("treeID", "kept", F.explode(F.transform("kept", lambda i: tree[i])).alias("node"))
+        .select("treeID", renumbered.alias("nodeData"))
+    )
