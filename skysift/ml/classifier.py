@@ -36,7 +36,7 @@ class Classifier:
     ) -> "Classifier":
         """Fit encoder and model to the usable rows."""
         encoder = Encoder.fit(rows, spec or learner.default_spec)
-        with cached_examples(rows, encoder) as examples:
+        with cached_examples(rows, encoder, learner) as examples:
             return cls(learner, encoder, learner.fit(examples, encoder, seed))
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -8,29 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.ml.encoder import LABEL, Encoder
+from skysift.ml.learners import Learner
 from skysift.sources import storage
 
 MAX_ROWS_PER_PARTITION = 1_000_000
 
-# Merging one partition's statistics costs a learner about as much as reading this many rows.
-_PARTITION_COST_ROWS = 4000
-
 # Identical rows travel in bundles of at most this many, so that any number of them can spread.
 _BUNDLE_ROWS = 1000
 
 
 def cached_examples(
-    rows: DataFrame, encoder: Encoder, keep: Sequence[str] = ()
+    rows: DataFrame, encoder: Encoder, learner: Learner, keep: Sequence[str] = ()
 ) -> AbstractContextManager[DataFrame]:
     """The label, model input and ``keep`` columns of the encoder's rows, cached for a block."""
     usable = encoder.spec.usable(rows).select(*encoder.spec.columns, *keep)
-    arranged = arrange(usable, partition_count(encoder.n_rows))
-    return storage.cached(encoder.encode(arranged).select(LABEL, encoder.model_input, *keep))
+    arranged = arrange(usable, partition_count(encoder.n_rows, learner.rows_per_merge))
+    examples = encoder.encode(arranged).select(LABEL, encoder.model_input, *keep)
+    # Learners run many short jobs. Without the checkpoint each would ship the whole lineage.
+    return storage.cached(storage.checkpoint(examples))
+
 
+def partition_count(n_rows: int, rows_per_merge: int) -> int:
+    """How many partitions to learn from. It depends on the data alone, never on the cluster.
 
-def partition_count(n_rows: int) -> int:
-    """How many partitions to learn from. It depends on the data alone, never on the cluster."""
-    balanced = math.sqrt(n_rows / _PARTITION_COST_ROWS)
+    The square root balances each task's reading against the merging of all tasks' results.
+    """
+    balanced = math.sqrt(n_rows / rows_per_merge)
     return max(1, math.ceil(balanced), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 

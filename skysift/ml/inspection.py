@@ -34,7 +34,7 @@ def penalty_path(
     spark = rows.sparkSession
     encoder = Encoder.fit(rows, spec)
     distinct = {(learner.family, learner.max_iter): learner for learner in learners}
-    with cached_examples(rows, encoder) as examples:
+    with cached_examples(rows, encoder, learners[0]) as examples:
 
         def outcome(learner: Softmax) -> dict:
             model = learner.fit(examples, encoder, DEFAULT_SEED)

@@ -1,10 +1,10 @@
 """The kinds of classifier, each a small record of its settings, and the grids to tune them on."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -15,24 +15,31 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skysift.ml import subforests
 from skysift.ml.encoder import LABEL, Encoder
 from skysift.ml.features import RAW, STANDARDISED, FeatureSpec
-from skysift.ml.trimming import SavedForest
-from skysift.session import map_concurrently
-from skysift.sources import storage
 
 FOREST_BINS = 32
 
 
 @dataclass(frozen=True)
 class Learner(ABC):
-    """A kind of classifier with its settings."""
+    """A kind of classifier with its settings.
+
+    Attributes:
+        model_class: What fitting gives.
+        default_spec: The encoding that suits the kind.
+        tuned_settings: The settings that reports show.
+        rows_per_merge: About how many rows cost as much as merging one more task's result.
+    """
 
     model_class: ClassVar[type[Model]]
     default_spec: ClassVar[FeatureSpec]
     tuned_settings: ClassVar[tuple[str, ...]]
+    rows_per_merge: ClassVar[int]
 
     @abstractmethod
     def estimator(self, encoder: Encoder, seed: int) -> Estimator:
@@ -55,10 +62,24 @@ class Learner(ABC):
 
     @classmethod
     def fit_family(
-        cls, members: Sequence["Learner"], examples: DataFrame, encoder: Encoder, seed: int
-    ) -> list[Model]:
-        """A model for each member of one family, in as few passes as the kind allows."""
-        return [member.fit(examples, encoder, seed) for member in members]
+        cls, members: Sequence[Self], examples: DataFrame, encoder: Encoder, seed: int
+    ) -> dict[Self, Model]:
+        """For each member of one family, a model that contains its own. Members may share one."""
+        return {member: member.fit(examples, encoder, seed) for member in members}
+
+    def extract(self, spark: SparkSession, shared: Model) -> Model:
+        """This learner's own model, out of the one that ``fit_family`` gave it."""
+        return shared
+
+    @classmethod
+    def count_correct(cls, family: Mapping[Self, Model], examples: DataFrame) -> list[int]:
+        """How many examples each member of a fitted family gets right, all in one pass."""
+        outputs = {model: f"class_{i}" for i, model in enumerate(family.values())}
+        for model, output in outputs.items():
+            unwanted = {model.probabilityCol: "", model.rawPredictionCol: ""}
+            examples = model.transform(examples, {model.predictionCol: output, **unwanted})
+        hits = (F.count_if(F.col(outputs[model]) == F.col(LABEL)) for model in family.values())
+        return list(examples.agg(*hits).first())
 
 
 @dataclass(frozen=True)
@@ -71,6 +92,7 @@ class Forest(Learner):
     model_class = RandomForestClassificationModel
     default_spec = RAW
     tuned_settings = ("max_depth", "num_trees")
+    rows_per_merge = 4000
 
     def estimator(self, encoder: Encoder, seed: int) -> Estimator:
         return RandomForestClassifier(
@@ -89,17 +111,22 @@ class Forest(Learner):
 
     @classmethod
     def fit_family(
-        cls, members: Sequence["Forest"], examples: DataFrame, encoder: Encoder, seed: int
-    ) -> list[Model]:
-        """Grow one forest that is large enough for all members, and cut the others out of it."""
-        spark = examples.sparkSession
+        cls, members: Sequence[Self], examples: DataFrame, encoder: Encoder, seed: int
+    ) -> dict[Self, Model]:
+        """Grow one forest that is large enough to contain all members."""
         largest = cls(max(m.max_depth for m in members), max(m.num_trees for m in members))
-        whole = largest.fit(examples, encoder, seed)
-        with storage.scratch_folder(spark, "forest") as folder:
-            saved = SavedForest(spark, whole, folder)
-            return map_concurrently(
-                spark, lambda m: whole if m == largest else saved.trim(**m.settings), members
-            )
+        return dict.fromkeys(members, largest.fit(examples, encoder, seed))
+
+    def extract(self, spark: SparkSession, shared: Model) -> Model:
+        if (shared.getMaxDepth(), shared.getNumTrees) == (self.max_depth, self.num_trees):
+            return shared
+        return subforests.cut(spark, shared, self.max_depth, self.num_trees)
+
+    @classmethod
+    def count_correct(cls, family: Mapping[Self, Model], examples: DataFrame) -> list[int]:
+        (forest,) = set(family.values())
+        sizes = [(member.max_depth, member.num_trees) for member in family]
+        return subforests.count_correct(examples, forest, sizes)
 
 
 @dataclass(frozen=True)
@@ -114,6 +141,7 @@ class Softmax(Learner):
     model_class = LogisticRegressionModel
     default_spec = STANDARDISED
     tuned_settings = ("max_iter", "reg_param", "elastic_net")
+    rows_per_merge = 100_000
 
     def estimator(self, encoder: Encoder, seed: int) -> Estimator:
         return LogisticRegression(
@@ -130,15 +158,15 @@ class Softmax(Learner):
 
     @classmethod
     def fit_family(
-        cls, members: Sequence["Softmax"], examples: DataFrame, encoder: Encoder, seed: int
-    ) -> list[Model]:
+        cls, members: Sequence[Self], examples: DataFrame, encoder: Encoder, seed: int
+    ) -> dict[Self, Model]:
         """Members share a cost function, so a fit serves every limit that it converged within."""
         models, model = {}, None
         for member in sorted(members, key=lambda m: m.max_iter, reverse=True):
             if model is None or model.summary.totalIterations > member.max_iter:
                 model = member.fit(examples, encoder, seed)
             models[member] = model
-        return [models[member] for member in members]
+        return models
 
 
 @dataclass(frozen=True)
@@ -152,6 +180,7 @@ class Perceptron(Learner):
     model_class = MultilayerPerceptronClassificationModel
     default_spec = STANDARDISED
     tuned_settings = ("hidden_layers", "hidden_units", "max_iter")
+    rows_per_merge = 10_000
 
     def estimator(self, encoder: Encoder, seed: int) -> Estimator:
         hidden = [self.hidden_units] * self.hidden_layers

@@ -1,0 +1,126 @@
+"""The smaller forests inside a fitted one.
+
+A forest's trees are independent, and growing a tree deeper never changes its upper splits. So its
+first n trees, cut at depth d, are a forest of that size, and a whole grid of sizes needs only one
+fit. This works on the node table that Spark ML saves with a forest, where each tree's nodes are
+numbered in pre-order and a leaf has -1 for its children.
+"""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from skysift.ml.encoder import LABEL
+from skysift.operators.joins import Lookup
+from skysift.sources import storage
+
+
+def count_correct(
+    examples: DataFrame, forest: RandomForestClassificationModel, sizes: Sequence[tuple[int, int]]
+) -> list[int]:
+    """For each ``(depth, trees)``, how many examples that cut of the forest gets right.
+
+    Each example goes down the whole forest once. Its leaves tell which node it passed at every
+    depth, and so what each tree would have voted there.
+    """
+    spark = examples.sparkSession
+    with storage.scratch_folder(spark, "forest") as folder:
+        forest.save(folder)
+        leaves = _leaf_votes(_read_trees(spark, folder), {depth for depth, _ in sizes})
+        leaf_votes = Lookup.of(leaves, ["treeID", "leaf"])
+
+    def totals(depth: int, trees: int) -> Column:
+        vote = F.when(F.col("treeID") < trees, F.col(f"vote_{depth}"))
+        return F.array(*(F.sum(vote[label]) for label in range(forest.numClasses)))
+
+    reached = (
+        forest.transform(examples, {forest.leafCol: "leaves"})
+        .withColumn("example", F.monotonically_increasing_id())
+        .select("example", LABEL, F.posexplode(vector_to_array("leaves").cast("array<int>")))
+        .toDF("example", LABEL, "treeID", "leaf")
+    )
+    votes = (
+        leaf_votes.attach_to(reached)
+        .groupBy("example", LABEL)
+        .agg(*(totals(*size).alias(f"votes_{i}") for i, size in enumerate(sizes)))
+    )
+    winners = (F.array_position(name, F.array_max(name)) - 1 for name in votes.columns[2:])
+    return list(votes.agg(*(F.count_if(winner == F.col(LABEL)) for winner in winners)).first())
+
+
+def cut(
+    spark: SparkSession, forest: RandomForestClassificationModel, depth: int, trees: int
+) -> RandomForestClassificationModel:
+    """The first ``trees`` trees, cut at ``depth``, as an ordinary Spark ML forest."""
+    with storage.scratch_folder(spark, "forest") as folder:
+        whole, part = f"{folder}/whole", f"{folder}/part"
+        forest.save(whole)
+        first_trees = _read_trees(spark, whole).where(F.col("treeID") < trees)
+        _upper_nodes(first_trees, depth).write.parquet(f"{part}/data")
+        tree_list = spark.read.parquet(f"{whole}/treesMetadata")
+        tree_list.where(tree_list[0] < trees).write.parquet(f"{part}/treesMetadata")
+        metadata = json.loads(spark.read.text(f"{whole}/metadata").first()[0])
+        metadata["paramMap"].update(maxDepth=depth, numTrees=trees)
+        storage.write_json(spark, f"{part}/metadata/part-00000", metadata | {"numTrees": trees})
+        return RandomForestClassificationModel.load(part)
+
+
+def _read_trees(spark: SparkSession, path: str) -> DataFrame:
+    """A row per tree, with its ``nodes`` in an array that their numbers index."""
+    nodes = F.sort_array(F.collect_list("nodeData")).alias("nodes")
+    return spark.read.parquet(f"{path}/data").groupBy("treeID").agg(nodes)
+
+
+def _node(number: Column) -> Column:
+    return F.col("nodes")[number]
+
+
+def _numbers_down_to(depth: int) -> Column:
+    """The sorted numbers of a tree's nodes that are at most ``depth`` steps from its root."""
+
+    def one_level_deeper(numbers: Column, _: Column) -> Column:
+        pairs = F.transform(numbers, lambda i: F.array(_node(i).leftChild, _node(i).rightChild))
+        return F.array_union(numbers, F.array_remove(F.flatten(pairs), -1))
+
+    root = F.array(F.lit(0))
+    return F.sort_array(F.aggregate(F.array_repeat(F.lit(0), depth), root, one_level_deeper))
+
+
+def _leaf_votes(trees: DataFrame, depths: set[int]) -> DataFrame:
+    """A row per tree and ``leaf``, counted from the left, with its ``vote_<depth>`` columns.
+
+    In pre-order, a leaf's ancestor at some depth is the last node so far that is no deeper.
+    """
+    so_far = Window.partitionBy("treeID").orderBy("node.id")
+    counts = F.col("node.impurityStats")
+    nodes = (
+        trees.withColumns({f"upper_{depth}": _numbers_down_to(depth) for depth in depths})
+        .withColumn("node", F.explode("nodes"))
+        .withColumn("total", F.aggregate(counts, F.lit(0.0), lambda a, b: a + b))
+        .withColumn("shares", F.transform(counts, lambda n: F.zeroifnull(F.try_divide(n, "total"))))
+    )
+
+    def vote(depth: int) -> Column:
+        upper = F.array_contains(f"upper_{depth}", F.col("node.id"))
+        return F.last(F.when(upper, F.col("shares")), True).over(so_far).alias(f"vote_{depth}")
+
+    is_leaf = F.col("node.leftChild") == -1
+    leaf = F.when(is_leaf, F.count_if(is_leaf).over(so_far).cast("int") - 1).alias("leaf")
+    return nodes.select("treeID", leaf, *map(vote, sorted(depths))).dropna(subset="leaf")
+
+
+def _upper_nodes(trees: DataFrame, depth: int) -> DataFrame:
+    """The nodes down to ``depth``, renumbered without gaps. A child that is cut off becomes -1."""
+    renumbered = node = F.col("node")
+    for link in ("id", "leftChild", "rightChild"):
+        place = F.array_position("kept", node[link]).cast("int") - 1
+        renumbered = renumbered.withField(link, place)
+    return (
+        trees.withColumn("kept", _numbers_down_to(depth))
+        .select("treeID", "kept", F.explode(F.transform("kept", _node)).alias("node"))
+        .select("treeID", renumbered.alias("nodeData"))
+    )
