@@ -1,11 +1,13 @@
 """Strict parsing of raw text. Unreadable text gives null and never fails a job."""
 
+import math
 import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 _FRACTION = r"(?:\.[0-9]{1,6})?"
 
 
@@ -33,19 +35,24 @@ def parse_time(text: Column, fraction: bool = False) -> Column:
     return F.when(text.rlike(pattern), text).try_cast("timestamp_ntz")
 
 
+def is_number(text: Column) -> Column:
+    """Whether text is a finite decimal number, with optional sign, exponent and outer spaces."""
+    return text.rlike(rf"\A{_NUMBER}\z") & (F.abs(text.try_cast("double")) < math.inf)
+
+
 def parse_number(text: Column) -> Column:
-    """The finite double of decimal text, with optional sign, exponent and outer spaces.
+    """The double of text that ``is_number`` accepts.
 
     Spark's cast takes three more forms: padding with control characters, a type suffix as in
-    ``1.5f``, and hexadecimal. Ruling those out is several times cheaper than matching the whole
-    grammar with a regular expression, and this runs on every cell of every table.
+    ``1.5f``, and hexadecimal. Where most values are numbers, ruling those out is much cheaper
+    than a regular expression, and this runs on every cell of every table.
     """
     bare = F.trim(text)
     starts_plainly = bare >= "+"
     ends_plainly = F.substring(bare, -1, 1).between(".", "9")
     hexadecimal = bare.contains("x") | bare.contains("X")
     number = F.when(starts_plainly & ends_plainly & ~hexadecimal, bare).try_cast("double")
-    return F.when(is_finite(number), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skysift.functions.parsing import has_text, parse_number, parse_time
+from skysift.functions.parsing import has_text, is_number, parse_time
 
 _INTEGER, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
 
@@ -34,13 +34,14 @@ def narrowest_type(text: Column, for_casting: bool = False) -> Column:
     ``for_casting`` follows what Spark's types can hold: times may have decimals in their
     seconds, and an integer beyond 64 bits is a number.
     """
-    integral = text.try_cast("bigint").isNotNull() if for_casting else F.lit(True)
+    integral = ~(text.contains(".") | text.contains("e") | text.contains("E"))
+    if for_casting:
+        integral &= text.try_cast("bigint").isNotNull()
     kind = (
         F.when(~has_text(text), 0)
+        .when(is_number(text), F.when(integral, _INTEGER).otherwise(_DECIMAL))
         .when(parse_time(text, fraction=for_casting).isNotNull(), _TIME)
-        .when(parse_number(text).isNull(), _TEXT)
-        .when(~text.rlike("[.eE]") & integral, _INTEGER)
-        .otherwise(_DECIMAL)
+        .otherwise(_TEXT)
     )
     kinds = F.coalesce(F.bit_or(kind), F.lit(0))
     return (

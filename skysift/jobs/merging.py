@@ -73,10 +73,11 @@ def _write_merged(parsed: DataFrame, folders: Lookup, path: str) -> None:
         F.pmod(F.xxhash64("file_id"), "n_parts").alias("part"),
         format_record(F.col("fields")).alias("line"),
     )
+    header_first = F.asc_nulls_first("file_name")
     (
         header_lines.unionByName(record_lines, allowMissingColumns=True)
         .repartition("folder", "part")
-        .sortWithinPartitions("folder", "part", F.asc_nulls_first("file_name"), "file_id", "record_no")
+        .sortWithinPartitions("folder", "part", header_first, "file_id", "record_no")
         .select("folder", "part", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -85,4 +86,4 @@ def _write_merged(parsed: DataFrame, folders: Lookup, path: str) -> None:
         .text(path)
     )
     # Folders differ in their columns, which only the text writer allows within one job.
-    storage.change_extension(parsed.sparkSession, path, ".txt", ".csv")
+    storage.change_extension(parsed.sparkSession, f"{path}/folder=*/part=*", ".txt", ".csv")

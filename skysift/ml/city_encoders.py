@@ -22,18 +22,16 @@ class CityEncoders:
     @classmethod
     def fit(cls, rows: DataFrame) -> "CityEncoders":
         """Fit on each city's usable rows. Classes are ordered by falling count, ties by name."""
-        counts = (
-            F.struct((-F.count_if(F.col(CONDITION) == name)).alias("rank"), F.lit(name).alias("name"))
-            for name in CLASSES
+        ranks = (
+            F.struct((-F.count_if(F.col(CONDITION) == c)).alias("rank"), F.lit(c).alias("name"))
+            for c in CLASSES
         )
-        classes = F.filter(F.sort_array("counts"), lambda entry: entry["rank"] < 0)["name"]
+        scales = (deviation(F.col(name)).alias(name) for name in FEATURES)
+        classes = F.filter(F.sort_array("ranks"), lambda entry: entry["rank"] < 0)["name"]
         fitted = (
             SCALED.usable(rows)
             .groupBy("city")
-            .agg(
-                F.array(*counts).alias("counts"),
-                F.struct(*(deviation(F.col(name)).alias(name) for name in FEATURES)).alias("scales"),
-            )
+            .agg(F.array(*ranks).alias("ranks"), F.struct(*scales).alias("scales"))
             .select("city", classes.alias("classes"), "scales")
         )
         return cls(Lookup.of(fitted, ["city"]))
@@ -45,7 +43,7 @@ class CityEncoders:
         """
         place = F.array_position("classes", F.col(CONDITION)).cast("int")
         scaled = (
-            F.coalesce(F.try_divide(name, F.col("scales")[name]), F.lit(0.0)).alias(f"scaled_{name}")
+            F.zeroifnull(F.try_divide(name, F.col("scales")[name])).alias(f"scaled_{name}")
             for name in FEATURES
         )
         return self.table.attach_to(SCALED.usable(rows)).select(

@@ -5,16 +5,14 @@ inside one task would fail on the largest. Here each tree level is a single aggr
 cities: rows add their class to a histogram per node, feature and bin, and a window over those
 bounded histograms picks the splits. The number of passes depends only on the depth.
 
-Trees are complete and stored level by level. On the first level, node ``t`` is the root of tree
-``t``; the children of node ``i`` are ``2i`` and ``2i + 1`` on the next. A split is the number
-``feature * FOREST_BINS + bin`` and sends higher bins to the right.
+Nodes are numbered per level across all cities. Tree ``t`` of a city has the root
+``city_id * num_trees + t``, and the children of node ``i`` are ``2i`` and ``2i + 1``.
 """
 
 import math
 import random
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,182 +21,176 @@ from skysift.functions.conditions import CLASSES
 from skysift.functions.draws import DEFAULT_SEED, uniform, weighted_choice
 from skysift.ml.features import RAW
 from skysift.ml.learners import FOREST_BINS, Forest
-from skysift.operators.frames import constant
+from skysift.operators.frames import constant, with_computed
 from skysift.operators.joins import Lookup
 from skysift.operators.profiles import QUANTILE_ACCURACY
 from skysift.schema import CONDITION, FEATURES, PREDICTED
 from skysift.sources import storage
-from skysift.sources.tables import replace_table
-
-_ALL_LEFT = FOREST_BINS - 1
 
 # How often a bootstrap sample holds one row: Poisson with mean 1, up to a common factor.
 _BOOTSTRAP_ODDS = {copies: 1 / math.factorial(copies) for copies in range(10)}
 
-# Small enough to matter only in a tie of the trees' votes, which the commoner class then wins.
-_PRIOR_WEIGHT = 1e-9
+# Generated ids hold a partition number in their high bits; this leaves 22 bits for a city's nodes.
+_ID_PARTITIONS = 256
 
 
 @dataclass(frozen=True)
 class CityForests:
-    """A row per city with ``n_train``, its bin ``borders``, ``splits`` and ``leaves``."""
+    """The forests of all cities, as tables.
+
+    Attributes:
+        cities: Each city's ``city_id``, ``n_train``, ``commonest`` class and bin ``borders``.
+        levels: Per depth, each node's ``split_feature`` and the ``last_left_bin``.
+        leaves: Each leaf's share of every class.
+        num_trees: The trees per city.
+    """
 
-    table: Lookup
-    settings: Forest
+    cities: Lookup
+    levels: Sequence[Lookup]
+    leaves: Lookup
+    num_trees: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: Forest, seed: int = DEFAULT_SEED) -> "CityForests":
+    def fit(cls, rows: DataFrame, forest: Forest, seed: int = DEFAULT_SEED) -> "CityForests":
         """Grow each city's forest from that city's usable rows alone."""
-        if settings.max_depth < 1:
-            raise ValueError("a forest needs a depth of at least 1")
         usable = RAW.usable(rows)
         cities = Lookup.of(_describe_cities(usable), ["city"])
-        binned = (
-            cities.attach_to(usable)
-            .select(
-                "city_id",
-                F.xxhash64(*usable.columns).alias("row_hash"),
-                (F.array_position(F.lit(list(CLASSES)), F.col(CONDITION)) - 1).alias("label"),
-                _bins().alias("bins"),
-            )
-            # A task that sees few cities builds few histograms; a large city is still split up.
-            .hint("rebalance", "city_id")
+        binned = _with_bins(cities.attach_to(usable)).select(
+            "city_id",
+            F.xxhash64(*usable.columns).alias("row_hash"),
+            (F.array_position(F.lit(list(CLASSES)), F.col(CONDITION)) - 1).alias("label"),
+            "bins",
         )
-        with storage.scratch_folder(rows.sparkSession, "city-forests") as folder:
-            binned = replace_table(binned, folder)
-            grown = None
-            for depth in range(settings.max_depth):
-                histograms = _histograms(binned, grown, depth, settings.num_trees, seed)
-                grown = _add_level(grown, _best_splits(histograms), depth, settings)
-        forests = cities.rows.join(grown.rows, "city_id", "left").drop("city_id")
-        return cls(Lookup.of(forests, ["city"]), settings)
+        # A task that sees few cities builds few histograms; a large city is still split up.
+        binned = storage.checkpoint(binned.hint("rebalance", "city_id"))
+        reached = _bootstrap(binned, forest.num_trees, seed)
+        levels = []
+        for depth in range(forest.max_depth):
+            candidates = _candidate_features(forest.num_trees << depth, f"{seed}:{depth}")
+            levels.append(Lookup.of(_best_splits(_histograms(reached, candidates)), ["node"]))
+            reached = _descend(reached, levels[-1])
+        return cls(cities, levels, Lookup.of(_leaf_shares(reached), ["node"]), forest.num_trees)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``n_train`` and the predicted class, which is null for a city without a forest."""
-
-        def add_vote(votes: Column, tree: Column) -> Column:
-            leaf = F.aggregate("splits", tree, _child)
-            return F.zip_with(votes, F.col("leaves")[leaf], lambda a, b: a + F.zeroifnull(b))
-
-        votes = F.aggregate(_trees(self.settings.num_trees), "prior", add_vote)
-        likeliest = F.array_position("votes", F.array_max("votes")).cast("int") - 1
-        return (
-            self.table.attach_to(rows, "left")
-            .withColumn("bins", F.explode(F.array(_bins())))
-            .withColumn("votes", votes)
-            .select(
-                *rows.columns,
-                F.zeroifnull("n_train").alias("n_train"),
-                F.get(F.lit(list(CLASSES)), likeliest).alias(PREDICTED),
+        located = self.cities.attach_to(rows.withColumn("source", F.spark_partition_id()), "left")
+        reached = _at_each_root(_with_bins(located), self.num_trees)
+        for level in self.levels:
+            reached = _descend(reached, level)
+        # Equal rows of one source partition vote together and are told apart again at the end.
+        votes = (
+            self.leaves.attach_to(reached, "left")
+            .groupBy(*rows.columns, "source", "n_train", "commonest")
+            .agg(
+                F.array(*map(F.sum, CLASSES)).alias("votes"),
+                (F.count("*") / self.num_trees).cast("int").alias("copies"),
             )
         )
+        place = F.array_position("votes", F.array_max("votes")).cast("int") - 1
+        return votes.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))).select(
+            *rows.columns,
+            F.zeroifnull("n_train").alias("n_train"),
+            F.coalesce(F.get(F.lit(list(CLASSES)), place), "commonest").alias(PREDICTED),
+        )
 
 
 def _describe_cities(usable: DataFrame) -> DataFrame:
     cuts = constant([cut / FOREST_BINS for cut in range(1, FOREST_BINS)], "array<double>")
     borders = (F.percentile_approx(name, cuts, QUANTILE_ACCURACY) for name in FEATURES)
-    prior = (F.count_if(F.col(CONDITION) == name) / F.count("*") * _PRIOR_WEIGHT for name in CLASSES)
     return (
         usable.groupBy("city")
         .agg(
             F.count("*").alias("n_train"),
-            F.array(*map(F.array_distinct, borders)).alias("borders"),
-            F.array(*prior).alias("prior"),
+            F.mode(CONDITION, deterministic=True).alias("commonest"),
+            F.array(*borders).alias("borders"),
         )
+        .coalesce(_ID_PARTITIONS)
         .withColumn("city_id", F.monotonically_increasing_id())
     )
 
 
-def _bins() -> Column:
-    """For each feature, how many of the city's borders lie below the row's value."""
-    return F.zip_with(
-        F.array(*FEATURES),
-        "borders",
-        lambda value, borders: F.array_size(F.filter(borders, lambda border: border < value)),
-    )
+def _with_bins(rows: DataFrame) -> DataFrame:
+    """Add ``bins``: by binary search, how many of its city's borders lie below each feature."""
+    bins = [f"{name}_bin" for name in FEATURES]
+    searched = rows.withColumns(dict.fromkeys(bins, F.lit(0)))
+    for step in (2**power for power in reversed(range((FOREST_BINS - 1).bit_length()))):
+        advanced = (
+            F.expr(f"{low} + if(get(borders[{place}], {low} + {step - 1}) < {name}, {step}, 0)")
+            for place, (name, low) in enumerate(zip(FEATURES, bins))
+        )
+        searched = searched.withColumns(dict(zip(bins, advanced)))
+    return with_computed(searched, {"bins": F.array(*bins)}).drop("borders", *bins)
 
 
-def _trees(num_trees: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(num_trees - 1))
+def _at_each_root(rows: DataFrame, num_trees: int) -> DataFrame:
+    per_tree = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))))
+    return per_tree.withColumn("node", F.col("city_id") * num_trees + F.col("tree"))
 
 
-def _child(node: Column, level: Column) -> Column:
-    """The node of the next level that a row goes to, given this level's splits."""
-    feature, last_left_bin = (level[node] / FOREST_BINS).cast("int"), level[node] % FOREST_BINS
-    return node * 2 + (F.col("bins")[feature] > last_left_bin).cast("int")
+def _bootstrap(binned: DataFrame, num_trees: int, seed: int) -> DataFrame:
+    """Each row at the root of every tree whose sample holds it, with its ``copies`` there."""
+    return (
+        _at_each_root(binned, num_trees)
+        .withColumn("draw", uniform("bootstrap", seed, ["row_hash", "tree"]))
+        .withColumn("copies", weighted_choice(F.col("draw"), _BOOTSTRAP_ODDS))
+        .where(F.col("draw") >= _BOOTSTRAP_ODDS[0] / sum(_BOOTSTRAP_ODDS.values()))
+    )
 
 
-def _histograms(
-    binned: DataFrame, grown: Lookup | None, depth: int, num_trees: int, seed: int
-) -> DataFrame:
-    """The bootstrapped class counts of each city, node at ``depth``, candidate feature and bin."""
-    chooser = random.Random(f"{seed}:{depth}")
-    n_candidates = math.ceil(math.sqrt(len(FEATURES)))
-    candidates = constant(
-        [chooser.sample(range(len(FEATURES)), n_candidates) for _ in range(num_trees << depth)],
-        "array<array<int>>",
-    )
-    copies = weighted_choice(uniform("bootstrap", seed, ["row_hash", "node"]), _BOOTSTRAP_ODDS)
-    reached = (
-        (grown.attach_to(binned) if grown else binned)
-        .withColumn("node", F.explode(_trees(num_trees)))
-        .withColumn("copies", copies)
-        .where(F.col("copies") > 0)
-    )
-    for level in range(depth):
-        reached = reached.withColumn("node", _child(F.col("node"), F.col("splits")[level]))
-    counts = (
-        F.sum(F.when(F.col("label") == label, F.col("copies")).otherwise(0)).alias(name)
+def _candidate_features(n_nodes: int, seed: str) -> Column:
+    """The random features that a row's node may split on, on a level of ``n_nodes`` per city."""
+    chooser, size = random.Random(seed), math.ceil(math.sqrt(len(FEATURES)))
+    subsets = [chooser.sample(range(len(FEATURES)), size) for _ in range(n_nodes)]
+    return constant(subsets, "array<array<int>>")[(F.col("node") % n_nodes).cast("int")]
+
+
+def _class_counts() -> list[Column]:
+    return [
+        F.sum(F.when(F.col("label") == label, F.col("copies")).otherwise(0.0)).alias(name)
         for label, name in enumerate(CLASSES)
-    )
+    ]
+
+
+def _histograms(reached: DataFrame, candidates: Column) -> DataFrame:
     return (
-        reached.withColumn("feature", F.explode(candidates[F.col("node")]))
-        .groupBy("city_id", "node", "feature", F.col("bins")[F.col("feature")].alias("bin"))
-        .agg(*counts)
+        reached.withColumn("feature", F.explode(candidates))
+        .groupBy("node", "feature", F.col("bins")[F.col("feature")].alias("bin"))
+        .agg(*_class_counts())
     )
 
 
 def _best_splits(histograms: DataFrame) -> DataFrame:
-    """For each node, the ``split`` of least Gini impurity and its children's class ``shares``."""
-    bins = Window.partitionBy("city_id", "node", "feature").orderBy("bin")
+    """Each node's split of least Gini impurity. A node that cannot split sends every row left."""
+
+    def purity(counts: list[Column]) -> Column:
+        return sum(n * n for n in counts) / F.greatest(sum(counts), F.lit(1.0))
+
+    bins = Window.partitionBy("node", "feature").orderBy("bin")
     so_far = bins.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sides = (
-        histograms.repartition("city_id", "node")
+    left = [F.col(f"left_{name}") for name in CLASSES]
+    right = [F.col(f"all_{name}") - count for name, count in zip(CLASSES, left)]
+    return (
+        histograms.repartition("node")
         .withColumns({f"left_{name}": F.sum(name).over(so_far) for name in CLASSES})
         .withColumns({f"all_{name}": F.sum(name).over(whole) for name in CLASSES})
+        .withColumn("purity", purity(left) + purity(right))
+        .withColumn("bin", F.when(sum(right) > 0, F.col("bin")).otherwise(FOREST_BINS))
+        .groupBy("node")
+        .agg(
+            F.max_by("feature", "purity").alias("split_feature"),
+            F.max_by("bin", "purity").alias("last_left_bin"),
+        )
     )
-    left = [F.col(f"left_{name}").cast("double") for name in CLASSES]
-    right = [F.col(f"all_{name}") - count for name, count in zip(CLASSES, left)]
 
-    def purity(counts: list[Column]) -> Column:
-        return reduce(add, (n * n for n in counts)) / F.greatest(reduce(add, counts), F.lit(1.0))
-
-    divides = reduce(add, right) > 0
-    split = F.when(divides, F.col("feature") * FOREST_BINS + F.col("bin")).otherwise(_ALL_LEFT)
-    candidate = F.struct(
-        (purity(left) + purity(right)).alias("purity"),
-        split.alias("split"),
-        F.array(F.array(*left), F.array(*right)).alias("children"),
-    )
-    return sides.groupBy("city_id", "node").agg(F.max(candidate).alias("best"))
-
-
-def _add_level(grown: Lookup | None, best: DataFrame, depth: int, settings: Forest) -> Lookup:
-    """Append one level to every city's ``splits``; the last level also gives the ``leaves``."""
-
-    def shares(counts: Column) -> Column:
-        total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-        return F.transform(counts, lambda n: F.try_divide(n, total))
-
-    chosen = F.map_from_entries(F.collect_list(F.struct("node", "best")))
-    nodes = F.transform(_trees(settings.num_trees << depth), lambda node: F.col("chosen")[node])
-    splits = F.array(F.transform("nodes", lambda node: F.nvl(node["split"], F.lit(_ALL_LEFT))))
-    level = best.groupBy("city_id").agg(chosen.alias("chosen")).select("city_id", nodes.alias("nodes"))
-    if grown:
-        level, splits = grown.attach_to(level), F.concat("splits", splits)
-    level = level.withColumn("splits", splits)
-    if depth == settings.max_depth - 1:
-        pairs = F.transform("nodes", lambda n: F.array(*(shares(n["children"][i]) for i in (0, 1))))
-        level = level.withColumn("leaves", F.flatten(pairs))
-    return Lookup.of(level.drop("nodes"), ["city_id"])
+
+def _descend(reached: DataFrame, level: Lookup) -> DataFrame:
+    goes_right = F.get("bins", "split_feature") > F.col("last_left_bin")
+    child = F.col("node") * 2 + goes_right.cast("int")
+    return level.attach_to(reached, "left").withColumn("node", child).select(*reached.columns)
+
+
+def _leaf_shares(reached: DataFrame) -> DataFrame:
+    total = sum(map(F.col, CLASSES))
+    counts = reached.groupBy("node").agg(*_class_counts())
+    return counts.withColumns({name: F.col(name) / total for name in CLASSES})

@@ -56,11 +56,9 @@ class Classifier:
 
     def class_probabilities(self, classes: Sequence[str]) -> list[Column]:
         """Columns ``p_<class>`` to select from predictions; 0 for a class that was not learned."""
-        labels = {name: label for label, name in enumerate(self.encoder.spec.classes)}
-        return [
-            (F.col("probabilities")[labels[name]] if name in labels else F.lit(0.0)).alias(f"p_{name}")
-            for name in classes
-        ]
+        learned = enumerate(self.encoder.spec.classes)
+        columns = {name: F.col("probabilities")[label] for label, name in learned}
+        return [columns.get(name, F.lit(0.0)).alias(f"p_{name}") for name in classes]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier in place of an earlier one. A stopped save cannot be loaded."""

@@ -52,7 +52,7 @@ def category_stages(columns: Sequence[str]) -> list[Estimator | Transformer]:
 
 @dataclass(frozen=True)
 class Encoder:
-    """A fitted encoding. ``spec.classes`` lists the learned classes in the order of their labels."""
+    """A fitted encoding. ``spec.classes`` lists the learned classes in label order."""
 
     spec: FeatureSpec
     n_rows: int
@@ -104,7 +104,7 @@ class Encoder:
 
     def class_name(self, label: Column) -> Column:
         """The class that a label or a prediction stands for."""
-        return F.lit(list(self.spec.classes))[label.cast("int")]
+        return F.get(F.lit(list(self.spec.classes)), label.cast("int"))
 
     def numeric_slots(self, vector: str) -> dict[str, Column]:
         """The elements of a vector column that hold the numeric features, by feature."""
@@ -150,10 +150,11 @@ def nonzero_slots(encoded: DataFrame) -> DataFrame:
     Reads the vectors as they are stored, so wide sparse ones are never made dense.
     """
     raw, scaled, place = F.col("_raw"), F.col("_scaled"), F.col("_place")
-    slot = F.coalesce(raw["indices"][place], place)
+    slot = F.coalesce(F.get(raw["indices"], place), place)
     scaled_place = F.when(scaled["indices"].isNull(), slot).otherwise(place)
     return (
-        encoded.withColumns({"_raw": F.unwrap_udt(RAW_VECTOR), "_scaled": F.unwrap_udt(SCALED_VECTOR)})
+        encoded.withColumn("_raw", F.unwrap_udt(RAW_VECTOR))
+        .withColumn("_scaled", F.unwrap_udt(SCALED_VECTOR))
         .select("*", F.posexplode(raw["values"]).alias("_place", "raw_value"))
         .where(F.col("raw_value") != 0)
         .select(

@@ -24,7 +24,8 @@ def odds_factors(spark: SparkSession, softmax: Classifier) -> DataFrame:
         for name, class_weights in zip(spec.classes, weights)
         for feature, weight in zip(spec.numeric, class_weights)
     ]
-    return small_table(spark, factors, f"`{spec.target}` string, feature string, odds_factor double")
+    layout = f"`{spec.target}` string, feature string, odds_factor double"
+    return small_table(spark, factors, layout)
 
 
 def penalty_path(

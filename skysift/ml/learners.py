@@ -131,7 +131,7 @@ class Forest(Learner):
 
 @dataclass(frozen=True)
 class Softmax(Learner):
-    """Multinomial logistic regression with intercepts. ``elastic_net`` is the penalty's L1 share."""
+    """Multinomial logistic regression with intercepts. ``elastic_net`` is the L1 share."""
 
     max_iter: int = 1000
     reg_param: float = 0.0

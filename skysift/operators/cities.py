@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.functions.parsing import has_text, parse_number
-from skysift.operators.frames import computed_once
+from skysift.operators.frames import with_computed
 from skysift.operators.joins import Lookup
 
 
@@ -14,15 +14,11 @@ def known_cities(city_attributes: DataFrame) -> DataFrame:
     Names match exactly. Of conflicting rows the least by country, latitude and longitude wins
     as a whole, so the choice does not depend on row order.
     """
-    typed = city_attributes.where(has_text(F.col("city")) & has_text(F.col("country"))).select(
-        "city",
-        "country",
-        parse_number(F.col("latitude")).alias("latitude"),
-        parse_number(F.col("longitude")).alias("longitude"),
-    )
+    listed = city_attributes.where(has_text(F.col("city")) & has_text(F.col("country")))
+    coordinates = {name: parse_number(F.col(name)) for name in ("latitude", "longitude")}
     return (
-        computed_once(typed)
-        .dropna()
+        with_computed(listed, coordinates)
+        .dropna(subset=list(coordinates))
         .groupBy("city")
         .agg(F.min(F.struct("country", "latitude", "longitude")).alias("least"))
         .select("city", "least.*")

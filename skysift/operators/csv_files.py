@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skysift.functions import delimited
 from skysift.functions.parsing import has_text
 from skysift.functions.statistics import narrowest_type
-from skysift.operators.frames import computed_once
+from skysift.operators.frames import with_computed
 from skysift.operators.joins import Lookup
 
 FILE_KEYS = ("file_id", "folder", "file_name")
@@ -35,18 +35,15 @@ def parse_files(files: DataFrame) -> DataFrame:
         .otherwise(encoding)
     )
     readable = F.col("status").isin(*READABLE)
-    return computed_once(
-        files.withColumn("encoding", F.when(is_csv, delimited.detect_encoding(content)))
-        .withColumn("text", delimited.decode_text(content, encoding))
-        .withColumn("table", delimited.split_records(text, separator))
-        .withColumn("status", status)
-        .select(
-            *FILE_KEYS,
-            "status",
-            F.when(readable, F.get(table, 0)).alias("header"),
-            F.when(readable, F.slice(table, 2, F.size(table))).alias("records"),
-            F.when(readable, F.octet_length(text)).alias("n_bytes"),
-        )
+    decoded = files.withColumn("encoding", F.when(is_csv, delimited.detect_encoding(content)))
+    decoded = decoded.withColumn("text", delimited.decode_text(content, encoding))
+    tables = decoded.withColumn("table", delimited.split_records(text, separator))
+    return with_computed(tables, {"status": status, "n_bytes": F.octet_length(text)}).select(
+        *FILE_KEYS,
+        "status",
+        F.when(readable, F.get(table, 0)).alias("header"),
+        F.when(readable, F.slice(table, 2, F.size(table))).alias("records"),
+        F.when(readable, F.col("n_bytes")).alias("n_bytes"),
     )
 
 

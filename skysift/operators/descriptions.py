@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.conditions import RULES, Rules, classify, keyword_hits
 from skysift.functions.parsing import ascii_lower, has_text, named
-from skysift.operators.frames import aggregate_to_rows, computed_once
+from skysift.operators.frames import aggregate_to_rows, with_computed
 from skysift.schema import CONDITION, DESCRIPTION
 from skysift.sources import storage
 
@@ -16,12 +16,9 @@ from skysift.sources import storage
 def unmatched_wordings(readings: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Each lower-cased description that no rule matches, with its rows, cities and share."""
     description = F.col(DESCRIPTION)
-    classified = readings.where(has_text(description)).select(
-        "city", DESCRIPTION, classify(description, rules).alias(CONDITION)
-    )
     wordings = storage.checkpoint(
-        computed_once(classified)
-        .where(F.col(CONDITION).isNull())
+        with_computed(readings, {CONDITION: classify(description, rules)})
+        .where(has_text(description) & F.col(CONDITION).isNull())
         .groupBy(ascii_lower(description).alias("wording"))
         .agg(F.count("*").alias("n"), F.count_distinct("city").alias("n_cities"))
     )

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skysift.functions.parsing import named
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats."""
@@ -51,13 +53,26 @@ def fill_counts(counts: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, shielded so that later filters reuse the computed columns.
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but later filters reuse the results instead of computing them again.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
-    which would parse every field several times. It cannot push one through a generator.
+    which would parse every field several times. It cannot push one through a generator. Filters
+    on the other columns, and their pruning, still reach the scan.
+    """
+    computed = rows.withColumns(dict(columns))
+    others = (named(name) for name in rows.columns if name not in columns)
+    shielded = computed.select(*others, F.inline(F.array(F.struct(*map(named, columns)))))
+    return shielded.select(*map(named, computed.columns))
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly per-row work.
+
+    A scan of any real size has enough splits and is returned as it is.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def aggregate_to_rows(

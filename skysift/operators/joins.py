@@ -63,10 +63,9 @@ def join_all(frames: Mapping[str, DataFrame], key: str) -> DataFrame:
     over the keys first finds those that would overload a task. For such a key, the frame with
     the most rows is dealt into slices, and the other frames' rows are copied to every slice.
     """
-    hot_keys = storage.checkpoint(_hot_keys(frames, key))
-    if hot_keys.isEmpty():
+    slicing = Lookup.of(_hot_keys(frames, key), [key])
+    if slicing.size_bytes == 0:
         return _merge_join(list(frames.values()), [key])
-    slicing = Lookup.of(hot_keys, [key])
     sides = [_slice(rows, side, slicing) for side, rows in enumerate(frames.values())]
     return _merge_join(sides, [key, "_slice"]).drop("_slice")
 

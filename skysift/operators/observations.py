@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from skysift.functions.conditions import classify
 from skysift.functions.parsing import has_text, parse_number, parse_time
 from skysift.operators.cities import known_cities
-from skysift.operators.frames import computed_once, fill_counts, value_rows
+from skysift.operators.frames import fill_counts, value_rows, with_computed
 from skysift.operators.joins import Lookup
 from skysift.operators.series import WideTables, align, archive_cities
-from skysift.schema import CLEAN_REPORT_SCHEMA, CONDITION, DESCRIPTION, MEASURES, OBSERVATION_COLUMNS
+from skysift.schema import (
+    CLEAN_REPORT_SCHEMA,
+    CONDITION,
+    DESCRIPTION,
+    MEASURES,
+    OBSERVATION_COLUMNS,
+)
 
 
 def parsed_measures() -> dict[str, Column]:
@@ -32,10 +38,9 @@ def aligned_observations(
     aligned: DataFrame, city_attributes: DataFrame, cities: Sequence[str]
 ) -> DataFrame:
     """The observations among readings that were aligned for the given city columns."""
-    typed = aligned.withColumns({**parsed_measures(), CONDITION: classify(F.col(DESCRIPTION))})
     return (
-        computed_once(typed.drop(DESCRIPTION))
-        .dropna()
+        with_computed(aligned, parsed_measures() | _class())
+        .dropna(subset=[*MEASURES, CONDITION])
         .join(_attributes_of(city_attributes, cities), "city")
         .select(*OBSERVATION_COLUMNS)
     )
@@ -44,20 +49,19 @@ def aligned_observations(
 def archive_funnel(series: WideTables, city_attributes: DataFrame) -> DataFrame:
     """Per city column, how many rows are aligned, located, complete and classified."""
     cities = archive_cities(series)
-    complete = has_text(F.col(DESCRIPTION))
-    for number in parsed_measures().values():
-        complete &= number.isNotNull()
     located = F.col("country").isNotNull()
+    complete = located & has_text(F.col(DESCRIPTION))
+    for name in MEASURES:
+        complete &= F.col(name).isNotNull()
     stages = (
-        align(series)
-        .select("city", complete.alias("complete"), classify(F.col(DESCRIPTION)).alias(CONDITION))
+        with_computed(align(series), parsed_measures() | _class())
         .join(_attributes_of(city_attributes, cities), "city", "left")
         .groupBy("city")
         .agg(
             F.count("*").alias("n_aligned"),
             F.count_if(located).alias("n_located"),
-            F.count_if(located & F.col("complete")).alias("n_complete"),
-            F.count(F.when(located & F.col("complete"), F.col(CONDITION))).alias("n_classified"),
+            F.count_if(complete).alias("n_complete"),
+            F.count_if(complete & F.col(CONDITION).isNotNull()).alias("n_classified"),
         )
     )
     return fill_counts(stages, value_rows(stages.sparkSession, "city", cities))
@@ -65,23 +69,24 @@ def archive_funnel(series: WideTables, city_attributes: DataFrame) -> DataFrame:
 
 def typed_reports(reports: DataFrame, cities: Lookup) -> DataFrame:
     """Every report with a parsed time and measures and its city's attributes, or nulls."""
-    return cities.attach_to(_parse_reports(reports), "left")
+    parsed = {"datetime": parse_time(F.col("datetime")), **parsed_measures()}
+    return cities.attach_to(with_computed(reports, parsed), "left")
 
 
 def measured_reports(reports: DataFrame, cities: Lookup) -> DataFrame:
-    """The reports with a valid time, five valid numbers and a known city, less the description."""
-    parsed = computed_once(_parse_reports(reports.drop(DESCRIPTION)))
-    return cities.attach_to(parsed.dropna(subset=["datetime", *MEASURES]))
+    """The reports with a valid time, five valid numbers and a known city: all a model needs."""
+    located = typed_reports(reports, cities).where(F.col("country").isNotNull())
+    return located.dropna(subset=["datetime", *MEASURES])
+
+
+def classified(readings: DataFrame) -> DataFrame:
+    """The rows whose description matches a rule, with their class."""
+    return with_computed(readings, _class()).where(F.col(CONDITION).isNotNull())
 
 
 def report_observations(reports: DataFrame, cities: Lookup) -> DataFrame:
     """The clean reports: those that are fully measured and have a class. Repeats stay."""
-    classified = reports.withColumn(CONDITION, classify(F.col(DESCRIPTION)))
-    return (
-        measured_reports(classified, cities)
-        .where(F.col(CONDITION).isNotNull())
-        .select(*CLEAN_REPORT_SCHEMA.names)
-    )
+    return measured_reports(classified(reports), cities).select(*CLEAN_REPORT_SCHEMA.names)
 
 
 def report_rejections(reports: DataFrame, cities: Lookup) -> DataFrame:
@@ -89,30 +94,29 @@ def report_rejections(reports: DataFrame, cities: Lookup) -> DataFrame:
 
     ``bad_column`` names the first unreadable measure where that is the reason.
     """
-    first_bad_measure = F.coalesce(
-        *(F.when(number.isNull(), name) for name, number in parsed_measures().items())
-    )
+    first_bad_measure = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in MEASURES))
     reason = (
-        F.when(parse_time(F.col("datetime")).isNull(), "bad_time")
+        F.when(F.col("datetime").isNull(), "bad_time")
         .when(F.col("country").isNull(), "unknown_city")
-        .when(F.col("bad_column").isNotNull(), "bad_measure")
+        .when(first_bad_measure.isNotNull(), "bad_measure")
         .when(~has_text(F.col(DESCRIPTION)), "no_description")
         .when(F.col(CONDITION).isNull(), "unclassified")
     )
-    judged = (
-        cities.attach_to(reports, "left")
-        .withColumns({"bad_column": first_bad_measure, CONDITION: classify(F.col(DESCRIPTION))})
-        .select(*reports.columns, reason.alias("reason"), "bad_column")
-    )
+    with_originals = reports.withColumns({f"raw_{name}": F.col(name) for name in reports.columns})
     return (
-        computed_once(judged)
+        typed_reports(with_computed(with_originals, _class()), cities)
+        .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .withColumn("bad_column", F.when(F.col("reason") == "bad_measure", F.col("bad_column")))
+        .select(
+            *(F.col(f"raw_{name}").alias(name) for name in reports.columns),
+            "reason",
+            F.when(F.col("reason") == "bad_measure", first_bad_measure).alias("bad_column"),
+        )
     )
 
 
-def _parse_reports(reports: DataFrame) -> DataFrame:
-    return reports.withColumns({"datetime": parse_time(F.col("datetime")), **parsed_measures()})
+def _class() -> dict[str, Column]:
+    return {CONDITION: classify(F.col(DESCRIPTION))}
 
 
 def _attributes_of(city_attributes: DataFrame, cities: Sequence[str]) -> DataFrame:

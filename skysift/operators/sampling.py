@@ -72,7 +72,9 @@ def split(
     return {name: assigned.where(F.col("set_name") == name).drop("set_name") for name in weights}
 
 
-def assign_folds(observations: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_folds(
+    observations: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``fold``, from 0, all equally likely."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")

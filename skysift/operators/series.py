@@ -7,17 +7,15 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysift.functions.parsing import epoch_seconds, has_text, named, parse_number, parse_time
-from skysift.operators.frames import union_all, union_tagged, value_rows
+from skysift.functions.parsing import named, parse_time
+from skysift.operators.frames import constant, union_tagged
 from skysift.operators.joins import join_all, key_counts
-from skysift.schema import DESCRIPTION, SERIES
+from skysift.schema import SERIES
 
 WideTables = Mapping[str, DataFrame]
 
 PREVIEW_ROWS = 5
 
-_WEEK_SECONDS = 7 * 24 * 3600
-
 
 def city_columns(wide: DataFrame) -> list[str]:
     """The cities of one wide table."""
@@ -40,19 +38,21 @@ def select_cities(series: WideTables, cities: Sequence[str]) -> dict[str, DataFr
 
 def long_series(series: WideTables) -> DataFrame:
     """Every cell as ``series, datetime, city, cell``. Nothing is validated or dropped."""
-    return union_tagged({name: _unpivot(wide) for name, wide in series.items()}, "series")
+    cells = {name: unpivot(wide).drop("place") for name, wide in series.items()}
+    return union_tagged(cells, "series")
 
 
 def pack(wide: DataFrame, cities: Sequence[str], name: str) -> DataFrame:
     """The rows with a valid time, their cells in an array column ``name`` ordered as ``cities``."""
     present = set(wide.columns)
     cells = F.array(*(named(city) if city in present else F.lit(None) for city in cities))
-    return _timed(wide).select("datetime", cells.cast("array<string>").alias(name))
+    return timed_rows(wide).select("datetime", cells.cast("array<string>").alias(name))
 
 
 def unpack(joined: DataFrame, cities: Sequence[str]) -> DataFrame:
     """Turn rows with one packed array per series into a row per city."""
-    return joined.select("*", F.posexplode(F.lit(list(cities))).alias("place", "city")).select(
+    each_city = F.posexplode(constant(cities, "array<string>")).alias("place", "city")
+    return joined.select("*", each_city).select(
         "datetime", "city", *(F.col(name)[F.col("place")].alias(name) for name in SERIES)
     )
 
@@ -75,7 +75,7 @@ def irregular_times(series: WideTables) -> DataFrame:
     """
     counts = [F.col(f"n_{name}") for name in series]
     return (
-        key_counts({name: _timed(wide) for name, wide in series.items()}, "datetime")
+        key_counts({name: timed_rows(wide) for name, wide in series.items()}, "datetime")
         .where(reduce(or_, (count != 1 for count in counts)))
         .withColumn(
             "n_aligned", F.when(F.least(*counts) == 0, 0).otherwise(reduce(F.try_multiply, counts))
@@ -90,7 +90,7 @@ def first_readings(series: WideTables, n: int = PREVIEW_ROWS) -> DataFrame:
     """
 
     def earliest(wide: DataFrame) -> DataFrame:
-        timed = _timed(wide)
+        timed = timed_rows(wide)
         first_times = timed.select("datetime").orderBy("datetime").limit(n)
         return timed.join(F.broadcast(first_times), "datetime", "left_semi")
 
@@ -102,70 +102,15 @@ def first_readings(series: WideTables, n: int = PREVIEW_ROWS) -> DataFrame:
     )
 
 
-def completeness(series: WideTables) -> DataFrame:
-    """Per series and city: missing, good and bad cells, and the longest gap between good ones.
-
-    No task sorts a whole series. A gap lies either within a week, whose distinct seconds are
-    bounded, or between two weeks, which a window over one row per week finds.
-    """
-    earlier_weeks = (
-        Window.partitionBy("series", "city")
-        .orderBy("week")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    previous_good = F.max("last_good").over(earlier_weeks)
-    totals = (
-        _weekly_completeness(series)
-        .withColumn("gap_before", (F.col("first_good") - previous_good).cast("long"))
-        .groupBy("series", "city")
-        .agg(
-            *(F.sum(count).alias(count) for count in ("n_missing", "n_good", "n_bad")),
-            F.min("first_good").alias("first_good"),
-            F.max("last_good").alias("last_good"),
-            F.max(F.greatest("gap_before", "gap_within")).alias("longest_gap_seconds"),
-        )
-    )
-    every_series = union_all(
-        value_rows(wide.sparkSession, "city", city_columns(wide)).withColumn("series", F.lit(name))
-        for name, wide in series.items()
-    )
-    return every_series.join(totals, ["series", "city"], "left").fillna(
-        0, ["n_missing", "n_good", "n_bad"]
-    )
-
-
-def _weekly_completeness(series: WideTables) -> DataFrame:
-    cell, filled, good = F.col("cell"), F.col("filled"), F.col("good")
-    readable = (F.col("series") == DESCRIPTION) | parse_number(cell).isNotNull()
-    cells = long_series({name: _timed(wide) for name, wide in series.items()}).select(
-        "series",
-        "city",
-        "datetime",
-        epoch_seconds(F.col("datetime")).alias("second"),
-        has_text(cell).alias("filled"),
-        (has_text(cell) & readable).alias("good"),
-    )
-    weeks = cells.groupBy(
-        "series", "city", F.floor(F.col("second") / _WEEK_SECONDS).alias("week")
-    ).agg(
-        F.count_if(~filled).alias("n_missing"),
-        F.count_if(good).alias("n_good"),
-        F.count_if(filled & ~good).alias("n_bad"),
-        F.min(F.when(good, F.col("datetime"))).alias("first_good"),
-        F.max(F.when(good, F.col("datetime"))).alias("last_good"),
-        F.sort_array(F.collect_set(F.when(good, F.col("second")))).alias("seconds"),
-    )
-    steps = F.transform("seconds", lambda second, place: second - F.get("seconds", place - 1))
-    return weeks.withColumn("gap_within", F.array_max(steps)).drop("seconds")
-
-
-def _timed(wide: DataFrame) -> DataFrame:
+def timed_rows(wide: DataFrame) -> DataFrame:
     """The rows with a valid time, parsed. The generator keeps the filter from parsing again."""
     parsed = wide.withColumn("datetime", F.explode(F.array(parse_time(F.col("datetime")))))
     return parsed.where(F.col("datetime").isNotNull())
 
 
-def _unpivot(wide: DataFrame) -> DataFrame:
+def unpivot(wide: DataFrame) -> DataFrame:
+    """Every cell of one table, with its ``city`` and that city's ``place`` among the columns."""
     cities = city_columns(wide)
-    cells = wide.select("datetime", F.posexplode(F.array(*map(named, cities))).alias("place", "cell"))
-    return cells.select("datetime", F.lit(cities)[F.col("place")].alias("city"), "cell")
+    cells = F.posexplode(F.array(*map(named, cities))).alias("place", "cell")
+    city = constant(cities, "array<string>")[F.col("place")]
+    return wide.select("datetime", cells).select("datetime", city.alias("city"), "cell", "place")

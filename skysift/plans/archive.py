@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skysift.operators import observations, series
+from skysift.operators.completeness import completeness
 from skysift.operators.profiles import describe_columns
 from skysift.operators.sampling import count_classes
 from skysift.plans import sql_terms as sql
@@ -10,6 +11,10 @@ from skysift.schema import CONDITION, FEATURES, SERIES
 from skysift.sources.tables import read_series, read_table
 
 _ALL_CELLS = sql.each(f"SELECT '@' AS series, * FROM {sql.cells('@')}", SERIES, " UNION ALL ")
+_CITY_COLUMNS = """
+SELECT '@' AS series, column_name AS city FROM (DESCRIBE @) WHERE column_name <> 'datetime'
+"""
+_ALL_CITY_COLUMNS = sql.each(_CITY_COLUMNS, SERIES, " UNION ALL ")
 _TIMED_CELLS = f"(SELECT * REPLACE ({sql.valid_time('datetime')} AS datetime) FROM ({_ALL_CELLS}))"
 
 
@@ -40,7 +45,7 @@ QUALIFY row_no <= 5
 
 def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well filled each city's series are and their longest gaps, to choose cities by."""
-    return series.completeness(read_series(spark, data_dir))
+    return completeness(read_series(spark, data_dir))
 
 
 SERIES_COMPLETENESS_SQL = f"""
@@ -59,7 +64,8 @@ SELECT series, city,
        min(datetime) FILTER (state = 'good') AS first_good,
        max(datetime) FILTER (state = 'good') AS last_good,
        max(date_diff('second', previous, datetime)) FILTER (state = 'good') AS longest_gap_seconds
-FROM stepped GROUP BY series, city
+FROM ({_ALL_CITY_COLUMNS}) LEFT JOIN stepped USING (series, city)
+GROUP BY series, city
 """
 
 
@@ -104,7 +110,7 @@ SELECT city, count(datetime) AS n_aligned,
        count(datetime) FILTER (country IS NOT NULL) AS n_located,
        count(country) FILTER (complete) AS n_complete,
        count(country) FILTER (complete AND weather_condition IS NOT NULL) AS n_classified
-FROM (SELECT column_name AS city FROM (DESCRIBE temperature) WHERE column_name <> 'datetime')
+FROM (SELECT DISTINCT city FROM ({_ALL_CITY_COLUMNS}))
 LEFT JOIN readings USING (city) LEFT JOIN {sql.KNOWN_CITIES} USING (city)
 GROUP BY city
 """

@@ -15,6 +15,7 @@ from skysift.plans.feed import read_clean_reports, read_feed
 from skysift.schema import CONDITION, MEASURES, OBSERVATION_COLUMNS
 from skysift.session import map_concurrently
 from skysift.sources import csv, storage
+from skysift.sources.city_table import write_by_city
 from skysift.sources.tables import read_table, replace_table
 
 _IDENTITY = ("report_id", "datetime", "city", CONDITION)
@@ -73,7 +74,7 @@ def undersample_per_city(
     """Balance the classes within each city, store the samples by city, and list what they kept."""
     samples = sampling.balance(read_clean_reports(spark, data_dir), seed, ["city"])
     output = output or storage.new_folder(spark, "city-samples")
-    return replace_table(samples, output, ["city"]).select(*_IDENTITY)
+    return write_by_city(samples, output).select(*_IDENTITY)
 
 
 def sample_profile_comparison(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from skysift.functions.conditions import RULES, class_mentions, classify
 from skysift.operators import descriptions, observations, profiles
 from skysift.operators.cities import city_directory, known_cities
-from skysift.operators.frames import computed_once
 from skysift.operators.joins import Lookup
 from skysift.plans import sql_terms as sql
 from skysift.schema import (
@@ -72,8 +71,7 @@ OBSERVATION_PROJECTION_SQL = f"SELECT * EXCLUDE (received_at) FROM {sql.TYPED_RE
 
 def complete_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed reports that lack nothing, with their description still unclassified."""
-    typed = computed_once(observation_projection(spark, data_dir))
-    return typed.dropna().where(F.col(DESCRIPTION) != "")
+    return observation_projection(spark, data_dir).dropna().where(F.col(DESCRIPTION) != "")
 
 
 COMPLETE_REPORTS_SQL = f"""
@@ -109,7 +107,8 @@ FROM station_reports
 
 def classified_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description and class of the reports that some rule matches, whatever else they hold."""
-    return computed_once(classify_condition(spark, data_dir)).where(F.col(CONDITION) != "")
+    matched = observations.classified(_read_reports(spark, data_dir))
+    return matched.select("report_id", DESCRIPTION, CONDITION)
 
 
 CLASSIFIED_REPORTS_SQL = f"SELECT * FROM ({CLASSIFY_CONDITION_SQL}) WHERE weather_condition <> ''"

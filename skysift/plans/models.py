@@ -19,10 +19,10 @@ from skysift.ml.learners import (
 )
 from skysift.ml.tuning import TunedClassifier, cross_validate, tune
 from skysift.operators import metrics
-from skysift.operators.frames import union_tagged
-from skysift.operators.observations import measured_reports
+from skysift.operators.frames import union_tagged, use_all_cores
+from skysift.operators.observations import measured_reports, report_observations
 from skysift.plans.encoding import PLACE_CATEGORIES, read_sets
-from skysift.plans.feed import read_clean_reports, read_feed
+from skysift.plans.feed import read_feed
 from skysift.schema import CONDITION, PREDICTED
 from skysift.sources.storage import checkpoint, new_folder
 from skysift.sources.tables import read_table, replace_table
@@ -77,7 +77,8 @@ def scaling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return a forest's class for every fully measured report, descriptions unseen."""
     classifier = Classifier.fit(_read_training(spark, data_dir), SCORING_FOREST)
-    scored = classifier.predict(measured_reports(*read_feed(spark, data_dir)))
+    reports, cities = read_feed(spark, data_dir)
+    scored = classifier.predict(measured_reports(use_all_cores(reports), cities))
     predictions = scored.select("report_id", "datetime", "city", "prediction", PREDICTED)
     return replace_table(predictions, output or new_folder(spark, "predictions"))
 
@@ -94,7 +95,8 @@ def model_persistence(spark: SparkSession, data_dir: str, output: str | None = N
     scored = RAW.usable(testing)
     for moment, tuned in {"before": fitted, "after": loaded}.items():
         names = {PREDICTED: f"predicted_{moment}", "confidence": f"confidence_{moment}"}
-        scored = tuned.best.predict(scored).select(*scored.columns, *names).withColumnsRenamed(names)
+        scored = tuned.best.predict(scored).select(*scored.columns, *names)
+        scored = scored.withColumnsRenamed(names)
     return scored.select(
         *_IDENTITY, "predicted_before", "predicted_after", "confidence_before", "confidence_after"
     )
@@ -110,15 +112,16 @@ def forest_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each testing row's class by a forest of its own city; null if that has no training rows."""
     training, testing = read_sets(spark, data_dir)
-    scored = CityForests.fit(training, Forest()).predict(RAW.usable(testing))
+    scored = CityForests.fit(training, Forest()).predict(RAW.usable(use_all_cores(testing)))
     return scored.select(*_IDENTITY, "n_train", PREDICTED)
 
 
 def forest_on_natural_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of a forest trained on equal classes, over the unbalanced feed."""
     classifier = Classifier.fit(_read_training(spark, data_dir), Forest())
-    pairs = metrics.pair_counts(classifier.predict(read_clean_reports(spark, data_dir)))
-    return metrics.dense_matrix(checkpoint(pairs), classes=CLASSES)
+    reports, cities = read_feed(spark, data_dir)
+    scored = classifier.predict(report_observations(use_all_cores(reports), cities))
+    return metrics.dense_matrix(checkpoint(metrics.pair_counts(scored)), classes=CLASSES)
 
 
 def softmax_regression(spark: SparkSession, data_dir: str) -> DataFrame:

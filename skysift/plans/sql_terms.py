@@ -25,7 +25,7 @@ def valid_number(text: str) -> str:
     """The finite double of decimal text with optional outer spaces, else null."""
     shape = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{shape}') AND isfinite({number}), {number}, NULL)"
 
 
 def folded(text: str) -> str:

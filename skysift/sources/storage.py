@@ -79,15 +79,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Rename every file below ``folder`` whose name ends in ``old`` to end in ``new``."""
-    file_system, location = _locate(spark, folder)
-    listing = file_system.listFiles(location, True)
-    while listing.hasNext():
-        path = listing.next().getPath()
-        if (name := path.toString()).endswith(old):
-            if not file_system.rename(path, _path(spark, name.removesuffix(old) + new)):
-                raise OSError(f"could not rename {name}")
+def change_extension(spark: SparkSession, folders: str, old: str, new: str) -> None:
+    """In the folders that match a glob pattern, rename files that end in ``old`` to ``new``."""
+    file_system, pattern = _locate(spark, f"{folders}/*{old}")
+    for status in file_system.globStatus(pattern) or ():
+        path = status.getPath()
+        if not file_system.rename(path, _path(spark, path.toString().removesuffix(old) + new)):
+            raise OSError(f"could not rename {path}")
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -62,7 +62,7 @@ class StreamTarget:
     def for_each_total(
         self, totals: DataFrame, output_mode: str, action: Callable[[DataFrame], object]
     ) -> StreamingQuery:
-        """After each batch, hand an aggregation's rows to ``action``: all, or those that changed."""
+        """After each batch, hand an aggregation's rows to ``action``: all, or the changed."""
         writer = self._writer(totals).outputMode(output_mode)
         partitions = str(STATE_PARTITIONS)
         with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", partitions):

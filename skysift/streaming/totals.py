@@ -21,7 +21,7 @@ def read_summary(spark: SparkSession, target: StreamTarget) -> DataFrame:
 
 
 def daily_table(spark: SparkSession, target: StreamTarget) -> KeyedTable:
-    """The days that ``track_daily_conditions`` has stored. Counts only grow, so the highest wins."""
+    """The table of ``track_daily_conditions``. Counts only grow, so the highest is the latest."""
     layout = StructType(
         fields(DateType(), "report_date")
         + fields(StringType(), "country", CONDITION)

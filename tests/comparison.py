@@ -1,6 +1,8 @@
-"""Comparing a DataFrame with the result of SQL that DuckDB runs over the same tables."""
+"""Looking at results, and comparing them with SQL that DuckDB runs over the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -47,6 +49,18 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode=mode)
+    return printed.getvalue()
+
+
+def assert_plausible_draw(drawn: int, n: int, probability: float) -> None:
+    """A count drawn from ``n`` rows lies within five standard deviations of its expectation."""
+    assert abs(drawn - n * probability) <= 5 * math.sqrt(n * probability * (1 - probability)) + 1e-6
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Both lists hold the same rows equally often, up to float noise."""
     assert len(actual) == len(expected)
