@@ -21,7 +21,7 @@ from skysift.functions.conditions import CLASSES
 from skysift.functions.draws import DEFAULT_SEED, uniform, weighted_choice
 from skysift.ml.features import RAW
 from skysift.ml.learners import FOREST_BINS, Forest
-from skysift.operators.frames import constant, with_computed
+from skysift.operators.frames import constant
 from skysift.operators.joins import Lookup
 from skysift.operators.profiles import QUANTILE_ACCURACY
 from skysift.schema import CONDITION, FEATURES, PREDICTED
@@ -111,15 +111,16 @@ def _describe_cities(usable: DataFrame) -> DataFrame:
 
 def _with_bins(rows: DataFrame) -> DataFrame:
     """Add ``bins``: by binary search, how many of its city's borders lie below each feature."""
-    bins = [f"{name}_bin" for name in FEATURES]
-    searched = rows.withColumns(dict.fromkeys(bins, F.lit(0)))
-    for step in (2**power for power in reversed(range((FOREST_BINS - 1).bit_length()))):
-        advanced = (
-            F.expr(f"{low} + if(get(borders[{place}], {low} + {step - 1}) < {name}, {step}, 0)")
-            for place, (name, low) in enumerate(zip(FEATURES, bins))
-        )
-        searched = searched.withColumns(dict(zip(bins, advanced)))
-    return with_computed(searched, {"bins": F.array(*bins)}).drop("borders", *bins)
+    steps = F.lit([2**power for power in reversed(range((FOREST_BINS - 1).bit_length()))])
+
+    def search(value: Column, borders: Column) -> Column:
+        def advance(low: Column, step: Column) -> Column:
+            return F.when(F.get(borders, low + step - 1) < value, low + step).otherwise(low)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    bins = F.zip_with(F.array(*FEATURES), "borders", search)
+    return rows.withColumn("bins", bins).drop("borders")
 
 
 def _at_each_root(rows: DataFrame, num_trees: int) -> DataFrame:

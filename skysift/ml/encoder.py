@@ -3,51 +3,61 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     OneHotEncoder,
     SQLTransformer,
     StandardScaler,
-    StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.ml.features import SCALED, FeatureSpec
+from skysift.session import map_concurrently
 from skysift.sources import storage
 
 LABEL = "label"
 RAW_VECTOR = "features"
 SCALED_VECTOR = "scaled_features"
 
-# A target with more values than this is an identifier or a measure that was named by mistake.
-MAX_CLASSES = 1000
+# A fitted encoder holds its values and goes to every task. A column with more is an identifier.
+MAX_CATEGORIES = 1_000_000
 
 
-def number_classes(rows: DataFrame, target: str) -> DataFrame:
-    """Each class with its ``n`` rows and its ``label``: from 0 by falling count, ties by name."""
-    counts = rows.groupBy(F.col(target).cast("string").alias(target)).agg(F.count("*").alias("n"))
-    return counts.withColumn(LABEL, F.row_number().over(Window.orderBy(F.desc("n"), target)) - 1)
+def count_values(rows: DataFrame, column: str) -> dict[str, int]:
+    """A column's non-null values as text with their counts: commonest first, ties by code point."""
+    values = rows.select(F.col(column).cast("string")).dropna()
+    counts = values.groupBy(column).count().take(MAX_CATEGORIES + 1)
+    if len(counts) > MAX_CATEGORIES:
+        raise ValueError(f"{column!r} has more than {MAX_CATEGORIES} different values")
+    return dict(sorted(counts, key=lambda entry: (-entry[1], entry[0])))
 
 
-def category_stages(columns: Sequence[str]) -> list[Estimator | Transformer]:
-    """Stages that add ``<column>_index`` and the indicators ``<column>_vector`` for each column.
+def fit_categories(rows: DataFrame, columns: Sequence[str]) -> PipelineModel:
+    """A model that adds ``<column>_index`` and the indicators ``<column>_vector`` for each column.
 
     The k fitted values are numbered from 0 by falling count, ties by code point. Null and unseen
     values get k, the last of the k + 1 indicators.
     """
     if not columns:
-        return []
+        return PipelineModel([])
     keys, indices, vectors = ([f"{c}_{end}" for c in columns] for end in ("key", "index", "vector"))
+    fitted = map_concurrently(rows.sparkSession, lambda name: count_values(rows, name), columns)
     # Spark ML names each indicator after its value and refuses an empty name, hence the prefix.
     prefixed = ", ".join(f"concat('=', `{name}`) AS `{key}`" for name, key in zip(columns, keys))
-    return [
+    labels = [[f"={value}" for value in values] for values in fitted]
+    stages = [
         SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
-        StringIndexer(inputCols=keys, outputCols=indices, handleInvalid="keep"),
+        *(
+            StringIndexerModel.from_labels(values, key, index, handleInvalid="keep")
+            for values, key, index in zip(labels, keys, indices)
+        ),
         OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=False),
     ]
+    return Pipeline(stages=stages).fit(rows)
 
 
 @dataclass(frozen=True)
@@ -62,21 +72,17 @@ class Encoder:
     def fit(cls, rows: DataFrame, spec: FeatureSpec = SCALED) -> "Encoder":
         """Learn class numbers, category numbers, means and deviations from the usable rows."""
         usable = spec.usable(rows).select(*spec.columns)
-        classes = number_classes(usable, spec.target).orderBy(LABEL).take(MAX_CLASSES + 1)
+        classes = count_values(usable, spec.target)
         if not classes:
             raise ValueError("there are no usable rows to learn from")
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"{spec.target!r} has more than {MAX_CLASSES} classes")
         blocks = [f"{name}_vector" for name in spec.categorical]
         scaler = StandardScaler(
             inputCol=RAW_VECTOR, outputCol=SCALED_VECTOR, withStd=spec.scale, withMean=spec.centre
         )
         assembler = VectorAssembler(inputCols=[*blocks, *spec.numeric], outputCol=RAW_VECTOR)
-        return cls(
-            replace(spec, classes=[row[spec.target] for row in classes]),
-            sum(row["n"] for row in classes),
-            Pipeline(stages=[*category_stages(spec.categorical), assembler, scaler]).fit(usable),
-        )
+        stages = [*fit_categories(usable, spec.categorical).stages, assembler, scaler]
+        learned = replace(spec, classes=list(classes))
+        return cls(learned, sum(classes.values()), Pipeline(stages=stages).fit(usable))
 
     @property
     def width(self) -> int:

@@ -2,23 +2,16 @@
 
 from dataclasses import replace
 
-from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.ml.city_encoders import CityEncoders
-from skysift.ml.encoder import (
-    LABEL,
-    RAW_VECTOR,
-    Encoder,
-    category_stages,
-    nonzero_slots,
-    number_classes,
-)
+from skysift.ml.encoder import LABEL, RAW_VECTOR, Encoder, fit_categories, nonzero_slots
 from skysift.ml.features import RAW, SCALED
 from skysift.ml.learners import FOREST_BINS
 from skysift.operators.profiles import bin_borders
+from skysift.operators.sampling import count_classes
 from skysift.plans import sql_terms as sql
 from skysift.schema import CONDITION, FEATURES
 from skysift.sources.storage import new_folder
@@ -38,8 +31,7 @@ def read_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def _encode_places(spark: SparkSession, data_dir: str) -> DataFrame:
     training, testing = read_sets(spark, data_dir)
-    stages = Pipeline(stages=category_stages(PLACE_CATEGORIES))
-    return stages.fit(RAW.usable(training)).transform(testing)
+    return fit_categories(RAW.usable(training), PLACE_CATEGORIES).transform(testing)
 
 
 def _with_indicators(rows: str) -> str:
@@ -57,7 +49,9 @@ def _with_indicators(rows: str) -> str:
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of each class, from 0 by falling frequency, with its training rows."""
-    return number_classes(RAW.usable(read_table(spark, data_dir, "training_set")), CONDITION)
+    six_counts = count_classes(RAW.usable(read_table(spark, data_dir, "training_set")))
+    commonest_first = Window.orderBy(F.desc("n"), CONDITION)
+    return six_counts.withColumn(LABEL, F.row_number().over(commonest_first) - 1)
 
 
 LABEL_INDEX_SQL = f"SELECT weather_condition, n, number AS label FROM {sql.numbering(CONDITION)}"

@@ -24,6 +24,7 @@ from skysift.operators.observations import measured_reports, report_observations
 from skysift.plans.encoding import PLACE_CATEGORIES, read_sets
 from skysift.plans.feed import read_feed
 from skysift.schema import CONDITION, PREDICTED
+from skysift.session import map_concurrently
 from skysift.sources.storage import checkpoint, new_folder
 from skysift.sources.tables import read_table, replace_table
 
@@ -67,10 +68,10 @@ def scaling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest settings' accuracies on raw, scaled, and centred and scaled features."""
     training = _read_training(spark, data_dir)
     variants = {"raw": RAW, "scaled": SCALED, "centred_scaled": STANDARDISED}
-    scores = {
-        name: cross_validate(training, FOREST_GRID, spec).grid_scores(spark)
-        for name, spec in variants.items()
-    }
+    searches = map_concurrently(
+        spark, lambda spec: cross_validate(training, FOREST_GRID, spec), variants.values()
+    )
+    scores = {name: search.grid_scores(spark) for name, search in zip(variants, searches)}
     return union_tagged(scores, "variant")
 
 

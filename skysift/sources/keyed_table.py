@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from skysift.functions.parsing import year_month
 from skysift.sources import storage
-from skysift.sources.tables import read_stored, replace_partitions
+from skysift.sources.tables import partition_values, read_stored, replace_partitions, replace_table
 
 _MONTH = "month"
 
@@ -36,27 +36,31 @@ class KeyedTable:
         """Insert new keys and replace older rows, rewriting only the months that the batch hits.
 
         Repeating or reordering batches gives the same table. Swapping a partition is not atomic,
-        so the new months are first written in full to a journal. If a merge stops while copying
-        them into place, the next merge finishes that copy before it reads anything.
+        so what replaces stored rows is first written in full to a journal. If a merge stops while
+        copying that into place, the next merge finishes the copy before it reads anything.
         """
         for name in storage.list_names(self.spark, self._journal):
             self._apply(f"{self._journal}/{name}")
-        incoming = storage.checkpoint(
-            batch.select(*self.layout.names, year_month(F.col(self.time_column)).alias(_MONTH))
-        )
-        months = incoming.agg(F.collect_set(_MONTH)).first()[0]
-        if not months:
-            return
-        affected = self._read(self.path).where(F.col(_MONTH).isin(months))
-        with storage.recovery_folder(self.spark, self._journal) as entry:
-            self._latest(affected.unionByName(incoming)).write.parquet(f"{entry}/rows")
-            storage.write_json(self.spark, f"{entry}/state.json", "pending")
-            self._apply(entry)
+        month = year_month(F.col(self.time_column)).alias(_MONTH)
+        with storage.scratch_folder(self.spark, "batch") as scratch:
+            incoming = replace_table(batch.select(*self.layout.names, month), scratch)
+            months = incoming.agg(F.collect_set(_MONTH)).first()[0]
+            if at_risk := partition_values(self.spark, self.path, _MONTH).intersection(months):
+                stored = self._read(self.path).where(F.col(_MONTH).isin(at_risk))
+                self._replace_safely(self._latest(stored.unionByName(incoming)))
+            else:
+                replace_partitions(self._latest(incoming), self.path, [_MONTH])
 
     @property
     def _journal(self) -> str:
         return f"{self.path}/_journal"
 
+    def _replace_safely(self, months: DataFrame) -> None:
+        with storage.recovery_folder(self.spark, self._journal) as entry:
+            months.write.parquet(f"{entry}/rows")
+            storage.write_json(self.spark, f"{entry}/state.json", "pending")
+            self._apply(entry)
+
     def _apply(self, entry: str) -> None:
         if storage.read_json(self.spark, f"{entry}/state.json") == "pending":
             replace_partitions(self._read(f"{entry}/rows"), self.path, [_MONTH])

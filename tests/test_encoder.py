@@ -56,13 +56,16 @@ def test_a_loaded_encoder_keeps_unseen_categories_and_refuses_bad_rows(spark, tr
     assert reasons == ["unseen_label", "unseen_label", "bad_feature", "bad_feature"]
 
 
-def test_impossible_requests_are_refused(spark, training, tmp_path):
+def test_impossible_requests_are_refused(spark, training, tmp_path, monkeypatch):
     with pytest.raises(ValueError, match="no usable rows"):
         Encoder.fit(training, replace(SPEC, classes=["other"]))
     with pytest.raises(ValueError, match="cannot also be a feature"):
         replace(SPEC, target="site")
     with pytest.raises(FileNotFoundError):
         Encoder.load(spark, str(tmp_path))
+    monkeypatch.setattr("skysift.ml.encoder.MAX_CATEGORIES", 2)
+    with pytest.raises(ValueError, match="more than 2 different values"):
+        Encoder.fit(training, SPEC)
 
 
 def test_arranging_keeps_every_row_and_spreads_a_flood_of_copies(spark):
