@@ -8,6 +8,11 @@ from skysift.functions.parsing import has_text, is_number, parse_time
 _INTEGER, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
 
 
+def average(value: Column) -> Column:
+    """The mean, kept between the extremes, from which a long float sum can otherwise stray."""
+    return F.greatest(F.min(value), F.least(F.max(value), F.avg(value)))
+
+
 def deviation(value: Column) -> Column:
     """Sample standard deviation: null below two values, and exactly 0 if all are equal.
 
@@ -21,7 +26,7 @@ def deviation(value: Column) -> Column:
 def number_summary(value: Column) -> list[Column]:
     """``mean``, ``stddev``, ``min_number`` and ``max_number`` of the non-null values."""
     return [
-        F.avg(value).alias("mean"),
+        average(value).alias("mean"),
         deviation(value).alias("stddev"),
         F.min(value).alias("min_number"),
         F.max(value).alias("max_number"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from skysift.functions.parsing import has_text, named, parse_number
-from skysift.functions.statistics import deviation, number_summary
+from skysift.functions.statistics import average, deviation, number_summary
 from skysift.operators.frames import aggregate_to_rows, fill_counts, value_rows
 
 # A quantile sketch's rank error is at most the inverse of this.
@@ -67,7 +67,7 @@ def compare_with_sample(
     def statistics(value: Column, side: str) -> list[Column]:
         return [
             F.count(value).alias(f"n_{side}"),
-            F.avg(value).alias(f"mean_{side}"),
+            average(value).alias(f"mean_{side}"),
             deviation(value).alias(f"stddev_{side}"),
         ]
 

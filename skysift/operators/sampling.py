@@ -34,9 +34,13 @@ def with_fractions(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     An empty class never counts as the rarest, and its own fraction is null.
     """
-    n = F.col("n")
-    rarest = F.min(F.when(n > 0, n)).over(Window.partitionBy(*by))
-    return counts.withColumn("fraction", F.try_divide(rarest, n))
+    groups = counts.groupBy(*by).agg(
+        F.min(F.when(F.col("n") > 0, F.col("n"))).alias("rarest"),
+        F.collect_list(F.struct(CONDITION, "n")).alias("six_classes"),
+    )
+    return groups.select("*", F.inline("six_classes")).select(
+        *by, CONDITION, "n", F.try_divide("rarest", "n").alias("fraction")
+    )
 
 
 def mark_balanced(

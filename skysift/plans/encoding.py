@@ -3,15 +3,22 @@
 from dataclasses import replace
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.ml.city_encoders import CityEncoders
-from skysift.ml.encoder import LABEL, RAW_VECTOR, Encoder, fit_categories, nonzero_slots
+from skysift.ml.encoder import (
+    LABEL,
+    RAW_VECTOR,
+    Encoder,
+    count_values,
+    fit_categories,
+    nonzero_slots,
+)
 from skysift.ml.features import RAW, SCALED
 from skysift.ml.learners import FOREST_BINS
+from skysift.operators.frames import small_table
 from skysift.operators.profiles import bin_borders
-from skysift.operators.sampling import count_classes
 from skysift.plans import sql_terms as sql
 from skysift.schema import CONDITION, FEATURES
 from skysift.sources.storage import new_folder
@@ -49,9 +56,9 @@ def _with_indicators(rows: str) -> str:
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of each class, from 0 by falling frequency, with its training rows."""
-    six_counts = count_classes(RAW.usable(read_table(spark, data_dir, "training_set")))
-    commonest_first = Window.orderBy(F.desc("n"), CONDITION)
-    return six_counts.withColumn(LABEL, F.row_number().over(commonest_first) - 1)
+    counts = count_values(RAW.usable(read_table(spark, data_dir, "training_set")), CONDITION)
+    labels = [{CONDITION: name, "n": counts[name], LABEL: i} for i, name in enumerate(counts)]
+    return small_table(spark, labels, f"{CONDITION} string, n bigint, {LABEL} int")
 
 
 LABEL_INDEX_SQL = f"SELECT weather_condition, n, number AS label FROM {sql.numbering(CONDITION)}"

@@ -7,7 +7,7 @@ fixed number of folders and are sorted within them, which lets Parquet skip the
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.sources.tables import read_stored
+from skysift.sources.tables import replace_table
 
 CITY_GROUPS = 32
 
@@ -16,15 +16,8 @@ _GROUP = "city_group"
 
 def write_by_city(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of everything at ``path`` and return the stored table."""
-    (
-        rows.withColumn(_GROUP, _group_of(F.col("city")))
-        .hint("rebalance", _GROUP)
-        .sortWithinPartitions(_GROUP, "city")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .parquet(path, partitionBy=_GROUP)
-    )
-    return read_stored(rows.sparkSession, path, rows.schema)
+    grouped = rows.withColumn(_GROUP, _group_of(F.col("city")))
+    return replace_table(grouped, path, [_GROUP], sort_by=["city"]).drop(_GROUP)
 
 
 def read_city(spark: SparkSession, path: str, city: str) -> DataFrame:

@@ -4,14 +4,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.sources import storage
+
+_BINARY_FILE_LAYOUT = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_export_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_id, folder, file_name, file_bytes`` for every visible file below ``root``.
 
-    ``folder`` is the full path of the folder that directly holds the file. Spark's scan passes
-    over files of zero bytes, so those are added from the listing it has already made.
+    ``folder`` is relative to ``root``, which itself is ``.``. Spark's scan passes over files of
+    zero bytes, so those are added from the listing that it has already made.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     empty_files = (
@@ -19,14 +23,22 @@ def read_export_files(spark: SparkSession, root: str) -> DataFrame:
         .join(scan.select("path"), "path", "left_anti")
         .withColumn("content", F.lit(b""))
     )
-    return as_file_rows(scan).unionByName(as_file_rows(empty_files))
+    return _as_file_rows(scan, root).unionByName(_as_file_rows(empty_files, root))
+
+
+def stream_export_files(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The same rows as a stream of the files that land below ``root``, except empty ones."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _as_file_rows(reader.load(root, "binaryFile", _BINARY_FILE_LAYOUT), root)
 
 
-def as_file_rows(binary_files: DataFrame) -> DataFrame:
-    """Give the rows of a ``binaryFile`` scan or stream the layout of the file table."""
+def _as_file_rows(binary_files: DataFrame, root: str) -> DataFrame:
+    prefix = storage.qualified(binary_files.sparkSession, root).rstrip("/") + "/"
+    relative = F.substr("path", F.lit(len(prefix) + 1))
+    folder = F.regexp_extract(relative, "(?s)(.*)/", 1)
     return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.xxhash64(relative).alias("file_id"),
+        F.when(folder == "", ".").otherwise(folder).alias("folder"),
+        F.substring_index(relative, "/", -1).alias("file_name"),
         F.col("content").alias("file_bytes"),
     )

@@ -39,15 +39,20 @@ def read_stored(spark: SparkSession, path: str, layout: StructType) -> DataFrame
     return spark.read.schema(layout).parquet(path).select(*layout.names)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows in place of everything at ``path`` and return the stored table."""
-    _overwrite(rows, path, partition_by, "static")
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write the rows in place of everything at ``path`` and return the stored table.
+
+    Each file is ordered by ``sort_by``, which lets filters on those columns skip most of it.
+    """
+    _overwrite(rows, path, partition_by, sort_by, "static")
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the rows fall in and leave all other files untouched."""
-    _overwrite(rows, path, partition_by, "dynamic")
+    _overwrite(rows, path, partition_by, (), "dynamic")
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> set[int]:
@@ -57,9 +62,13 @@ def partition_values(spark: SparkSession, path: str, column: str) -> set[int]:
     return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
+def _overwrite(
+    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str], scope: str
+) -> None:
     if partition_by:
         # Gathers a small partition into one file, yet splits a large one over many tasks.
         rows = rows.hint("rebalance", *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.parquet(path, partitionBy=list(partition_by) or None)

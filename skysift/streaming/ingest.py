@@ -21,7 +21,8 @@ from skysift.schema import (
     fields,
 )
 from skysift.sources import storage
-from skysift.streaming.io import BATCH_ID, BatchTable, StreamTarget
+from skysift.streaming.batch_tables import BATCH_ID, BatchTable, DatedBatchTable
+from skysift.streaming.io import StreamTarget
 
 
 def record_table(target: StreamTarget) -> BatchTable:
@@ -41,9 +42,9 @@ def observation_table(target: StreamTarget) -> BatchTable:
     return BatchTable(target.path("observations"), OBSERVATION_SCHEMA)
 
 
-def clean_report_table(target: StreamTarget) -> BatchTable:
+def clean_report_table(target: StreamTarget) -> DatedBatchTable:
     """The reports that ``ingest_reports`` has stored."""
-    return BatchTable(target.path("reports"), CLEAN_REPORT_SCHEMA, ["received_month"])
+    return DatedBatchTable(target.path("reports"), CLEAN_REPORT_SCHEMA, "received_at", year_month)
 
 
 def ingest_csv_files(files: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -63,17 +64,13 @@ def ingest_reports(reports: DataFrame, cities: Lookup, target: StreamTarget) ->
 
     Stream state would have to hold every id forever, and would gather a flood of copies in one
     task. The stored table serves as the memory instead: a copy carries its first receipt time, so
-    only the id column of the months in the batch has to be read.
+    only the id column of the receipt days in the batch has to be read.
     """
     table = clean_report_table(target)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         clean = report_observations(batch, cities).distinct()
-        clean = clean.withColumn("received_month", year_month(F.col("received_at")))
-        months = batch.agg(F.collect_set(year_month(F.col("received_at")))).first()[0]
-        earlier = table.read_with_partitions(batch.sparkSession).where(
-            (F.col(BATCH_ID) < batch_id) & F.col("received_month").isin(months)
-        )
+        earlier = table.read_days_of(batch).where(F.col(BATCH_ID) < batch_id)
         table.write(clean.join(earlier.select("report_id"), "report_id", "left_anti"), batch_id)
 
     return target.for_each_batch(reports, store)
@@ -91,14 +88,12 @@ def ingest_series(
     cities = archive_cities(series)
     target.pin(city_attributes.sparkSession, "cities", cities)
     packed = union_tagged({name: pack(series[name], cities, "cells") for name in SERIES}, "series")
-    log = BatchTable(target.path("arrivals"), packed.schema, ["year"])
+    log = DatedBatchTable(target.path("arrivals"), packed.schema, "datetime", F.year)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = log.write(batch.withColumn("year", F.year("datetime")), batch_id)
-        times = Lookup.of(arrived.select("year", "datetime").distinct(), ["year", "datetime"])
-        years = times.rows.agg(F.collect_set("year")).first()[0]
-        logged = log.read_with_partitions(batch.sparkSession).where(F.col("year").isin(years))
-        with storage.cached(times.attach_to(logged)) as partners:
+        arrived = log.write(batch, batch_id)
+        times = Lookup.of(arrived.select("datetime").distinct(), ["datetime"])
+        with storage.cached(times.attach_to(log.read_days_of(times.rows))) as partners:
             sides = {name: _logged_series(partners, name) for name in SERIES}
             newest = F.greatest(*(f"{name}_batch" for name in SERIES))
             aligned = unpack(join_all(sides, "datetime").where(newest == batch_id), cities)

@@ -12,7 +12,8 @@ from skysift.jobs.merging import merge_folders
 from skysift.operators.csv_files import parse_files
 from skysift.plans import files
 from skysift.schema import OBSERVATION_COLUMNS
-from skysift.sources.exports import read_export_files
+from skysift.sources.exports import read_export_files, stream_export_files
+from skysift.streaming.io import StreamTarget
 from tests import builders, plain_csv
 from tests.comparison import rows_of
 
@@ -154,12 +155,20 @@ def test_folder_schemas_count_files_and_values_and_find_types(spark, tmp_path):
     ]
 
 
-def test_files_on_disk_are_read_once_each_even_if_empty(spark, tmp_path):
-    contents = {"a b+%20/é (1).csv": b"x\n1\n", "a b+%20/zero #1.csv": b"", "c/d/e.txt": b"note"}
-    for name, content in contents.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_bytes(content)
-    found = rows_of(read_export_files(spark, str(tmp_path)))
-    assert sorted((f"{folder}/{name}", content) for _, folder, name, content in found) == sorted(
-        (f"file:{tmp_path}/{name}", content) for name, content in contents.items()
-    )
+def test_files_on_disk_are_read_as_a_table_or_a_stream(spark, tmp_path):
+    root = tmp_path / "my exports"
+    entries = [
+        (".", "top.txt", b"note"),
+        ("a b+%20", "zero #1.csv", b""),
+        ("a b+%20/deeper", "é (1).csv", b"city\nelm\n"),
+    ]
+    for folder, name, content in entries:
+        (root / folder).mkdir()
+        (root / folder / name).write_bytes(content)
+    found = rows_of(read_export_files(spark, f"{root}/"))
+    assert sorted(row[1:] for row in found) == entries
+
+    target = StreamTarget(str(tmp_path / "job"))
+    target.append(stream_export_files(spark, str(root)), "files").awaitTermination()
+    streamed = rows_of(spark.read.parquet(target.path("files")))
+    assert sorted(streamed) == sorted(row for row in found if row[3])
