@@ -1,3 +1,3 @@
-"""Prepare weather readings, learn their condition and judge the predictions, on Spark."""
+"""Prepare weather readings, learn their condition and evaluate predictions, on Spark."""
 
 __version__ = "0.1.0"

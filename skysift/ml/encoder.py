@@ -76,18 +76,19 @@ class Encoder:
         if not classes:
             raise ValueError("there are no usable rows to learn from")
         blocks = [f"{name}_vector" for name in spec.categorical]
-        scaler = StandardScaler(
-            inputCol=RAW_VECTOR, outputCol=SCALED_VECTOR, withStd=spec.scale, withMean=spec.centre
-        )
         assembler = VectorAssembler(inputCols=[*blocks, *spec.numeric], outputCol=RAW_VECTOR)
-        stages = [*fit_categories(usable, spec.categorical).stages, assembler, scaler]
+        stages = [*fit_categories(usable, spec.categorical).stages, assembler]
+        if spec.scale or spec.centre:
+            scaler = StandardScaler(inputCol=RAW_VECTOR, outputCol=SCALED_VECTOR)
+            stages.append(scaler.setWithStd(spec.scale).setWithMean(spec.centre))
         learned = replace(spec, classes=list(classes))
         return cls(learned, sum(classes.values()), Pipeline(stages=stages).fit(usable))
 
     @property
     def width(self) -> int:
         """The length of a feature vector."""
-        return len(self.pipeline.stages[-1].mean)
+        indexers = (s for s in self.pipeline.stages if isinstance(s, StringIndexerModel))
+        return sum(len(indexer.labels) + 1 for indexer in indexers) + len(self.spec.numeric)
 
     @property
     def model_input(self) -> str:
@@ -96,7 +97,8 @@ class Encoder:
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the raw and the scaled vector. The rows need finite features but no target."""
-        return self.pipeline.transform(rows).select(*rows.columns, RAW_VECTOR, SCALED_VECTOR)
+        scaled = F.col(self.model_input).alias(SCALED_VECTOR)
+        return self.pipeline.transform(rows).select(*rows.columns, RAW_VECTOR, scaled)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """The rows with finite features and a learned class, with both vectors and the label."""
@@ -119,6 +121,8 @@ class Encoder:
 
     def scaling_variants(self) -> Column:
         """An array with every numeric feature in all four combinations of centring and scaling."""
+        if self.model_input == RAW_VECTOR:
+            raise ValueError("an encoder that neither scales nor centres knows no moments")
         scaler, first = self.pipeline.stages[-1], self.width - len(self.spec.numeric)
         means, deviations = scaler.mean.toArray().tolist(), scaler.std.toArray().tolist()
 

@@ -1,4 +1,4 @@
-"""Encoded training rows, arranged so that fitting them gives the same model every time."""
+"""Encoded training rows, divided for a learner so that reruns give the same model."""
 
 import math
 from collections.abc import Sequence
@@ -22,8 +22,14 @@ def cached_examples(
 ) -> AbstractContextManager[DataFrame]:
     """The label, model input and ``keep`` columns of the encoder's rows, cached for a block."""
     usable = encoder.spec.usable(rows).select(*encoder.spec.columns, *keep)
-    arranged = arrange(usable, partition_count(encoder.n_rows, learner.rows_per_merge))
-    examples = encoder.encode(arranged).select(LABEL, encoder.model_input, *keep)
+    partitions = partition_count(encoder.n_rows, learner.rows_per_merge)
+    if learner.draws_by_position:
+        divided = arrange(usable, partitions)
+    elif usable.rdd.getNumPartitions() < partitions:
+        divided = usable.repartition(partitions)
+    else:
+        divided = usable.coalesce(partitions)
+    examples = encoder.encode(divided).select(LABEL, encoder.model_input, *keep)
     # Learners run many short jobs. Without the checkpoint each would ship the whole lineage.
     return storage.cached(storage.checkpoint(examples))
 

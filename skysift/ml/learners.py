@@ -34,12 +34,14 @@ class Learner(ABC):
         default_spec: The encoding that suits the kind.
         tuned_settings: The settings that reports show.
         rows_per_merge: About how many rows cost as much as merging one more task's result.
+        draws_by_position: Whether the model depends on the order and division of the rows.
     """
 
     model_class: ClassVar[type[Model]]
     default_spec: ClassVar[FeatureSpec]
     tuned_settings: ClassVar[tuple[str, ...]]
     rows_per_merge: ClassVar[int]
+    draws_by_position: ClassVar[bool] = False
 
     @abstractmethod
     def estimator(self, encoder: Encoder, seed: int) -> Estimator:
@@ -93,6 +95,7 @@ class Forest(Learner):
     default_spec = RAW
     tuned_settings = ("max_depth", "num_trees")
     rows_per_merge = 4000
+    draws_by_position = True
 
     def estimator(self, encoder: Encoder, seed: int) -> Estimator:
         return RandomForestClassifier(

@@ -11,6 +11,7 @@ from skysift.operators.frames import fill_counts, union_tagged, value_rows
 from skysift.operators.joins import Lookup
 from skysift.schema import CONDITION
 
+# The standard shares of the two sets, and the standard number of cross-validation folds.
 SPLIT_WEIGHTS = {"training": 0.8, "testing": 0.2}
 FOLDS = 5
 

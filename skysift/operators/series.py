@@ -103,7 +103,8 @@ def first_readings(series: WideTables, n: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def timed_rows(wide: DataFrame) -> DataFrame:
-    """The rows with a valid time, parsed. The generator keeps the filter from parsing again."""
+    """The rows with a valid time, parsed."""
+    # The generator acts as in ``with_computed``, without having to list every city column.
     parsed = wide.withColumn("datetime", F.explode(F.array(parse_time(F.col("datetime")))))
     return parsed.where(F.col("datetime").isNotNull())
 

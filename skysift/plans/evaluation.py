@@ -1,4 +1,4 @@
-"""Queries that judge models by their logged predictions. Only labelled rows are judged."""
+"""Queries that evaluate models by their logged predictions. Only labelled rows are scored."""
 
 from pyspark.sql import DataFrame, SparkSession
 

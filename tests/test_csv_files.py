@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -75,6 +76,10 @@ def test_random_files_parse_as_the_plain_reader_says(spark):
         codec = chooser.choice(["utf-8", "utf-8", "utf-16-le", "utf-16-be"])
         content = (chooser.choice(["", "\ufeff", "\ufeff"]) + text).encode(codec)
         entries.append(("random", "a.csv", content[: len(content) - chooser.choice([0, 0, 1, 2])]))
+    edges = b"a\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xd8\xdc\xe0\xed\xf0\xf4\xf5"
+    for n, mark in product((2, 3, 4), (b"", b"\xff\xfe", b"\xfe\xff")):
+        sequences = {bytes(chooser.choices(edges, k=n)) for _ in range(3000)}
+        entries += [("bytes", "a.csv", mark + sequence) for sequence in sorted(sequences)]
     parsed = parse_files(builders.frame(spark, numbered(entries), "csv_files").repartition(4))
     found = sorted(rows_of(parsed.select("file_id", "status", "header", "records")))
     assert found == numbered(plain_csv.read(name, content) for _, name, content in entries)
