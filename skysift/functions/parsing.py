@@ -11,9 +11,14 @@ _NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 _FRACTION = r"(?:\.[0-9]{1,6})?"
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def has_text(text: Column) -> Column:

@@ -67,7 +67,7 @@ class CityForests:
         levels = []
         for depth in range(forest.max_depth):
             candidates = _candidate_features(forest.num_trees << depth, f"{seed}:{depth}")
-            levels.append(Lookup.of(_best_splits(_histograms(reached, candidates)), ["node"]))
+            levels.append(Lookup.of(best_splits(_histograms(reached, candidates)), ["node"]))
             reached = _descend(reached, levels[-1])
         return cls(cities, levels, Lookup.of(_leaf_shares(reached), ["node"]), forest.num_trees)
 
@@ -160,7 +160,7 @@ def _histograms(reached: DataFrame, candidates: Column) -> DataFrame:
     )
 
 
-def _best_splits(histograms: DataFrame) -> DataFrame:
+def best_splits(histograms: DataFrame) -> DataFrame:
     """Each node's split of least Gini impurity. A node that cannot split sends every row left."""
 
     def purity(counts: list[Column]) -> Column:

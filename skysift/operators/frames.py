@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skysift.functions.parsing import named
+from skysift.functions.parsing import quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,9 +61,9 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     on the other columns, and their pruning, still reach the scan.
     """
     computed = rows.withColumns(dict(columns))
-    others = (named(name) for name in rows.columns if name not in columns)
-    shielded = computed.select(*others, F.inline(F.array(F.struct(*map(named, columns)))))
-    return shielded.select(*map(named, computed.columns))
+    others = (quoted(name) for name in rows.columns if name not in columns)
+    shielded = computed.select(*others, F.inline(F.array(F.struct(*map(quoted, columns)))))
+    return shielded.select(*map(quoted, computed.columns))
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysift.functions.parsing import named, parse_time
+from skysift.functions.parsing import parse_time, quoted
 from skysift.operators.frames import constant, union_tagged
 from skysift.operators.joins import join_all, key_counts
 from skysift.schema import SERIES
@@ -32,7 +32,7 @@ def select_cities(series: WideTables, cities: Sequence[str]) -> dict[str, DataFr
     for name, wide in series.items():
         if missing := sorted(set(cities) - set(city_columns(wide))):
             raise ValueError(f"{name} has no column for {', '.join(map(repr, missing))}")
-    columns = [named(city) for city in dict.fromkeys(cities)]
+    columns = [quoted(city) for city in dict.fromkeys(cities)]
     return {name: wide.select("datetime", *columns) for name, wide in series.items()}
 
 
@@ -45,7 +45,7 @@ def long_series(series: WideTables) -> DataFrame:
 def pack(wide: DataFrame, cities: Sequence[str], name: str) -> DataFrame:
     """The rows with a valid time, their cells in an array column ``name`` ordered as ``cities``."""
     present = set(wide.columns)
-    cells = F.array(*(named(city) if city in present else F.lit(None) for city in cities))
+    cells = F.array(*(quoted(city) if city in present else F.lit(None) for city in cities))
     return timed_rows(wide).select("datetime", cells.cast("array<string>").alias(name))
 
 
@@ -112,6 +112,6 @@ def timed_rows(wide: DataFrame) -> DataFrame:
 def unpivot(wide: DataFrame) -> DataFrame:
     """Every cell of one table, with its ``city`` and that city's ``place`` among the columns."""
     cities = city_columns(wide)
-    cells = F.posexplode(F.array(*map(named, cities))).alias("place", "cell")
+    cells = F.posexplode(F.array(*map(quoted, cities))).alias("place", "cell")
     city = constant(cities, "array<string>")[F.col("place")]
     return wide.select("datetime", cells).select("datetime", city.alias("city"), "cell", "place")

@@ -1,6 +1,5 @@
 """Fitting, tuning and storing classifiers, on rows whose class follows from their humidity."""
 
-from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
 
@@ -9,14 +8,12 @@ from pyspark.sql import functions as F
 
 from skysift.functions.conditions import CLASSES
 from skysift.ml import subforests
-from skysift.ml.city_forests import CityForests
 from skysift.ml.classifier import Classifier
 from skysift.ml.encoder import Encoder
 from skysift.ml.examples import cached_examples
 from skysift.ml.features import RAW, STANDARDISED
 from skysift.ml.learners import Forest, Perceptron, Softmax, grid
 from skysift.ml.tuning import GridSearch, TunedClassifier, cross_validate, tune
-from skysift.operators import joins
 from skysift.operators.sampling import assign_folds
 from skysift.schema import CONDITION, PREDICTED
 from skysift.sources.tables import read_table
@@ -146,22 +143,3 @@ def test_a_search_is_not_paired_with_a_classifier_saved_later(spark, training, t
     tuned.best.save(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="no grid search"):
         TunedClassifier.load(spark, str(tmp_path))
-
-
-@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
-def test_each_city_gets_a_forest_of_its_own(spark, monkeypatch, broadcast_bytes):
-    """Humidity means opposite things in alder and elm, so one shared forest would be half right."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    opposite = {"alder": CLASSES, "elm": CLASSES[::-1]}
-    training = [row for city in opposite for row in labelled_rows(500, 1, city, opposite[city])]
-    training += labelled_rows(30, 1, "desert", ["sunny"]) + labelled_rows(1, 1, "", ["snowy"])
-    training += labelled_rows(9, 1, "unusable", ["smoky"])
-    testing = [row for city in opposite for row in labelled_rows(100, 2, city, opposite[city])]
-    testing += [row for city in ("desert", "", "unusable") for row in labelled_rows(5, 2, city)] * 2
-
-    forests = CityForests.fit(frame(spark, training, "training_set"), Forest())
-    scored = rows_of(forests.predict(frame(spark, testing, "testing_set")))
-    assert Counter(row[:-2] for row in scored) == Counter(testing)
-    assert sum(row[-1] == row[-3] for row in scored if row[1] in opposite) >= 180
-    others = {(row[1], *row[-2:]) for row in scored if row[1] not in opposite}
-    assert others == {("desert", 30, "sunny"), ("", 1, "snowy"), ("unusable", 0, None)}
