@@ -24,6 +24,9 @@ from skysift.ml.features import RAW, STANDARDISED, FeatureSpec
 
 FOREST_BINS = 32
 
+# Beyond this depth, remembering each row's node beats walking down from the root on every pass.
+_SHALLOW_DEPTH = 5
+
 
 @dataclass(frozen=True)
 class Learner(ABC):
@@ -105,6 +108,7 @@ class Forest(Learner):
             maxBins=FOREST_BINS,
             bootstrap=True,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=self.max_depth > _SHALLOW_DEPTH,
             seed=seed,
         )
 

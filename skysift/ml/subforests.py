@@ -27,15 +27,17 @@ def count_correct(
     Each example goes down the whole forest once. Its leaves tell which node it passed at every
     depth, and so what each tree would have voted there.
     """
-    spark = examples.sparkSession
+    spark, labels = examples.sparkSession, range(forest.numClasses)
+    depths = sorted({depth for depth, _ in sizes})
     with storage.scratch_folder(spark, "forest") as folder:
         forest.save(folder)
-        leaves = _leaf_votes(_read_trees(spark, folder), {depth for depth, _ in sizes})
-        leaf_votes = Lookup.of(leaves, ["treeID", "leaf"])
+        leaves = _leaf_votes(_read_trees(spark, folder), depths)
+        shares = (f"vote_{d}[{label}] AS share_{d}_{label}" for d in depths for label in labels)
+        leaf_votes = Lookup.of(leaves.selectExpr("treeID", "leaf", *shares), ["treeID", "leaf"])
 
     def totals(depth: int, trees: int) -> Column:
-        vote = F.when(F.col("treeID") < trees, F.col(f"vote_{depth}"))
-        return F.array(*(F.sum(vote[label]) for label in range(forest.numClasses)))
+        sums = (f"sum(share_{depth}_{label}) FILTER (WHERE treeID < {trees})" for label in labels)
+        return F.array(*map(F.expr, sums))
 
     reached = (
         forest.transform(examples, {forest.leafCol: "leaves"})
@@ -90,7 +92,7 @@ def _numbers_down_to(depth: int) -> Column:
     return F.sort_array(F.aggregate(F.array_repeat(F.lit(0), depth), root, one_level_deeper))
 
 
-def _leaf_votes(trees: DataFrame, depths: set[int]) -> DataFrame:
+def _leaf_votes(trees: DataFrame, depths: Sequence[int]) -> DataFrame:
     """A row per tree and ``leaf``, counted from the left, with its ``vote_<depth>`` columns.
 
     In pre-order, a leaf's ancestor at some depth is the last node so far that is no deeper.
@@ -110,7 +112,7 @@ def _leaf_votes(trees: DataFrame, depths: set[int]) -> DataFrame:
 
     is_leaf = F.col("node.leftChild") == -1
     leaf = F.when(is_leaf, F.count_if(is_leaf).over(so_far).cast("int") - 1).alias("leaf")
-    return nodes.select("treeID", leaf, *map(vote, sorted(depths))).dropna(subset="leaf")
+    return nodes.select("treeID", leaf, *map(vote, depths)).dropna(subset="leaf")
 
 
 def _upper_nodes(trees: DataFrame, depth: int) -> DataFrame:
