@@ -13,7 +13,8 @@ from skysift.ml.features import FeatureSpec
 from skysift.ml.learners import Forest, grid
 from skysift.ml.tuning import TunedClassifier
 from skysift.plans import sql_terms as sql
-from skysift.schema import CONDITION, OBSERVATION_COLUMNS
+from skysift.schema import CONDITION, DESCRIPTION, OBSERVATION_COLUMNS, SERIES
+from skysift.session import session_setting
 from tests import builders
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -142,3 +143,29 @@ def test_the_command_line_goes_from_raw_files_to_metrics(spark, sample_dir, tmp_
         for run in ("trained", "again")
     )
     assert float(first.accuracy) == float(again.accuracy) >= 0.4
+
+
+def test_the_command_line_splits_single_line_files(spark, tmp_path, capsys):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "city_attributes.csv").write_text("City,Country,Latitude,Longitude\nSt. Birch,X,1,2\n")
+    for name in SERIES:
+        cell = '"fog, ""thick"""' if name == DESCRIPTION else "1"
+        lines = "".join(f"{year}-01-01 00:00:00,,{cell}\n" for year in range(1900, 2000))
+        (raw / f"{name}.csv").write_text(f"datetime,alder,St. Birch\n{lines}")
+    options = [f"--input={raw}", f"--output={tmp_path}/out", "--city=St. Birch", "--single-line"]
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        cli.main(["prepare", *options])
+    assert 'fog, "thick"' in capsys.readouterr().out
+    dataset = preparation.PreparedSets(spark, f"{tmp_path}/out").read("dataset")
+    assert sorted(row[0].year for row in rows_of(dataset)) == list(range(1900, 2000))
+
+
+def test_the_command_line_merges_folders(spark, tmp_path):
+    folder = tmp_path / "exports" / "north"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("city,note\nalder,1\n")
+    (folder / "b.csv").write_text("country\tcity\nX, Y\télm\n", encoding="utf-16")
+    cli.main(["merge", f"--input={folder.parent}", f"--output={tmp_path}/out"])
+    (merged,) = tmp_path.glob("out/merged/folder=north/part=0/*.csv")
+    assert merged.read_text(encoding="utf-8") == 'city,note,country\nalder,1,\nélm,,"X, Y"\n'
