@@ -1,7 +1,9 @@
 """Encoding whole documents with a vocabulary file of the ``tokenizers`` library."""
 
 import json
+import os
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import batched
 from pathlib import Path
@@ -13,13 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from skysift.llm.arrays import Ragged, offsets_of
-from skysift.llm.words import as_bytes, numbered, raw_words
+from skysift.llm.arrays import Ragged, as_binary, offsets_of
+from skysift.llm.words import numbered, numbers_in, raw_words
 
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_WORD_BYTES = 48
+# What a worker may spend on the words it remembers and their ids.
+MEMORY_BYTES = 32 * 2**20
 
-_TEXTS_PER_CALL = 256
+_WORDS_PER_CALL = 256
+_SEPARATOR = "~"
 _SPACING_PROBE = " It's\tone, \x0b two\x0c\r\n\n3 4 e \u0301!  ? "
 
 
@@ -44,51 +47,80 @@ class Encoder:
         tokenizer.no_padding()
         definition = tokenizer.to_str()
         marks_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        whole, *words = _id_bytes(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
+        whole, words = (_encode_each(tokenizer, t) for t in ([_SPACING_PROBE], _SPACING_PROBE.split()))
         return cls(
-            spark.sparkContext.broadcast({"definition": definition, "words": {}}),
+            spark.sparkContext.broadcast({"definition": definition}),
             max(end_id, *tokenizer.get_vocab().values()) + 1,
             end_id,
-            marks_ends and whole == b"".join(words),
+            marks_ends and np.array_equal(whole.values, words.values),
         )
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Per text, its ids and the end id as unsigned 32-bit integers."""
         # A worker keeps a broadcast value between tasks, and with it what is added here.
         state = self.worker_state.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
+        if "words" not in state:
+            # A task has one core, so the library should start no threads of its own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            state["words"] = _WordMemory(Tokenizer.from_str(state["definition"]))
         if self.by_word:
-            words = raw_words(texts)
-            vocabulary, numbers = numbered(words.values)
-            encoded = _recall(as_bytes(vocabulary), state["words"], state["tokenizer"])
-            parts = Ragged(pa.array(encoded, pa.large_binary()).take(numbers), words.offsets)
+            ids = state["words"].encode(raw_words(texts.cast(pa.string())))
         else:
-            encoded = _id_bytes(state["tokenizer"], texts.to_pylist())
-            parts = Ragged(pa.array(encoded, pa.large_binary()), np.arange(len(texts) + 1))
-        lengths = parts.totals(pc.binary_length(parts.values).to_numpy()) // 4
-        ids = np.frombuffer(parts.values.buffers()[2], np.uint32, lengths.sum())
-        return Ragged(np.insert(ids, np.cumsum(lengths), self.end_id), offsets_of(lengths + 1))
-
-
-def _id_bytes(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [
-        array("I", encoding.ids).tobytes()
-        for some in batched(texts, _TEXTS_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-    ]
-
-
-def _recall(words: np.ndarray, remembered: dict[bytes, bytes], tokenizer: Tokenizer) -> list[bytes]:
-    """The ids of distinct words. A full memory forgets its newest words, which are the rarest."""
-    encoded = list(map(remembered.get, words))
-    unknown = [place for place, ids in enumerate(encoded) if ids is None]
-    for _ in range(min(len(remembered), len(remembered) + len(unknown) - MAX_REMEMBERED_WORDS)):
-        remembered.popitem()
-    new_words = words[unknown]
-    new_ids = _id_bytes(tokenizer, [word.decode() for word in new_words])
-    for place, word, ids in zip(unknown, new_words, new_ids):
-        encoded[place] = ids
-        if len(word) <= MAX_REMEMBERED_WORD_BYTES:
-            remembered[word] = ids
-    return encoded
+            ids = _encode_each(state["words"].tokenizer, texts.to_pylist())
+        return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), offsets_of(ids.lengths + 1))
+
+
+class _WordMemory:
+    """The ids of the words that most chunks so far had, within ``MEMORY_BYTES``."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        separator = _encode_each(tokenizer, [_SEPARATOR]).values.tolist()
+        self.separator_id = separator[0] if len(separator) == 1 else -1
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.uses = np.zeros(0, np.int32)
+
+    def encode(self, words: Ragged) -> Ragged:
+        vocabulary, numbers = numbered(words.values)
+        # Looking the memory up in the chunk's far smaller vocabulary keeps the hash table small.
+        found = numbers_in(vocabulary, self.words)
+        places = np.full(len(vocabulary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self.words) + np.arange(len(unknown))
+        self._learn(vocabulary.take(unknown))
+        self.uses[places] += 1
+
+        encoded = self.ids.take(places).take(numbers)
+        lengths = words.totals(pc.binary_length(encoded).to_numpy()) // 4
+        self._forget()
+        return Ragged(np.frombuffer(encoded.buffers()[2], np.uint32, lengths.sum()), offsets_of(lengths))
+
+    def _learn(self, words: pa.Array) -> None:
+        groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = (as_binary(some.values, some.offsets) for some in map(self._encode_together, groups))
+        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, *ids])
+        self.uses = np.pad(self.uses, (0, len(words)))
+
+    def _encode_together(self, words: tuple[str, ...]) -> Ragged:
+        """Encode words in one call, parted by a separator; one by one if that is ambiguous."""
+        ids = _encode_each(self.tokenizer, [f" {_SEPARATOR} ".join([*words, ""])]).values
+        ends = np.flatnonzero(ids == self.separator_id)
+        if len(ends) != len(words):
+            return _encode_each(self.tokenizer, words)
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _forget(self) -> None:
+        while self.words.nbytes + self.ids.nbytes > MEMORY_BYTES:
+            kept = np.sort(np.argsort(self.uses, kind="stable")[len(self.uses) // 4 + 1 :])
+            self.words, self.ids = self.words.take(kept), self.ids.take(kept)
+            # Old counts fade, so that the memory follows the corpus.
+            self.uses = self.uses[kept] - (self.uses[kept] >> 2)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> Ragged:
+    ids, offsets = array("I"), [0]
+    for text in texts:
+        ids.fromlist(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        offsets.append(len(ids))
+    return Ragged(np.array(ids, np.uint32), np.array(offsets))
