@@ -44,7 +44,21 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """The rows in few enough partitions to be written as files of a useful size.
+
+    Adaptive execution sees to that. In a session that has it switched off, a small table would be
+    strewn over a file per shuffle partition, so its finished rows are dealt to one task per core.
+    """
+    spark = rows.sparkSession
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    if all(spark.conf.get(key) == "true" for key in settings):
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     # Small row groups bound a writer's memory and let many tasks share a file.
-    rows.write.option("parquet.block.size", 16 * 2**20).parquet(path, compression="zstd")
+    writer = compacted(rows).write.option("parquet.block.size", 16 * 2**20)
+    writer.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

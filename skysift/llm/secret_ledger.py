@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skysift.functions.parsing import quoted
 from skysift.llm.arrays import text_chunks
-from skysift.llm.corpus import scratch_tables, stored, whole_text
+from skysift.llm.corpus import compacted, scratch_tables, stored, whole_text
 from skysift.llm.secret_rules import RULES, Rule
 from skysift.sources.tables import read_stored
 
@@ -82,7 +82,7 @@ class SecretLedger:
                 scanned = blobs.join(unseen, ["blob_id", "place"]).mapInArrow(
                     partial(_scan_blobs, self.rules), from_arrow_schema(_ENTRIES)
                 )
-                scanned.write.parquet(self.path, mode="append")
+                compacted(scanned).write.parquet(self.path, mode="append")
         return n_pairs
 
     def entries(self, spark: SparkSession) -> DataFrame:
@@ -139,7 +139,7 @@ def _scan_blobs(
 
 
 def _without(text: Column, findings: Column, mark: str) -> Column:
-    """The text with one mark for each stretch of overlapping findings, which are sorted by start."""
+    """The text with one mark for each stretch of overlapping findings, sorted by start."""
     readable = whole_text(text)
 
     def skip(done: Column, found: Column) -> Column:
@@ -152,4 +152,5 @@ def _without(text: Column, findings: Column, mark: str) -> Column:
         return F.concat(done["text"], F.substr(readable, done["end"] + 1))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.when(F.size(findings) == 0, text).otherwise(F.aggregate(findings, nothing, skip, finish))
+    redacted = F.aggregate(findings, nothing, skip, finish)
+    return F.when(F.size(findings) == 0, text).otherwise(redacted)
