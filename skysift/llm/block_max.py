@@ -25,7 +25,9 @@ class SparseRows:
         """The given rows."""
         lengths = self.terms.lengths[rows]
         entries = ranges(self.terms.offsets[rows], lengths)
-        return SparseRows(Ragged(self.terms.values[entries], offsets_of(lengths)), self.weights[entries])
+        return SparseRows(
+            Ragged(self.terms.values[entries], offsets_of(lengths)), self.weights[entries]
+        )
 
 
 class BlockMaxIndex:
@@ -59,7 +61,9 @@ class BlockMaxIndex:
 
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         terms = queries.terms
-        bounds = np.array([terms.totals(most[terms.values] * queries.weights) for most in self.maxima])
+        bounds = np.array(
+            [terms.totals(most[terms.values] * queries.weights) for most in self.maxima]
+        )
         rows, scores = np.full((len(terms), k), NO_ROW), np.zeros((len(terms), k))
         active = np.arange(len(terms))
         for next_blocks in np.argsort(-bounds, axis=0):

@@ -24,7 +24,8 @@ class Calibration:
         Shares are drawn towards a half by the weight of one case, so none is exactly 0 or 1.
         """
         levels, level_of = np.unique(measures, return_inverse=True)
-        masses, positives = np.bincount(level_of, weights), np.bincount(level_of, weights * outcomes)
+        masses = np.bincount(level_of, weights)
+        positives = np.bincount(level_of, weights * outcomes)
         pools: list[tuple[float, float, float, float]] = []
         for level, mass, positive in zip(levels, masses, positives):
             lowest = level

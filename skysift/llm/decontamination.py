@@ -70,7 +70,8 @@ def longest_matches(overlap: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, of the documents that hold no benchmark passage."""
     affected = benchmark_overlap(docs, benchmark, window).where(F.size("matches") > 0)
-    return identified(docs).join(stored(affected.select("doc_id"), "contaminated"), "doc_id", "anti")
+    affected_ids = stored(affected.select("doc_id"), "contaminated")
+    return identified(docs).join(affected_ids, "doc_id", "anti")
 
 
 def _broadcast_parts(benchmark: DataFrame) -> Iterator[Broadcast]:
@@ -99,7 +100,8 @@ def _search_shards(
         # Each document ends in a symbol of its own, so no match runs into the next.
         symbols = np.insert(numbers, words.offsets[1:], len(vocabulary) + np.arange(len(words)))
         pattern = np.insert(numbers_in(vocabulary, items.values), items.offsets[1:], NO_SYMBOL)
-        found = SuffixArray(symbols, items.lengths.max(initial=0)).maximal_matches(pattern, *suffixes)
+        index = SuffixArray(symbols, depth=items.lengths.max(initial=0))
+        found = index.maximal_matches(pattern, *suffixes)
 
         in_items, in_shard, lengths = found[np.argsort(found[:, 1])].T
         doc_starts = offsets_of(words.lengths + 1)
@@ -112,7 +114,9 @@ def _search_shards(
             item_word=in_items - item_starts[item],
         )
         by_doc = Ragged(matches, np.searchsorted(in_shard, doc_starts)).to_arrow()
-        yield pa.record_batch({"doc_id": shard["doc_id"], "n_words": words.lengths, "matches": by_doc})
+        yield pa.record_batch(
+            {"doc_id": shard["doc_id"], "n_words": words.lengths, "matches": by_doc}
+        )
 
 
 def _covered_words(matches: Column) -> Column:

@@ -19,7 +19,9 @@ class SampleBound:
     max_bytes: int
 
 
-def draw_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound, store: Store) -> DataFrame:
+def draw_examples(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, store: Store
+) -> DataFrame:
     """Sample the documents that ``labels`` (``doc_id, label``) names, evenly over the classes.
 
     Gives ``doc_id, text, label``, the text's hash as ``draw``, and as ``weight`` the number of

@@ -17,16 +17,19 @@ take no part. Rows that share an id are one document; should their texts differ,
 least SHA-256 counts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skysift.llm.corpus import Store, identified, scratch_tables, stored, texts_of
 from skysift.llm.components import connected_components
+from skysift.llm.corpus import Store, identified, scratch_tables, stored, texts_of
 from skysift.llm.shingles import CHECKED_PREFIXES, Similarity, prefix_profiles
 from skysift.llm.tiles import LINK_COLUMNS, Tile
+from skysift.llm.words import as_bytes
 
 # Each side of a tile holds about this much text, where every text counts for a little extra.
 TILE_SIDE_BYTES = 2**20
@@ -61,7 +64,8 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
         families = store(_settle(profiles, _anchors(profiles, store), similarity))
         anchored = families.where("family.settled").select("doc_id", "family.anchor")
         others = _compare_families(profiles, families, similarity, Tile.spanning_links, store)
-        components = connected_components(others.select("left_id", "right_id").union(anchored), store)
+        links = others.select("left_id", "right_id").union(anchored)
+        components = connected_components(links, store)
         classes = store(
             profiles.select(F.col("doc_id").alias("node"), "n_shingles")
             .join(components, "node", "left")
@@ -103,7 +107,7 @@ def _family(settled: Column) -> Column:
 
 def _anchors(profiles: DataFrame, store: Store) -> DataFrame:
     """``doc_id, anchor`` for every text that shares a rare prefix shingle with another."""
-    # The share of unique shingles leads, and a hash breaks ties, in one number that is cheap to sort.
+    # The share of unique shingles leads, and a hash breaks ties, all in one number.
     oddness = F.shiftleft(F.floor(F.col("n_unique") * 2**16 / F.col("n_shingles")), 44)
     postings = profiles.where(F.col("text").isNotNull()).select(
         "doc_id",
@@ -132,14 +136,15 @@ def _settle(profiles: DataFrame, anchors: DataFrame, similarity: Similarity) ->
 
     @F.arrow_udf("boolean")
     def is_linked(texts: pa.Array, anchor_texts: pa.Array) -> pa.Array:
-        verdicts = []
-        for text, anchor_text in zip(texts.cast(pa.binary()), anchor_texts.cast(pa.binary())):
-            if not anchor_text.is_valid:
-                verdicts.append(False)
-                continue
-            ours, theirs = similarity.shingles(text.as_py()), similarity.shingles(anchor_text.as_py())
-            verdicts.append(similarity.is_reached(len(ours & theirs), len(ours), len(theirs)))
-        return pa.array(verdicts, pa.bool_())
+        shingles = lru_cache(maxsize=2)(similarity.shingles)
+
+        def verify(text: bytes, anchor_text: bytes | None) -> bool:
+            if anchor_text is None:
+                return False
+            ours, theirs = shingles(text), shingles(anchor_text)
+            return similarity.is_reached(len(ours & theirs), len(ours), len(theirs))
+
+        return pa.array(map(verify, as_bytes(texts), as_bytes(anchor_texts)), pa.bool_())
 
     compared = ("text", *CHECKED_PREFIXES)
     sides = profiles.where(F.col("text").isNotNull()).select("doc_id", *compared)
@@ -173,16 +178,21 @@ def _encounters(texts: DataFrame, similarity: Similarity, store: Store) -> DataF
     )
     is_open = (F.col("family") != F.col("other")) | ~F.col("other.settled") & (F.col("n_texts") > 1)
     most_shared = F.least("reach", "most_reach")
+    is_feasible = similarity.is_reached(most_shared, F.col("n_shingles"), F.col("least_size"))
     return (
         postings.join(holders, "token")
-        .where(is_open & similarity.is_reached(most_shared, F.col("n_shingles"), F.col("least_size")))
+        .where(is_open & is_feasible)
         .select("doc_id", "weight", "family", "other")
         .distinct()
     )
 
 
 def _compare_families(
-    profiles: DataFrame, families: DataFrame, similarity: Similarity, find_links, store: Store
+    profiles: DataFrame,
+    families: DataFrame,
+    similarity: Similarity,
+    find_links: Callable[[Tile], pa.Table],
+    store: Store,
 ) -> DataFrame:
     """Cut both sides of every pair of families into chunks and search each pair of chunks."""
     comparable = profiles.where(F.col("text").isNotNull())

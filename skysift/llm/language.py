@@ -15,6 +15,7 @@ from skysift.llm.words import numbered, plain_words
 
 UNDETERMINED = "und"
 
+_PREDICTION = "lang_pred string, score double, accepted boolean"
 _LONGEST_SUBWORD = 4
 _LONGEST_PASSAGE = 64
 _CALIBRATION_PASSAGES = 4096
@@ -52,7 +53,7 @@ class LanguageModel:
         whether it reaches ``min_confidence``. Ties go to the first language by name. A text that is
         null or has no letter, and any text if nothing was learned, is ``und`` with a score of 0.
         """
-        return text_function(self._predict, "lang_pred string, score double, accepted boolean", text)
+        return text_function(self._predict, _PREDICTION, text)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         best, certainty = _classify(plain_words(texts), self.embeddings, self.softmax)

@@ -94,6 +94,7 @@ def scan_licenses(
 
     scanned = stored(_read_words(docs, phrases, vocabulary, stride), "licenses")
     blocks = scanned.select("row", F.posexplode("blocks").alias("block", "tokens"))
+    notice = F.struct("label", "containment", "n_blocks", "first_word")
     notices = (
         _matching_blocks(blocks, templates, _by_falling_frequency(blocks, vocabulary), containment)
         .groupBy("row", "label")
@@ -103,12 +104,12 @@ def scan_licenses(
             (F.min("block").cast("long") * stride).alias("first_word"),
         )
         .groupBy("row")
-        .agg(F.collect_list(F.struct("label", "containment", "n_blocks", "first_word")).alias("all"))
+        .agg(F.collect_list(notice).alias("notices"))
     )
     base_score = F.when(F.col("n_base") > 0, 1.0).otherwise(0.0)
     return (
         scanned.join(notices, "row", "left")
-        .withColumn("notices", F.sort_array(F.coalesce("all", F.array())))
+        .withColumn("notices", F.sort_array(F.coalesce("notices", F.array())))
         .select(
             *("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"),
             F.sort_array(F.array_union("base_labels", "notices.label")).alias("labels"),
@@ -171,7 +172,8 @@ def _places(words: Column, phrase: list[str], label: str) -> Column:
 
 def _by_falling_frequency(blocks: DataFrame, vocabulary: Sequence[str]) -> list[str]:
     """The global token order, from all blocks. At most one count per template word is collected."""
-    counts = dict(blocks.select(F.explode("tokens").alias("word")).groupBy("word").count().collect())
+    words = blocks.select(F.explode("tokens").alias("word"))
+    counts = dict(words.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (-counts.get(word, 0), word))
 
 
@@ -199,18 +201,20 @@ def _matching_blocks(
     prefix_words = sorted({order[prefix["token"] - 1] for prefix in prefixes})
     fewest = min(prefix["needed"] for prefix in prefixes)
 
-    size = F.size("tokens")
-    rarities = F.transform("tokens", lambda w: F.array_position(constant(order, "array<string>"), w))
+    size, ordered = F.size("tokens"), constant(order, "array<string>")
+    rarities = F.transform("tokens", lambda word: F.array_position(ordered, word))
+    block_prefix = F.slice("tokens", 1, size - fewest + 1)
     long_enough = size >= F.col("needed")
     # The rarest shared token must leave the block enough tokens to complete the overlap.
     early_enough = size - F.col("position") >= F.col("needed")
     return (
         blocks.where((size >= fewest) & F.exists("tokens", lambda word: word.isin(*prefix_words)))
         .withColumn("tokens", F.sort_array(rarities, asc=False))
-        .select("*", F.posexplode(F.slice("tokens", 1, size - fewest + 1)).alias("position", "token"))
+        .select("*", F.posexplode(block_prefix).alias("position", "token"))
         .join(F.broadcast(index), "token")
         .where(long_enough & early_enough)
         .withColumn("overlap", F.size(F.array_intersect("tokens", "template")))
         .where(F.col("overlap") >= F.col("needed"))
-        .select("row", "block", "label", (F.col("overlap") / F.size("template")).alias("containment"))
+        .withColumn("containment", F.col("overlap") / F.size("template"))
+        .select("row", "block", "label", "containment")
     )

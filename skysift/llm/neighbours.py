@@ -28,6 +28,7 @@ from skysift.llm.multiprobe import HashFamily, HashTables
 SHARD_BYTES = 64 * 2**20
 _INDEX_BYTES_PER_ROW = 1024
 _QUERY_BLOCK = 1024
+_SCORES = "query_id long, vec_id long, score double"
 _WIDTHS = 0.01 * 1.04 ** np.arange(240)
 
 
@@ -61,7 +62,8 @@ def nearest_neighbours(
         answered = found.where(F.col("rank") == k).select("query_id")
         unanswered = store(asked.join(answered.toDF("vec_id"), "vec_id", "anti"))
         if not unanswered.isEmpty():
-            found = found.join(answered, "query_id", "semi").unionByName(shards.search(unanswered, k))
+            complete = found.join(answered, "query_id", "semi")
+            found = complete.unionByName(shards.search(unanswered, k))
         return stored(found, "neighbours")
 
 
@@ -126,7 +128,7 @@ class _Shards:
             indexed.unionByName(asking)
             .repartitionById(self.n_shards, F.col("shard").cast("int"))
             .sortWithinPartitions("is_query")
-            .mapInArrow(partial(_search_shard, k, family), "query_id long, vec_id long, score double")
+            .mapInArrow(partial(_search_shard, k, family), _SCORES)
             .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )

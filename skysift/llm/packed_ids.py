@@ -63,7 +63,7 @@ def unpack_bits(packed: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _overlaps(bits: int) -> Iterator[tuple[int, int, int]]:
-    """Each of eight ids with each byte that it reaches into, and that byte's shift within the id."""
+    """Each of eight ids with each byte that it reaches into, and that byte's shift in the id."""
     for lane in range(8):
         for byte in range(lane * bits // 8, (lane * bits + bits + 7) // 8):
             yield lane, byte, byte * 8 - lane * bits
@@ -91,7 +91,9 @@ class PackedIds:
         self.n_tokens, n_docs = int(header["n_tokens"]), int(header["n_docs"])
         n_blocks = -(-self.n_tokens // self.block_tokens)
         tables = np.frombuffer(data, "<i8", 2 * n_docs + n_blocks + 2, HEADER.itemsize)
-        self.doc_ids, self.doc_offsets, self.block_offsets = np.split(tables, [n_docs, 2 * n_docs + 1])
+        self.doc_ids, self.doc_offsets, self.block_offsets = np.split(
+            tables, [n_docs, 2 * n_docs + 1]
+        )
         self.blocks = data[HEADER.itemsize + tables.nbytes :]
         if len(self.blocks) < self.block_offsets[-1]:
             raise ValueError("the file of packed token ids is cut short")

@@ -111,9 +111,8 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
         while waiting and packs and packs[0][0] + length <= capacity:
             used, runs, count = heapq.heappop(packs)
             taking = min(waiting, count)
-            last_length, repeats = runs[-1]
-            grown = (*runs[:-1], (length, repeats + 1)) if last_length == length else (*runs, (length, 1))
-            add(used + length, grown, taking)
+            longer, repeats = (runs[:-1], runs[-1][1]) if runs[-1][0] == length else (runs, 0)
+            add(used + length, (*longer, (length, repeats + 1)), taking)
             add(used, runs, count - taking)
             waiting -= taking
         fit = capacity // length
@@ -152,7 +151,8 @@ def _ranked(
     it. There are at most ``RANKING_GROUPS + capacity`` groups, so their sizes can be broadcast.
     """
     n_groups = [math.ceil(histogram.get(length, 1) / group_size) for length in range(capacity + 1)]
-    group = F.pmod(F.xxhash64("doc_id", "start"), constant(n_groups, "array<long>")[F.col("length")])
+    own_groups = constant(n_groups, "array<long>")[F.col("length")]
+    group = F.pmod(F.xxhash64("doc_id", "start"), own_groups)
     dealt = pieces.select(F.struct("*").alias("piece"), "length", group.alias("group"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     groups = dealt.groupBy("length", "group").count().withColumn("earlier", earlier)

@@ -61,11 +61,12 @@ class Dictionaries:
             ).compress
             for content in (self.good, self.bad)
         )
-        saved = [
-            sum(len(with_bad(piece)) - len(with_good(piece)) for piece in _pieces(text, self.settings))
-            for text in texts
-        ]
-        return np.array(saved) / np.maximum([len(text) for text in texts], 1)
+
+        def saved(text: bytes) -> int:
+            pieces = _pieces(text, self.settings)
+            return sum(len(with_bad(piece)) - len(with_good(piece)) for piece in pieces)
+
+        return np.array([saved(text) / max(len(text), 1) for text in texts])
 
 
 @dataclass(frozen=True)

@@ -43,8 +43,8 @@ WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
 phrases(phrase, label) AS (VALUES (['cc', 'by'], 'cc-by'),
     (['general', 'public', 'license'], 'gpl'), (['all', 'rights', 'reserved'], 'reserved')),
 places AS (
-    SELECT doc_id, label,
-        unnest(list_filter(range(len(words)), lambda i: words[i + 1:i + len(phrase)] = phrase)) AS start
+    SELECT doc_id, label, unnest(list_filter(range(len(words)),
+        lambda i: words[i + 1:i + len(phrase)] = phrase)) AS start
     FROM texts, phrases
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(start) AS n_base,

@@ -68,7 +68,7 @@ class Similarity:
 
 
 def prefix_profiles(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """Profile the texts (``doc_id, digest, text``) that ``wanted`` (``doc_id, digest, size``) names.
+    """Profile the ``texts`` (``doc_id, digest, text``) in ``wanted`` (``doc_id, digest, size``).
 
     Gives ``doc_id, n_shingles, n_unique``, and for a text that could have a link, its three
     prefixes and the text; they are null otherwise.
@@ -94,8 +94,9 @@ def prefix_profiles(texts: DataFrame, wanted: DataFrame, similarity: Similarity)
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
         .groupBy("block")
     )
-    totals = blocks.applyInArrow(count, _COUNTS).groupBy("shard").applyInArrow(_total_shard, _COUNTS)
-    return blocks.cogroup(totals.groupBy("block")).applyInArrow(profile, from_arrow_schema(_PROFILES))
+    shards = blocks.applyInArrow(count, _COUNTS).groupBy("shard")
+    totals = shards.applyInArrow(_total_shard, _COUNTS).groupBy("block")
+    return blocks.cogroup(totals).applyInArrow(profile, from_arrow_schema(_PROFILES))
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> Ragged:
@@ -175,8 +176,8 @@ def _frequencies(keys: np.ndarray, totals: pa.Table) -> np.ndarray:
     fingerprints = Ragged.of(totals["fingerprints"])
     shards = np.repeat(totals["shard"].to_numpy().astype(np.int64), fingerprints.lengths)
     known = np.append(shards << 32 | fingerprints.values.view(np.uint32), np.iinfo(np.int64).max)
-    places = np.searchsorted(known, keys)
-    return np.where(known[places] == keys, np.append(Ragged.of(totals["counts"]).values, 1)[places], 1)
+    counts, places = np.append(Ragged.of(totals["counts"]).values, 1), np.searchsorted(known, keys)
+    return np.where(known[places] == keys, counts[places], 1)
 
 
 def _profile_block(

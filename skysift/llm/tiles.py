@@ -74,12 +74,14 @@ class Tile:
         others = owners[hits]
         most = np.minimum(reach[hits], np.repeat(self.reach[row], counts))
         feasible = self.similarity.is_reached(most, self.sizes[row], self.sizes[others])
-        return np.flatnonzero(np.bincount(others[feasible & (self.sides[others] == -self.sides[row])]))
+        facing = self.sides[others] == -self.sides[row]
+        return np.flatnonzero(np.bincount(others[feasible & facing]))
 
     def _link(self, row: int, other: int) -> tuple[int, int, int, int] | None:
         """The link, if the pair shares prefixes under the other orders too and truly is one."""
-        if any(set(order[row].tolist()).isdisjoint(order[other].tolist()) for order in self.checked):
-            return None
+        for prefixes in self.checked:
+            if set(prefixes[row].tolist()).isdisjoint(prefixes[other].tolist()):
+                return None
         ours, theirs = self.shingles(int(row)), self.shingles(int(other))
         shared = len(ours & theirs)
         if not self.similarity.is_reached(shared, len(ours), len(theirs)):

@@ -47,7 +47,8 @@ class Encoder:
         tokenizer.no_padding()
         definition = tokenizer.to_str()
         marks_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        whole, words = (_encode_each(tokenizer, t) for t in ([_SPACING_PROBE], _SPACING_PROBE.split()))
+        whole = _encode_each(tokenizer, [_SPACING_PROBE])
+        words = _encode_each(tokenizer, _SPACING_PROBE.split())
         return cls(
             spark.sparkContext.broadcast({"definition": definition}),
             max(end_id, *tokenizer.get_vocab().values()) + 1,
@@ -67,7 +68,8 @@ class Encoder:
             ids = state["words"].encode(raw_words(texts.cast(pa.string())))
         else:
             ids = _encode_each(state["words"].tokenizer, texts.to_pylist())
-        return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), offsets_of(ids.lengths + 1))
+        ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
+        return Ragged(ended, offsets_of(ids.lengths + 1))
 
 
 class _WordMemory:
@@ -93,13 +95,15 @@ class _WordMemory:
 
         encoded = self.ids.take(places).take(numbers)
         lengths = words.totals(pc.binary_length(encoded).to_numpy()) // 4
+        ids = np.frombuffer(encoded.buffers()[2], np.uint32, lengths.sum())
         self._forget()
-        return Ragged(np.frombuffer(encoded.buffers()[2], np.uint32, lengths.sum()), offsets_of(lengths))
+        return Ragged(ids, offsets_of(lengths))
 
     def _learn(self, words: pa.Array) -> None:
         groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
         ids = (as_binary(some.values, some.offsets) for some in map(self._encode_together, groups))
-        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, *ids])
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = pa.concat_arrays([self.ids, *ids])
         self.uses = np.pad(self.uses, (0, len(words)))
 
     def _encode_together(self, words: tuple[str, ...]) -> Ragged:

@@ -21,6 +21,7 @@ from skysift.llm.corpus import scratch_tables, texts_of
 from skysift.llm.examples import SampleBound, draw_examples
 from skysift.llm.words import numbered, numbers_in, plain_words
 
+_COUNTS = "terms array<long>, counts array<long>"
 _VERDICT = "score double, evidence array<struct<doc_id long, label int, cosine double>>"
 # A neighbour votes with its cosine over its distance plus this, against one vote for harmlessness.
 _LEAST_DISTANCE = 0.1
@@ -100,34 +101,27 @@ def train_toxicity_model(
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         sample = store(draw_examples(docs, marked, settings.sample, store))
         candidates = _significant_terms(sample, settings)
-        layout = "terms array<long>, counts array<long>"
-        counted = text_function(partial(_listed_counts, candidates), layout, "text").alias("counted")
-        examples = sample.select("*", counted).select("*", "counted.*").drop("text", "counted").toArrow()
-
-    examples = examples.sort_by([("draw", "ascending"), ("label", "ascending")])
-    example_labels = examples["label"].to_numpy()
-    terms, counts = Ragged.of(examples["terms"]), Ragged.of(examples["counts"]).values
-    nominates = (terms.positions() < settings.terms_per_example) & (example_labels[terms.owners()] == 1)
-    chosen = np.flatnonzero(np.bincount(terms.values[nominates]))
-    is_chosen = np.isin(terms.values, chosen)
-    terms = Ragged(np.searchsorted(chosen, terms.values), terms.offsets).keep(is_chosen)
+        counted = text_function(partial(_listed_counts, candidates), _COUNTS, "text")
+        sample = sample.withColumn("text", counted).select("*", "text.*").drop("text")
+        examples = sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
 
+    counts = SparseRows(Ragged.of(examples["terms"]), Ragged.of(examples["counts"]).values)
+    chosen, counts = _nominated(counts, examples["label"].to_numpy(), settings.terms_per_example)
     vocabulary = candidates.take(chosen)
     idf = _inverse_document_frequencies(docs, vocabulary)
-    # Examples with the same leading term and as many terms share blocks, which tightens the bounds.
-    leading = np.where(terms.lengths > 0, np.append(terms.values, 0)[terms.offsets[:-1]], -1)
-    order = np.lexsort((leading, terms.lengths))
-    vectors = _tf_idf(SparseRows(terms, counts[is_chosen]).take(order), idf)
+
+    order = _similar_together(counts.terms)
+    examples, vectors = examples.take(order), _tf_idf(counts.take(order), idf)
     model = ToxicityModel(
         vocabulary,
         idf,
         BlockMaxIndex(vectors, len(vocabulary)),
-        examples["doc_id"].to_numpy()[order],
-        example_labels[order],
+        examples["doc_id"].to_numpy(),
+        examples["label"].to_numpy(),
         Calibration.constant(0.0),
         settings,
     )
-    return _calibrated(model, vectors, examples["weight"].to_numpy()[order]) if len(order) else model
+    return _calibrated(model, vectors, examples["weight"].to_numpy()) if len(examples) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -140,6 +134,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.judge()["score"] < threshold)
 
 
+def _nominated(counts: SparseRows, labels: np.ndarray, each: int) -> tuple[np.ndarray, SparseRows]:
+    """The terms that lead some toxic example, and the counts of those alone, numbered anew."""
+    terms = counts.terms
+    leads = (terms.positions() < each) & (labels[terms.owners()] == 1)
+    chosen = np.flatnonzero(np.bincount(terms.values[leads]))
+    is_chosen = np.isin(terms.values, chosen)
+    renumbered = Ragged(np.searchsorted(chosen, terms.values), terms.offsets)
+    return chosen, SparseRows(renumbered.keep(is_chosen), counts.weights[is_chosen])
+
+
+def _similar_together(terms: Ragged) -> np.ndarray:
+    """An order by number of terms and leading term, which tightens the bounds of the blocks."""
+    leading = np.where(terms.lengths > 0, np.append(terms.values, 0)[terms.offsets[:-1]], -1)
+    return np.lexsort((leading, terms.lengths))
+
+
 def _calibrated(model: ToxicityModel, vectors: SparseRows, weights: np.ndarray) -> ToxicityModel:
     rows, cosines = model.index.search(vectors, model.settings.neighbours + 1)
     left_out = rows == np.arange(len(rows))[:, None]
@@ -195,7 +205,9 @@ def _significant_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Arra
     toxic, harmless = F.col("toxic"), F.col("harmless")
 
     def log_likelihood(first: Column, second: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / (first + second))).otherwise(0) for n in (first, second))
+        return sum(
+            F.when(n > 0, n * F.log(n / (first + second))).otherwise(0) for n in (first, second)
+        )
 
     significance = 2 * (
         log_likelihood(toxic, harmless)
