@@ -1,6 +1,6 @@
 """NumPy and Arrow idioms for code that runs inside tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -28,6 +28,12 @@ class Ragged:
         lengths = pc.list_value_length(lists).to_numpy()
         return cls(pc.list_flatten(lists).to_numpy(), offsets_of(lengths))
 
+    @classmethod
+    def stack(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The rows of all parts in turn."""
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -100,6 +106,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in _chunk_slices(batch["text"]):
             yield batch[rows]
+            # Arrow would hold on to what the chunk freed, and NumPy cannot reuse that.
+            pa.default_memory_pool().release_unused()
 
 
 def text_function(

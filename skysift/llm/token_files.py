@@ -5,20 +5,25 @@ range of document ids, and the number of tokens in all files before it. The inde
 so a folder that has one is complete.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skysift.llm.arrays import as_binary, text_chunks
+from skysift.llm.arrays import Ragged, as_binary, run_heads, text_chunks
 from skysift.llm.corpus import identified, scratch_tables, texts_of
 from skysift.llm.packed_ids import HEADER, PackedIds, bits_for, file_content
 from skysift.llm.tokenizing import Encoder
 
+# A file holds the ids of at most this many chunks of text, since a task builds it in memory.
+CHUNKS_PER_FILE = 2
+
+_TOKENS_PER_BATCH = 2**20
 _HEADERS = """file string, part int, number int, n_docs long, n_tokens long,
     first_doc_id long, last_doc_id long"""
 _DOCUMENTS = "file string, doc_id long, offset long, n_tokens long, token_ids binary"
@@ -44,8 +49,9 @@ def write_token_files(docs: DataFrame, encoder: Encoder, folder: str) -> None:
 
     spark = docs.sparkSession
     with scratch_tables(spark, "token-headers") as store:
-        heads = _files(spark, folder).withColumn("content", F.substring("content", 1, HEADER.itemsize))
-        _with_starts(store(heads.mapInArrow(_read_headers, _HEADERS))).write.parquet(f"{folder}/index")
+        head = F.substring("content", 1, HEADER.itemsize).alias("content")
+        headers = _files(spark, folder).select("file", head).mapInArrow(_read_headers, _HEADERS)
+        _with_starts(store(headers)).write.parquet(f"{folder}/index")
 
 
 def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +59,9 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/index")
 
 
-def read_token_files(spark: SparkSession, folder: str, digest=None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, digest: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """``doc_id, start, n_tokens, token_ids`` for every document of a folder.
 
     ``start`` counts the ids of all earlier documents. ``token_ids`` holds little-endian unsigned
@@ -75,9 +83,13 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_starts(headers: DataFrame) -> DataFrame:
     """Sum the tokens before each file in two levels, so that one task sees just a row per part."""
+
+    def before(order: WindowSpec) -> Column:
+        return F.sum("n_tokens").over(order) - F.col("n_tokens")
+
     parts = headers.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
-    before_part = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
-    in_part = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("number")) - F.col("n_tokens")
+    before_part = before(Window.orderBy("part"))
+    in_part = before(Window.partitionBy("part").orderBy("number"))
     return headers.join(parts.select("part", before_part.alias("before_part")), "part").select(
         *headers.columns, (F.col("before_part") + in_part).alias("start")
     )
@@ -85,9 +97,10 @@ def _with_starts(headers: DataFrame) -> DataFrame:
 
 def _encode_files(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, bits = TaskContext.get().partitionId(), bits_for(encoder.vocabulary_size)
-    for number, chunk in enumerate(text_chunks(batches)):
-        tokens = encoder.encode(chunk["text"])
-        content = file_content(chunk["doc_id"].to_numpy(), tokens, bits, part, number)
+    encoded = ((np.array(c["doc_id"]), encoder.encode(c["text"])) for c in text_chunks(batches))
+    for number, chunks in enumerate(batched(encoded, CHUNKS_PER_FILE)):
+        doc_ids, tokens = zip(*chunks)
+        content = file_content(np.concatenate(doc_ids), Ragged.stack(tokens), bits, part, number)
         yield pa.record_batch({"content": [content]})
 
 
@@ -102,12 +115,16 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for name, content in zip(batch["file"], batch["content"]):
             file = PackedIds(content.as_buffer())
-            yield pa.record_batch(
-                {
-                    "file": pa.repeat(name, len(file.doc_ids)),
-                    "doc_id": file.doc_ids,
-                    "offset": file.doc_offsets[:-1],
-                    "n_tokens": np.diff(file.doc_offsets),
-                    "token_ids": as_binary(file.tokens(0, file.n_tokens), file.doc_offsets),
-                }
-            )
+            cuts = np.flatnonzero(run_heads(file.doc_offsets[:-1] // _TOKENS_PER_BATCH))
+            for first, stop in pairwise([*cuts, len(file.doc_ids)]):
+                offsets = file.doc_offsets[first : stop + 1]
+                tokens = file.tokens(offsets[0], offsets[-1])
+                yield pa.record_batch(
+                    {
+                        "file": pa.repeat(name, stop - first),
+                        "doc_id": file.doc_ids[first:stop],
+                        "offset": offsets[:-1],
+                        "n_tokens": np.diff(offsets),
+                        "token_ids": as_binary(tokens, offsets - offsets[0]),
+                    }
+                )
