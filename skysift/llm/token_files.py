@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skysift.llm.arrays import Ragged, as_binary, run_heads, text_chunks
-from skysift.llm.corpus import identified, scratch_tables, texts_of
+from skysift.llm.corpus import compacted, identified, scratch_tables, texts_of
 from skysift.llm.packed_ids import HEADER, PackedIds, bits_for, file_content
 from skysift.llm.tokenizing import Encoder
 
@@ -51,7 +51,7 @@ def write_token_files(docs: DataFrame, encoder: Encoder, folder: str) -> None:
     with scratch_tables(spark, "token-headers") as store:
         head = F.substring("content", 1, HEADER.itemsize).alias("content")
         headers = _files(spark, folder).select("file", head).mapInArrow(_read_headers, _HEADERS)
-        _with_starts(store(headers)).write.parquet(f"{folder}/index")
+        compacted(_with_starts(store(headers))).write.parquet(f"{folder}/index")
 
 
 def read_token_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,11 +49,13 @@ class Encoder:
         marks_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
         whole = _encode_each(tokenizer, [_SPACING_PROBE])
         words = _encode_each(tokenizer, _SPACING_PROBE.split())
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        spans_words = any(token.split() != [token] for token in added)
         return cls(
             spark.sparkContext.broadcast({"definition": definition}),
             max(end_id, *tokenizer.get_vocab().values()) + 1,
             end_id,
-            marks_ends and np.array_equal(whole.values, words.values),
+            marks_ends and not spans_words and np.array_equal(whole.values, words.values),
         )
 
     def encode(self, texts: pa.Array) -> Ragged:
