@@ -75,3 +75,8 @@ def epoch_seconds(time: Column) -> Column:
 def year_month(time: Column) -> Column:
     """The month of a time or date as a number such as 202403."""
     return F.year(time) * 100 + F.month(time)
+
+
+def year_month_day(time: Column) -> Column:
+    """The day of a time or date as a number such as 20240310."""
+    return year_month(time) * 100 + F.day(time)

@@ -1,18 +1,18 @@
-"""Merging each folder of mixed CSV files into one UTF-8 CSV."""
+"""Delivering single CSV files: from a table, or merged from folders of mixed CSV files."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.functions.delimited import format_record
 from skysift.operators import csv_files
 from skysift.operators.joins import Lookup
-from skysift.sources import storage
+from skysift.sources import csv, storage
+from skysift.sources.exports import read_export_files
+from skysift.sources.named_files import join_parts
 from skysift.sources.tables import replace_table
 
-MAX_FILE_BYTES = 2**30
-
 
 @dataclass(frozen=True)
 class MergedFolders:
@@ -23,36 +23,49 @@ class MergedFolders:
     skipped: DataFrame
 
 
-def merge_folders(
-    files: DataFrame, output_dir: str, max_file_bytes: int = MAX_FILE_BYTES
-) -> MergedFolders:
+def merge_folders(files: DataFrame, output_dir: str) -> MergedFolders:
     """Stack each folder's readable files by column name, leaving their text unchanged.
 
-    Under ``output_dir`` this replaces ``merged/folder=<name>/part=0/*.csv`` and two reports:
-    ``skipped`` has the unreadable files with their reasons, and ``folders`` says whether each
-    folder was ``merged`` or, having no readable file, ``failed``.
-
-    A file has one writer. So a folder with more than ``max_file_bytes`` of text is spread over
-    further parts of about that size, which all carry the same header.
+    Under ``output_dir`` this replaces ``merged``, with one file ``<folder>.csv`` per folder of any
+    size, its name escaped as in a URL, and two reports. ``skipped`` has the unreadable files with
+    their reasons. ``folders`` says whether each folder was ``merged``, and into which file, or
+    ``failed`` for lack of a readable file.
     """
+    spark = files.sparkSession
     parsed = storage.checkpoint(csv_files.parse_files(files))
     headers = csv_files.folder_headers(parsed)
-    folders = Lookup.of(
-        csv_files.folder_totals(parsed)
-        .join(headers, "folder", "left")
-        .withColumn("n_parts", F.ceil(F.col("n_bytes") / max_file_bytes))
-        .drop("n_bytes"),
-        ["folder"],
-    )
-    _write_merged(parsed, folders, f"{output_dir}/merged")
+    folders = Lookup.of(csv_files.folder_totals(parsed).join(headers, "folder", "left"), ["folder"])
+    is_merged, key = F.col("n_files") > 0, F.sha2("folder", 256)
+
+    merged = storage.qualified(spark, f"{output_dir}/merged")
+    with storage.staging_folder(spark, merged, prefix="parts=") as parts:
+        # Any number of tasks may format a large folder; only its bytes are joined by one.
+        (
+            csv_files.aligned_texts(parsed, folders)
+            .withColumn("key", key)
+            .hint("rebalance", "key")
+            .sortWithinPartitions("key", "file_name", "file_id")
+            .select(F.lit(parts.rpartition("=")[2]).alias("parts"), "key", "text")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("parts", "key")
+            .text(merged, compression="none")
+        )
+        jobs = folders.rows.where(is_merged).select(
+            F.concat(F.lit(f"{parts}/key="), key).alias("parts"),
+            F.concat(F.lit(f"{merged}/"), _file_name()).alias("path"),
+            format_record(F.col("columns")).alias("header"),
+        )
+        join_parts(jobs.repartition(spark.sparkContext.defaultParallelism))
+
     report = folders.rows.select(
         "folder",
-        F.when(F.col("n_files") > 0, "merged").otherwise("failed").alias("status"),
+        F.when(is_merged, "merged").otherwise("failed").alias("status"),
         "n_files",
         "n_skipped",
         "n_records",
         F.zeroifnull(F.array_size("columns")).alias("n_columns"),
-        "n_parts",
+        F.when(is_merged, _file_name()).alias("merged_file"),
     )
     return MergedFolders(
         parsed,
@@ -61,29 +74,25 @@ def merge_folders(
     )
 
 
-def _write_merged(parsed: DataFrame, folders: Lookup, path: str) -> None:
-    header_lines = folders.rows.where(F.col("n_parts") > 0).select(
-        "folder",
-        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
-        format_record(F.col("columns")).alias("line"),
-    )
-    record_lines = csv_files.aligned_records(parsed, folders).select(
-        *csv_files.FILE_KEYS,
-        "record_no",
-        F.pmod(F.xxhash64("file_id"), "n_parts").alias("part"),
-        format_record(F.col("fields")).alias("line"),
-    )
-    header_first = F.asc_nulls_first("file_name")
-    (
-        header_lines.unionByName(record_lines, allowMissingColumns=True)
-        .repartition("folder", "part")
-        .sortWithinPartitions("folder", "part", header_first, "file_id", "record_no")
-        .select("folder", "part", "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy("folder", "part")
-        .text(path)
-    )
-    # Folders differ in their columns, which only the text writer allows within one job.
-    storage.change_extension(parsed.sparkSession, f"{path}/folder=*/part=*", ".txt", ".csv")
+def export_csv(spark: SparkSession, source: DataFrame | str, path: str) -> DataFrame | None:
+    """Write a table, or the CSV files directly in a folder, as one CSV file at exactly ``path``.
+
+    A folder is merged as by ``merge_folders``, and its skipped files are returned.
+    """
+    if isinstance(source, DataFrame):
+        csv.write_csv_file(source, path)
+        return None
+    files = read_export_files(spark, source, recursive=False)
+    parsed = storage.checkpoint(csv_files.parse_files(files))
+    headers = Lookup.of(csv_files.folder_headers(parsed), ["folder"])
+    if (folder := headers.rows.first()) is None:
+        raise FileNotFoundError(f"{source} holds no readable CSV file")
+    with csv.single_file(spark, path, folder.columns) as parts:
+        csv_files.aligned_texts(parsed, headers).select("text").write.text(parts, "none")
+    return csv_files.skipped_files(parsed)
+
+
+def _file_name() -> Column:
+    # A leading dot or underscore would hide the file from Spark.
+    escaped = F.regexp_replace(F.url_encode("folder"), r"\A\.", "%2E")
+    return F.concat(F.regexp_replace(escaped, r"\A_", "%5F"), F.lit(".csv"))

@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skysift.functions.draws import DEFAULT_SEED
 from skysift.operators import sampling
 from skysift.operators.observations import archive_observations
 from skysift.operators.profiles import describe_columns
-from skysift.operators.series import first_readings, select_cities
-from skysift.schema import OBSERVATION_SCHEMA
+from skysift.operators.series import WideTables, first_readings, select_cities
+from skysift.schema import CONDITION, OBSERVATION_SCHEMA
 from skysift.session import map_concurrently
 from skysift.sources import csv, storage
 from skysift.sources.tables import replace_table
@@ -37,7 +38,7 @@ class PreparedSets:
     def reports(self) -> dict[str, DataFrame]:
         """The reports of the last finished run by name, as text."""
         return {
-            name: csv.read_text_csv(self.spark, self.path(f"reports/{name}"))
+            name: csv.read_text_csv(self.spark, self.path(f"reports/{name}"), line_breaks=True)
             for name in self._last_run().get("reports", [])
         }
 
@@ -59,10 +60,14 @@ class PreparedSets:
 
 
 def write_observations(
-    spark: SparkSession, input_dir: str, output: str, line_breaks: bool = True
+    spark: SparkSession, input_dir: str, output: str, line_breaks: csv.LineBreaks = None
 ) -> DataFrame:
     """Write the raw files' full observation set as CSV, replacing ``output``, and return it."""
-    csv.write_csv(archive_observations(*csv.read_archive(spark, input_dir, line_breaks)), output)
+    series, city_attributes = csv.read_archive(spark, input_dir, line_breaks)
+    with storage.scratch_folder(spark, "observations") as scratch:
+        csv.write_csv(
+            archive_observations(_parsed(spark, series, scratch), city_attributes), output
+        )
     return csv.read_typed_csv(spark, output, OBSERVATION_SCHEMA)
 
 
@@ -73,7 +78,7 @@ def prepare(
     city: str | None = None,
     seed: int = DEFAULT_SEED,
     resume: bool = False,
-    line_breaks: bool = True,
+    line_breaks: csv.LineBreaks = None,
 ) -> PreparedSets:
     """Build, balance and split the observations, replacing any earlier output.
 
@@ -85,11 +90,11 @@ def prepare(
         input_dir: Holds ``<name>.csv`` for the six series and for ``city_attributes``.
         output_dir: Receives the sets and reports; see ``PreparedSets``.
         city: Prepare only this city, which must have a column. Its series are then previewed
-            too, and each set is one file unless it exceeds ``csv.ROWS_PER_FILE``. By default,
-            all cities in the headers are balanced together.
+            too, and each set is one regular file. By default, all cities in the headers are
+            balanced together, and each set is a folder of files.
         seed: Decides the sample and the split.
         resume: Do nothing if a run with the same input folder, city and seed has finished.
-        line_breaks: Whether raw fields may hold line breaks; see ``csv.read_text_csv``.
+        line_breaks: The raw tables whose fields may hold line breaks; see ``csv.read_text_csv``.
     """
     prepared = PreparedSets(spark, output_dir)
     arguments = {"input_dir": input_dir, "city": city, "seed": seed}
@@ -97,19 +102,21 @@ def prepare(
         return prepared
 
     series, city_attributes = csv.read_archive(spark, input_dir, line_breaks)
-    reports = {}
     if city is not None:
-        narrow = select_cities(series, [city])
-        series = dict(zip(narrow, map_concurrently(spark, storage.checkpoint, narrow.values())))
-        reports["series_preview"] = first_readings(series)
+        series = select_cities(series, [city])
 
     with storage.scratch_folder(spark, "observations") as scratch:
-        # Everything below reads this table, so the raw files are joined and parsed only once.
-        dataset = replace_table(archive_observations(series, city_attributes), scratch)
-        sampled = sampling.balance(dataset, seed)
-        sets = {"dataset": dataset, "sampled": sampled, **sampling.split(sampled, seed=seed)}
-        reports |= _describe_sets(sets)
-        write_set = csv.write_csv if city is None else csv.write_compact_csv
+        series = _parsed(spark, series, scratch)
+        dataset = replace_table(archive_observations(series, city_attributes), f"{scratch}/dataset")
+        marked = sampling.assign_sets(sampling.mark_balanced(dataset, seed), seed=seed)
+        drawn = {
+            name: marked.where(_is_in(name)).select(*dataset.columns) for name in SET_NAMES[1:]
+        }
+        sets = {"dataset": dataset, **drawn}
+        reports = _describe_sets(sets, marked)
+        if city is not None:
+            reports["series_preview"] = first_readings(series)
+        write_set = csv.write_csv if city is None else csv.write_csv_file
         writes = [partial(write_set, rows, prepared.path(name)) for name, rows in sets.items()]
         writes.append(partial(csv.write_reports, reports, f"{output_dir}/reports"))
         prepared.record_run()
@@ -118,11 +125,26 @@ def prepare(
     return prepared
 
 
-def _describe_sets(sets: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    class_counts = sampling.with_absent_classes(sampling.count_classes(sets["dataset"]))
+def _parsed(spark: SparkSession, series: WideTables, scratch: str) -> WideTables:
+    """The raw tables as Parquet, so that each file is parsed once however often it is read."""
+    tables = map_concurrently(spark, lambda n: replace_table(series[n], f"{scratch}/{n}"), series)
+    return dict(zip(series, tables))
+
+
+def _is_in(name: str) -> Column:
+    if name == "dataset":
+        return F.lit(True)
+    return F.col("sampled") if name == "sampled" else F.col("sampled") & (F.col("set_name") == name)
+
+
+def _describe_sets(sets: dict[str, DataFrame], marked: DataFrame) -> dict[str, DataFrame]:
+    sizes = {f"n_{name}": F.count_if(_is_in(name)) for name in SET_NAMES}
+    by_class = marked.groupBy(CONDITION).agg(*(size.alias(name) for name, size in sizes.items()))
+    by_class = storage.checkpoint(by_class)
+    class_counts = by_class.select(CONDITION, F.col("n_dataset").alias("n"))
     return {
         "dataset_profile": describe_columns(sets["dataset"]),
-        "class_fractions": sampling.with_fractions(class_counts),
+        "class_fractions": sampling.with_fractions(sampling.with_absent_classes(class_counts)),
         "sampled_profile": describe_columns(sets["sampled"]),
-        "set_sizes": sampling.count_sets(sets, []),
+        "set_sizes": by_class.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sizes)),
     }

@@ -1,11 +1,13 @@
 """Keeping stored observations up to date without rebuilding them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from skysift.functions.parsing import parse_time
-from skysift.operators.frames import no_rows, union_all
+from skysift.operators.frames import no_rows, union_tagged
 from skysift.operators.joins import Lookup
 from skysift.operators.observations import archive_observations, report_observations
 from skysift.operators.series import WideTables
@@ -39,28 +41,44 @@ def upsert_reports(reports: DataFrame, cities: Lookup, path: str) -> DataFrame:
     return table.read()
 
 
-def store_archive_years(series: WideTables, city_attributes: DataFrame, path: str) -> DataFrame:
-    """Replace the stored observations of each year that ``series`` has rows of; return them all.
+@dataclass(frozen=True)
+class StoredYears:
+    """All stored observations, and per series and year the delivered rows that were left out."""
+
+    observations: DataFrame
+    strays: DataFrame
+
+
+def store_archive_years(
+    series: WideTables, city_attributes: DataFrame, path: str, first_year: int, last_year: int
+) -> StoredYears:
+    """Replace the stored observations of the given years, which ``series`` must hold whole.
 
-    The files of other years are not touched, so repeating a run, also a stopped one, is safe.
+    Delivered rows of other years are reported and change nothing. The files of other years are not
+    touched, so repeating a run, also a stopped one, is safe.
     """
     spark = city_attributes.sparkSession
+    replaced = (
+        y for y in tables.partition_values(spark, path, YEAR) if first_year <= y <= last_year
+    )
     superseded = {
         folder: storage.list_names(spark, folder)
-        for folder in (f"{path}/{YEAR}={year}" for year in _overlapping_years(spark, series, path))
+        for folder in (f"{path}/{YEAR}={year}" for year in replaced)
+    }
+    year = F.year(parse_time(F.col("datetime"))).alias(YEAR)
+    wanted = {
+        name: wide.where(year.between(first_year, last_year)) for name, wide in series.items()
     }
-    observations = archive_observations(series, city_attributes)
+    observations = archive_observations(wanted, city_attributes)
     tables.replace_partitions(observations.withColumn(YEAR, F.year("datetime")), path, [YEAR])
     # A year that no longer yields any observation has kept its old files, and must be emptied.
     for folder, old_files in superseded.items():
         if storage.list_names(spark, folder) == old_files:
             tables.replace_table(no_rows(spark, OBSERVATION_SCHEMA), folder)
-    return tables.read_stored(spark, path, YEARLY_SCHEMA)
 
-
-def _overlapping_years(spark: SparkSession, series: WideTables, path: str) -> set[int]:
-    stored = tables.partition_values(spark, path, YEAR)
-    if not stored:
-        return stored
-    times = union_all(wide.select("datetime") for wide in series.values())
-    return stored & set(times.agg(F.collect_set(F.year(parse_time(F.col("datetime"))))).first()[0])
+    delivered = union_tagged({name: wide.select(year) for name, wide in series.items()}, "series")
+    strays = delivered.where(~F.col(YEAR).between(first_year, last_year))
+    return StoredYears(
+        tables.read_stored(spark, path, YEARLY_SCHEMA),
+        strays.groupBy("series", YEAR).agg(F.count("*").alias("n")),
+    )

@@ -16,7 +16,7 @@ READABLE = ("utf8", "utf16")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Each file's ``status``, and for a readable file its ``header``, ``records`` and ``n_bytes``.
+    """Each file's ``status``, and for a readable file its ``header`` and ``records``.
 
     UTF-8 is comma-separated; UTF-16 is the fallback and tab-separated. The status is the first
     that applies of ``ignored`` (not named ``*.csv``), ``undecodable``, ``empty`` (no header) and
@@ -38,12 +38,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     decoded = files.withColumn("encoding", F.when(is_csv, delimited.detect_encoding(content)))
     decoded = decoded.withColumn("text", delimited.decode_text(content, encoding))
     tables = decoded.withColumn("table", delimited.split_records(text, separator))
-    return with_computed(tables, {"status": status, "n_bytes": F.octet_length(text)}).select(
+    return with_computed(tables, {"status": status}).select(
         *FILE_KEYS,
         "status",
         F.when(readable, F.get(table, 0)).alias("header"),
         F.when(readable, F.slice(table, 2, F.size(table))).alias("records"),
-        F.when(readable, F.col("n_bytes")).alias("n_bytes"),
     )
 
 
@@ -92,13 +91,23 @@ def aligned_records(parsed: DataFrame, headers: Lookup) -> DataFrame:
     return records.withColumn("fields", F.transform("places", _field_at)).drop("places", "record")
 
 
+def aligned_texts(parsed: DataFrame, headers: Lookup) -> DataFrame:
+    """Per file with records, their ``text`` as CSV lines under its folder's merged ``columns``."""
+
+    def line(record: Column) -> Column:
+        return delimited.format_record(F.transform("places", lambda place: F.get(record, place)))
+
+    files = headers.attach_to(_readable(parsed).where(F.size("records") > 0))
+    text = F.array_join(F.transform("records", line), "\n")
+    return with_computed(files, {"places": _places()}).select(*FILE_KEYS, text.alias("text"))
+
+
 def folder_totals(parsed: DataFrame) -> DataFrame:
-    """Per folder: files read, CSV files skipped, and the records and bytes of those read."""
+    """Per folder: files read, CSV files skipped, and the records of those read."""
     return parsed.groupBy("folder").agg(
         F.count_if(F.col("status").isin(*READABLE)).alias("n_files"),
         F.count_if(~F.col("status").isin("ignored", *READABLE)).alias("n_skipped"),
         F.zeroifnull(F.sum(F.array_size("records"))).alias("n_records"),
-        F.zeroifnull(F.sum("n_bytes")).alias("n_bytes"),
     )
 
 
@@ -134,14 +143,18 @@ def folder_schemas(parsed: DataFrame) -> DataFrame:
 
 
 def _readable(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status").isin(*READABLE)).drop("status", "n_bytes")
+    return parsed.where(F.col("status").isin(*READABLE)).drop("status")
+
+
+def _places() -> Column:
+    """Where in a file's records each of ``columns`` is, or -1."""
+    return F.transform("columns", lambda name: F.array_position("header", name).cast("int") - 1)
 
 
 def _numbered_records(files: DataFrame) -> DataFrame:
-    """One row per record; ``places`` says where in it each of ``columns`` is, or holds -1."""
-    places = F.transform("columns", lambda name: F.array_position("header", name).cast("int") - 1)
+    """One row per record, with its file's ``places``."""
     return (
-        files.withColumn("places", places)
+        files.withColumn("places", _places())
         .select("*", F.posexplode("records").alias("record_no", "record"))
         .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
         .drop("header", "records")

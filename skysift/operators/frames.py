@@ -3,12 +3,20 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skysift.functions.parsing import quoted
+from skysift.sources.storage import checkpoint
+
+# Identical rows travel in bundles of at most this many, so that any number of them can spread.
+_BUNDLE_ROWS = 1000
+
+# Spark's generated ids hold the partition above this many bits, and the row's place below.
+_PLACE_BITS = 33
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +34,12 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for many integers. They reach the JVM in one call, not in one each."""
+    listed = ", ".join(str(int(number)) for number in numbers)
+    return F.expr(f"{quoted(column)} IN ({listed})") if listed else F.lit(False)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping], layout: str) -> DataFrame:
     """A frame of a few rows with a layout in DDL, built without starting a Python worker."""
     listed = constant(list(rows), f"array<struct<{layout}>>")
@@ -66,6 +80,36 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return shielded.select(*map(quoted, computed.columns))
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 0 in a total order, without bringing them into one task."""
+    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _PLACE_BITS)
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = accumulate(
+        (sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0
+    )
+    start = constant(list(starts), "array<long>")[partition]
+    return placed.withColumn(name, start + F.col(name) % 2**_PLACE_BITS)
+
+
+def with_copy_numbers(rows: DataFrame, partitions: int) -> DataFrame:
+    """Tell identical rows apart by ``_copy``, from 0.
+
+    The result's partitions and order depend only on the rows' content.
+    """
+    columns = [quoted(name) for name in rows.columns]
+    last = F.col("_copies") - 1
+    bundle = F.sequence("_first", F.least(F.col("_first") + _BUNDLE_ROWS - 1, last))
+    return (
+        rows.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_BUNDLE_ROWS))))
+        .repartition(partitions, *columns, "_first")
+        .sortWithinPartitions(*columns, "_first")
+        .select(*columns, F.explode(bundle).alias("_copy"))
+    )
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly per-row work.
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skysift.jobs.merging import merge_folders
+from skysift.jobs.merging import export_csv, merge_folders
 from skysift.ml.features import RAW
 from skysift.operators import csv_files
+from skysift.operators.frames import union_tagged
 from skysift.operators.joins import Lookup
 from skysift.plans import sql_terms as sql
 from skysift.schema import (
@@ -14,6 +15,7 @@ from skysift.schema import (
     OBSERVATION_SCHEMA,
     REPORT_TEXT_COLUMNS,
 )
+from skysift.session import map_concurrently
 from skysift.sources import csv, storage
 from skysift.sources.tables import read_table
 
@@ -42,7 +44,7 @@ def csv_scan_typed(spark: SparkSession, data_dir: str, output: str | None = None
     """Export the usable training rows as CSV and read them with types found from their text."""
     output = output or storage.new_folder(spark, "training-csv")
     csv.write_csv(RAW.usable(read_table(spark, data_dir, "training_set")), output)
-    return csv.read_inferred_csv(spark, output, numeric=FEATURES, verbatim=_NAMES)
+    return csv.read_inferred_csv(spark, output, numeric=FEATURES)
 
 
 CSV_SCAN_TYPED_SQL = f"""
@@ -61,6 +63,25 @@ def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 CSV_SINK_SQL = f"SELECT * REPLACE ({sql.each(_EMPTY_AS_NULL, _NAMES)}) FROM testing_set"
 
 
+def export_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the sets as the files ``training.csv`` and ``testing.csv``; return what they hold."""
+    output = output or storage.new_folder(spark, "exported")
+    tables = {"training.csv": "training_set", "testing.csv": "testing_set"}
+
+    def deliver(name: str) -> DataFrame:
+        export_csv(spark, read_table(spark, data_dir, tables[name]), f"{output}/{name}")
+        return csv.read_typed_csv(spark, f"{output}/{name}", OBSERVATION_SCHEMA)
+
+    return union_tagged(dict(zip(tables, map_concurrently(spark, deliver, tables))), "file_name")
+
+
+EXPORT_CSV_FILES_SQL = f"""
+SELECT * REPLACE ({sql.each(_EMPTY_AS_NULL, _NAMES)})
+FROM (SELECT 'training.csv' AS file_name, * FROM training_set
+      UNION ALL SELECT 'testing.csv', * FROM testing_set)
+"""
+
+
 def csv_encoding_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export file's encoding and size in columns and records, or why it cannot be read."""
     return csv_files.file_report(_parse_exports(spark, data_dir))

@@ -70,3 +70,9 @@ FILE_SCHEMA = StructType(
     + fields(StringType(), "folder", "file_name")
     + fields(BinaryType(), "file_bytes")
 )
+
+MODEL_FILE_SCHEMA = StructType(
+    fields(LongType(), "file_id")
+    + fields(StringType(), "model", "path")
+    + fields(BinaryType(), "file_bytes")
+)

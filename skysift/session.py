@@ -1,8 +1,7 @@
 """Starting a session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,15 +25,15 @@ def session_builder(app_name: str = "skysift") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a block."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session on the same cluster that differs from this one only in some SQL settings."""
+    session = spark.newSession()
+    inherited = {
+        key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)
+    }
+    for key, value in (inherited | dict(settings)).items():
+        session.conf.set(key, value)
+    return session
 
 
 def map_concurrently(

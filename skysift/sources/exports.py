@@ -1,44 +1,39 @@
 """Export folders on a file system, as a table with one row per file."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.sources import storage
+from skysift.sources.named_files import read_files
 
 _BINARY_FILE_LAYOUT = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_export_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_id, folder, file_name, file_bytes`` for every visible file below ``root``.
+def read_export_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """``file_id, folder, file_name, file_bytes`` for every file below ``root``, whatever its name.
 
-    ``folder`` is relative to ``root``, which itself is ``.``. Spark's scan passes over files of
-    zero bytes, so those are added from the listing that it has already made.
+    ``folder`` is relative to ``root``, which itself is ``.``.
     """
-    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    empty_files = (
-        listing.select(F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/").alias("path"))
-        .join(scan.select("path"), "path", "left_anti")
-        .withColumn("content", F.lit(b""))
-    )
-    return _as_file_rows(scan, root).unionByName(_as_file_rows(empty_files, root))
+    return _as_file_rows(read_files(spark, root, recursive))
 
 
 def stream_export_files(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The same rows as a stream of the files that land below ``root``, except empty ones."""
+    """The same rows as a stream of the files that land below ``root``.
+
+    As in any Spark file stream, a file has not landed while it is empty, or while its name or that
+    of a folder above it starts with ``_`` or a dot. Senders use such names until a file is whole.
+    """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_file_rows(reader.load(root, "binaryFile", _BINARY_FILE_LAYOUT), root)
+    prefix = storage.qualified(spark, root).rstrip("/") + "/"
+    files = reader.load(root, "binaryFile", _BINARY_FILE_LAYOUT)
+    return _as_file_rows(files.withColumn("path", F.substr("path", F.lit(len(prefix) + 1))))
 
 
-def _as_file_rows(binary_files: DataFrame, root: str) -> DataFrame:
-    prefix = storage.qualified(binary_files.sparkSession, root).rstrip("/") + "/"
-    relative = F.substr("path", F.lit(len(prefix) + 1))
-    folder = F.regexp_extract(relative, "(?s)(.*)/", 1)
-    return binary_files.select(
-        F.xxhash64(relative).alias("file_id"),
+def _as_file_rows(files: DataFrame) -> DataFrame:
+    folder = F.regexp_extract("path", "(?s)(.*)/", 1)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
         F.when(folder == "", ".").otherwise(folder).alias("folder"),
-        F.substring_index(relative, "/", -1).alias("file_name"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").alias("file_bytes"),
     )

@@ -1,24 +1,26 @@
-"""A plain partitioned Parquet table with one row per key, into which batches are merged."""
+"""A partitioned Parquet table with one row per key, into which batches are merged."""
 
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from skysift.functions.parsing import year_month
+from skysift.functions.parsing import year_month_day
+from skysift.operators.frames import is_among
 from skysift.sources import storage
-from skysift.sources.tables import partition_values, read_stored, replace_partitions, replace_table
-
-_MONTH = "month"
+from skysift.sources.tables import read_folders, replace_partitions, replace_table
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Keeps, for each value of ``keys``, the row that is greatest by ``version``.
 
-    The table is partitioned by the month of ``time_column``, which must be one of the keys. It
-    takes one writer at a time.
+    The table is partitioned by the ``period`` of ``time_column``, which must be one of the keys.
+    Each period has two folders, ``side=0`` and ``side=1``, and a small record says which one is
+    live. A merge writes the other and then switches the record, so readers always find a whole
+    table, also after a stop. The table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -27,50 +29,55 @@ class KeyedTable:
     keys: tuple[str, ...]
     version: tuple[str, ...]
     time_column: str
+    period: Callable[[Column], Column] = year_month_day
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        return self._read(self.path).drop(_MONTH)
+        """The rows as of the last finished merge."""
+        live = self._live_sides()
+        return self._read(live, live)
 
     def merge(self, batch: DataFrame) -> None:
-        """Insert new keys and replace older rows, rewriting only the months that the batch hits.
+        """Insert new keys and replace older rows, opening only the periods that the batch hits.
 
-        Repeating or reordering batches gives the same table. Swapping a partition is not atomic,
-        so what replaces stored rows is first written in full to a journal. If a merge stops while
-        copying that into place, the next merge finishes the copy before it reads anything.
+        Repeating or reordering batches gives the same table. A period is rewritten only if it
+        changes.
         """
-        for name in storage.list_names(self.spark, self._journal):
-            self._apply(f"{self._journal}/{name}")
-        month = year_month(F.col(self.time_column)).alias(_MONTH)
+        live = self._live_sides()
+        period = self.period(F.col(self.time_column))
         with storage.scratch_folder(self.spark, "batch") as scratch:
-            incoming = replace_table(batch.select(*self.layout.names, month), scratch)
-            months = incoming.agg(F.collect_set(_MONTH)).first()[0]
-            if at_risk := partition_values(self.spark, self.path, _MONTH).intersection(months):
-                stored = self._read(self.path).where(F.col(_MONTH).isin(at_risk))
-                self._replace_safely(self._latest(stored.unionByName(incoming)))
-            else:
-                replace_partitions(self._latest(incoming), self.path, [_MONTH])
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal"
-
-    def _replace_safely(self, months: DataFrame) -> None:
-        with storage.recovery_folder(self.spark, self._journal) as entry:
-            months.write.parquet(f"{entry}/rows")
-            storage.write_json(self.spark, f"{entry}/state.json", "pending")
-            self._apply(entry)
-
-    def _apply(self, entry: str) -> None:
-        if storage.read_json(self.spark, f"{entry}/state.json") == "pending":
-            replace_partitions(self._read(f"{entry}/rows"), self.path, [_MONTH])
-            storage.write_json(self.spark, f"{entry}/state.json", "applied")
-
-    def _read(self, path: str) -> DataFrame:
-        layout = StructType([*self.layout, StructField(_MONTH, IntegerType())])
-        return read_stored(self.spark, path, layout)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        payload = [name for name in rows.columns if name not in (*self.keys, *self.version)]
-        latest = F.max(F.struct(*self.version, *payload)).alias("latest")
-        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+            changes = replace_table(self._latest(batch), f"{scratch}/latest")
+            periods = changes.agg(F.collect_set(period)).first()[0]
+            if not live.keys().isdisjoint(periods):
+                newer = self._newer(changes, self._read(live, periods))
+                changes = replace_table(newer, f"{scratch}/newer")
+                periods = changes.agg(F.collect_set(period)).first()[0]
+            if not periods:
+                return
+            switched = {number: 1 - live.get(number, 1) for number in periods}
+            kept = self._read(live, periods).join(
+                changes.select(*self.keys), list(self.keys), "anti"
+            )
+            side = (
+                is_among("period", (number for number in periods if switched[number])).cast("int")
+            )
+            rows = kept.unionByName(changes).withColumn("period", period).withColumn("side", side)
+            replace_partitions(rows, self.path, ["side", "period"])
+        storage.write_record(self.spark, f"{self.path}/_live", list((live | switched).items()))
+
+    def _live_sides(self) -> dict[int, int]:
+        return dict(storage.read_record(self.spark, f"{self.path}/_live") or [])
+
+    def _read(self, live: Mapping[int, int], periods: Iterable[int]) -> DataFrame:
+        folders = [f"{self.path}/side={live[p]}/period={p}" for p in periods if p in live]
+        return read_folders(self.spark, folders, self.layout)
+
+    def _latest(self, batch: DataFrame) -> DataFrame:
+        # Spark drops all but the first row of a key before the shuffle too, so no key is hot.
+        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.version))
+        ranked = batch.select(*self.layout.names, F.row_number().over(newest_first).alias("_age"))
+        return ranked.where(F.col("_age") == 1).drop("_age")
+
+    def _newer(self, latest: DataFrame, stored: DataFrame) -> DataFrame:
+        versions = stored.select(*self.keys, F.struct(*self.version).alias("_stored"))
+        is_newer = F.col("_stored").isNull() | (F.struct(*self.version) > F.col("_stored"))
+        return latest.join(versions, list(self.keys), "left").where(is_newer).drop("_stored")

@@ -1,20 +1,23 @@
 """The cluster's shared working folder, and small files on any Hadoop file system."""
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a local session may go without the setting; it gets a temporary folder that lasts as long
+    as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -22,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="skysift-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -32,24 +36,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/skysift/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
     """A new folder for a job's intermediate tables, removed when the block ends."""
-    path = new_folder(spark, purpose)
+    return staging_folder(spark, f"{shared_folder(spark)}/skysift", f"{purpose}-")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str, prefix: str = "staging-") -> Iterator[str]:
+    """A new folder beside an output, from which files can be moved; removed when the block ends."""
+    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
     try:
         yield path
     finally:
         _remove(spark, path)
 
 
-@contextmanager
-def recovery_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under ``parent``, removed if the block succeeds and kept if it fails."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    yield path
-    _remove(spark, path)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
@@ -77,6 +78,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those names that are in a folder, found without listing it."""
+    file_system, _ = _locate(spark, folder)
+    path_class = _path_class(spark)
+    paths = (f"{folder}/{name}" for name in names)
+    return [path for path in paths if file_system.exists(path_class(path))]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in a folder; none if it is missing."""
     file_system, location = _locate(spark, folder)
@@ -85,15 +100,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def change_extension(spark: SparkSession, folders: str, old: str, new: str) -> None:
-    """In the folders that match a glob pattern, rename files that end in ``old`` to ``new``."""
-    file_system, pattern = _locate(spark, f"{folders}/*{old}")
-    for status in file_system.globStatus(pattern) or ():
-        path = status.getPath()
-        if not file_system.rename(path, _path(spark, path.toString().removesuffix(old) + new)):
-            raise OSError(f"could not rename {path}")
-
-
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one small JSON file, replacing what it held."""
     file_system, location = _locate(spark, path)
@@ -114,15 +120,37 @@ def read_json(spark: SparkSession, path: str) -> Any:
         content = bytes(stream.readAllBytes())
     finally:
         stream.close()
-    return json.loads(content) if content.endswith(b"\n") else None
+    try:
+        return json.loads(content)
+    except ValueError:
+        return None
+
+
+def write_record(spark: SparkSession, path: str, content: Any) -> None:
+    """Replace a small record so that readers always find it whole: the old one or the new.
+
+    It alternates between two numbered files, which needs no atomic rename.
+    """
+    turn = _last_turn(spark, path)["turn"] + 1
+    write_json(spark, f"{path}-{turn % 2}.json", {"turn": turn, "content": content})
+
+
+def read_record(spark: SparkSession, path: str) -> Any:
+    """What ``write_record`` last finished writing; None if it never did."""
+    return _last_turn(spark, path)["content"]
+
+
+def _last_turn(spark: SparkSession, path: str) -> dict:
+    copies = filter(None, (read_json(spark, f"{path}-{side}.json") for side in (0, 1)))
+    return max(copies, key=lambda copy: copy["turn"], default={"turn": -1, "content": None})
 
 
-def _path(spark: SparkSession, path: str) -> JavaObject:
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _path(spark, path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

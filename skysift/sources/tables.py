@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skysift import schema
+from skysift.functions.parsing import quoted
 from skysift.operators.frames import no_rows
 from skysift.session import map_concurrently
 from skysift.sources import storage
@@ -17,6 +18,7 @@ TABLE_SCHEMAS = {
     "testing_set": schema.OBSERVATION_SCHEMA,
     "predictions": schema.PREDICTION_SCHEMA,
     "csv_files": schema.FILE_SCHEMA,
+    "model_files": schema.MODEL_FILE_SCHEMA,
 }
 
 
@@ -36,7 +38,17 @@ def read_stored(spark: SparkSession, path: str, layout: StructType) -> DataFrame
     """A table that a job maintains; empty if nothing has been written yet."""
     if not storage.exists(spark, path):
         return no_rows(spark, layout)
-    return spark.read.schema(layout).parquet(path).select(*layout.names)
+    return spark.read.schema(layout).parquet(path).select(*map(quoted, layout.names))
+
+
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], layout: StructType, **options: str
+) -> DataFrame:
+    """Some partitions of a table, without listing the others."""
+    if not folders:
+        return no_rows(spark, layout)
+    rows = spark.read.schema(layout).options(**options).parquet(*folders)
+    return rows.select(*map(quoted, layout.names))
 
 
 def replace_table(
@@ -50,9 +62,11 @@ def replace_table(
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> None:
     """Replace the partitions that the rows fall in and leave all other files untouched."""
-    _overwrite(rows, path, partition_by, (), "dynamic")
+    _overwrite(rows, path, partition_by, sort_by, "dynamic")
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> set[int]:

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from skysift.operators.frames import is_among
 from skysift.schema import fields
-from skysift.sources.tables import read_stored, replace_table
+from skysift.sources import storage
+from skysift.sources.tables import read_folders, read_stored, replace_partitions, replace_table
 
 BATCH_ID = "batch_id"
 
@@ -20,42 +22,41 @@ class BatchTable:
     path: str
     layout: StructType
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch and return it as stored."""
-        return replace_table(rows.select(*self.layout.names), self._folder(batch_id))
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch."""
+        replace_table(rows.select(*self.layout.names), f"{self.path}/{BATCH_ID}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""
         return read_stored(spark, self.path, self.layout)
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_ID}={batch_id}"
-
 
 @dataclass(frozen=True)
 class DatedBatchTable(BatchTable):
     """A table that a stream also looks rows up in, by the day of ``time_column``.
 
-    Folders are split by ``period`` of that time and files are sorted by its day, so a lookup
-    skips other periods' files and other days' row groups.
+    It has a folder for each ``period`` of that time, and the batches' folders lie inside those. So
+    a lookup lists and opens only its own periods, however long the stream has run. Files are
+    sorted by day, which lets it skip the other days of a longer period.
     """
 
     time_column: str
     period: Callable[[Column], Column]
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        dated = self._dated(rows.select(*self.layout.names))
-        stored = replace_table(dated, self._folder(batch_id), ["period"], sort_by=["day"])
-        return stored.select(*self.layout.names)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        dated = self._dated(rows.select(*self.layout.names)).withColumn(BATCH_ID, F.lit(batch_id))
+        replace_partitions(dated, self.path, ["period", BATCH_ID], sort_by=["day"])
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows, with their ``batch_id``, of every day that occurs in ``rows``."""
+        spark = rows.sparkSession
+        periods, days = self._dated(rows).agg(F.collect_set("period"), F.collect_set("day")).first()
+        folders = storage.existing(spark, self.path, [f"period={period}" for period in periods])
         extra = fields(IntegerType(), "period", "day") + fields(LongType(), BATCH_ID)
-        stored = read_stored(rows.sparkSession, self.path, StructType([*self.layout, *extra]))
-        wanted = self._dated(rows).agg(F.collect_set("period"), F.collect_set("day")).first()
-        for name, values in zip(("period", "day"), wanted):
-            stored = stored.where(f"{name} IN ({', '.join(map(str, values)) or 'NULL'})")
-        return stored.select(*self.layout.names, BATCH_ID)
+        stored = read_folders(
+            spark, folders, StructType([*self.layout, *extra]), basePath=self.path
+        )
+        return stored.where(is_among("day", days)).select(*self.layout.names, BATCH_ID)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         date = F.col(self.time_column).cast("date")

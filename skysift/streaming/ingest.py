@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType
 
-from skysift.functions.parsing import year_month
+from skysift.functions.parsing import year_month_day
 from skysift.operators import csv_files
 from skysift.operators.frames import union_tagged
 from skysift.operators.joins import Lookup, join_all
@@ -44,7 +44,8 @@ def observation_table(target: StreamTarget) -> BatchTable:
 
 def clean_report_table(target: StreamTarget) -> DatedBatchTable:
     """The reports that ``ingest_reports`` has stored."""
-    return DatedBatchTable(target.path("reports"), CLEAN_REPORT_SCHEMA, "received_at", year_month)
+    path = target.path("reports")
+    return DatedBatchTable(path, CLEAN_REPORT_SCHEMA, "received_at", year_month_day)
 
 
 def ingest_csv_files(files: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -69,9 +70,13 @@ def ingest_reports(reports: DataFrame, cities: Lookup, target: StreamTarget) ->
     table = clean_report_table(target)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        clean = report_observations(batch, cities).distinct()
-        earlier = table.read_days_of(batch).where(F.col(BATCH_ID) < batch_id)
-        table.write(clean.join(earlier.select("report_id"), "report_id", "left_anti"), batch_id)
+        with storage.cached(report_observations(batch, cities)) as clean:
+            earlier = (
+                table.read_days_of(clean).where(F.col(BATCH_ID) < batch_id).select("report_id")
+            )
+            # Both steps share one shuffle by id, before which each task drops its own copies.
+            new = clean.dropDuplicates(["report_id"]).join(earlier, "report_id", "left_anti")
+            table.write(new, batch_id)
 
     return target.for_each_batch(reports, store)
 
@@ -91,8 +96,9 @@ def ingest_series(
     log = DatedBatchTable(target.path("arrivals"), packed.schema, "datetime", F.year)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = log.write(batch, batch_id)
-        times = Lookup.of(arrived.select("datetime").distinct(), ["datetime"])
+        with storage.cached(batch) as arrived:
+            log.write(arrived, batch_id)
+            times = Lookup.of(arrived.select("datetime").distinct(), ["datetime"])
         with storage.cached(times.attach_to(log.read_days_of(times.rows))) as partners:
             sides = {name: _logged_series(partners, name) for name in SERIES}
             newest = F.greatest(*(f"{name}_batch" for name in SERIES))

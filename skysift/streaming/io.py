@@ -7,17 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from skysift.session import session_setting
+from skysift.session import session_with
 from skysift.sources import storage
 
-# Running totals have few keys and are summed before the shuffle, so few state stores will do.
-STATE_PARTITIONS = 4
-
 
 def read_stream(
-    spark: SparkSession, path: str, layout: StructType, files_per_batch: int = 1000
+    spark: SparkSession,
+    path: str,
+    layout: StructType,
+    files_per_batch: int = 1000,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that land in or below a folder, as a stream with a declared schema."""
+    """The Parquet files that land in or below a folder, as a stream with a declared schema.
+
+    ``state_partitions`` is the number of state stores for a job on this stream, by default the
+    session's shuffle partitions. Running totals are summed before their shuffle and need few. The
+    stream then gets a session of its own, so that other jobs keep their setting.
+    """
+    if state_partitions is not None:
+        spark = session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
     reader = spark.readStream.schema(layout).option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
@@ -61,9 +69,7 @@ class StreamTarget:
     ) -> StreamingQuery:
         """After each batch, hand an aggregation's rows to ``action``: all, or the changed."""
         writer = self._writer(totals).outputMode(output_mode)
-        partitions = str(STATE_PARTITIONS)
-        with session_setting(totals.sparkSession, "spark.sql.shuffle.partitions", partitions):
-            return writer.foreachBatch(lambda batch, _: action(batch)).start()
+        return writer.foreachBatch(lambda batch, _: action(batch)).start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

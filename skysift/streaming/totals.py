@@ -5,19 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
+from skysift.functions.parsing import year_month
 from skysift.operators import metrics, sampling
 from skysift.operators.joins import Lookup
 from skysift.operators.observations import report_observations
 from skysift.operators.profiles import describe_raw_measures
 from skysift.schema import CONDITION, MEASURES, fields
+from skysift.sources import storage
 from skysift.sources.keyed_table import KeyedTable
 from skysift.sources.tables import replace_table
 from skysift.streaming.io import StreamTarget
 
 
 def read_summary(spark: SparkSession, target: StreamTarget) -> DataFrame:
-    """The class balance, measure profile or model metrics as of the last batch."""
-    return spark.read.parquet(target.path("summary"))
+    """The class balance, measure profile or model metrics as of the last finished batch."""
+    side = storage.read_record(spark, target.path("summary/_live"))
+    if side is None:
+        raise FileNotFoundError(f"no batch has finished at {target.folder}")
+    return spark.read.parquet(target.path(f"summary/side={side}"))
 
 
 def daily_table(spark: SparkSession, target: StreamTarget) -> KeyedTable:
@@ -28,7 +33,7 @@ def daily_table(spark: SparkSession, target: StreamTarget) -> KeyedTable:
         + fields(LongType(), "n", "n_late")
     )
     keys = ("report_date", "country", CONDITION)
-    return KeyedTable(spark, target.path("days"), layout, keys, ("n",), "report_date")
+    return KeyedTable(spark, target.path("days"), layout, keys, ("n",), "report_date", year_month)
 
 
 def track_class_balance(reports: DataFrame, cities: Lookup, target: StreamTarget) -> StreamingQuery:
@@ -76,4 +81,8 @@ def track_daily_conditions(
 
 
 def _store_summary(summary: DataFrame, target: StreamTarget) -> None:
-    replace_table(summary, target.path("summary"))
+    """Write beside the summary that readers are using, and then switch them over."""
+    spark, record = summary.sparkSession, target.path("summary/_live")
+    side = 1 if storage.read_record(spark, record) == 0 else 0
+    replace_table(summary, target.path(f"summary/side={side}"))
+    storage.write_record(spark, record, side)

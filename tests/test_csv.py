@@ -4,15 +4,18 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql.types import StructType
 
+from skysift.session import session_with
 from skysift.sources import csv
 from tests.builders import frame
 from tests.comparison import rows_of
 
 
 @pytest.mark.parametrize("keep_empty", [False, True])
-def test_every_mix_of_special_characters_survives(spark, tmp_path, keep_empty):
-    pieces = [*'a ",\n\r\\#é', "\N{ZERO WIDTH NO-BREAK SPACE}", "\0b"]
+@pytest.mark.parametrize("breaks", ["\n\r", ""], ids=["several lines", "single line"])
+def test_every_mix_of_special_characters_survives(spark, tmp_path, keep_empty, breaks):
+    pieces = [*'a ",\\#é', *breaks, "\N{ZERO WIDTH NO-BREAK SPACE}", "\0b"]
     texts = ["".join(chosen) for n in range(5) for chosen in product(pieces, repeat=n)]
     rows = [(text, "second", text) for text in [*texts, "first", "NaN", "null", None]]
     rows.append(("first", "second", "third"))
@@ -31,13 +34,32 @@ def test_files_with_another_column_order_are_not_aligned_by_position(spark, tmp_
         csv.read_text_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize(("n_rows", "n_files"), [(0, 1), (100, 1), (250, 3)])
-def test_a_compact_csv_has_as_few_files_as_allowed(spark, tmp_path, monkeypatch, n_rows, n_files):
-    monkeypatch.setattr(csv, "ROWS_PER_FILE", 100)
-    csv.write_compact_csv(spark.range(0, n_rows, numPartitions=8), str(tmp_path))
-    files = [file.read_text().splitlines() for file in tmp_path.glob("*.csv")]
-    assert [lines[0] for lines in files] == ["id"] * n_files
-    assert sorted(int(line) for lines in files for line in lines[1:]) == list(range(n_rows))
+@pytest.mark.parametrize("n_rows", [0, 1, 25_000])
+def test_many_parts_become_one_file_with_one_header(spark, tmp_path, n_rows):
+    target, neighbour = tmp_path / "a b%20#1.csv", tmp_path / "other.csv"
+    for file in (target, neighbour):
+        file.write_text("earlier\n" * 50_000)
+    csv.write_csv_file(spark.range(0, n_rows, numPartitions=40).toDF('n, "x"'), str(target))
+    header, *lines = target.read_text().splitlines()
+    assert header == '"n, ""x"""'
+    assert sorted(map(int, lines)) == list(range(n_rows))
+    assert set(tmp_path.iterdir()) == {target, neighbour}
+    assert neighbour.read_text() == "earlier\n" * 50_000
+    with pytest.raises(IsADirectoryError):
+        csv.write_csv_file(spark.range(1), str(tmp_path))
+
+
+@pytest.mark.parametrize(("last_note", "is_split"), [("plain", True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(
+    spark, tmp_path, last_note, is_split
+):
+    lines = "".join(f'{n},"a, ""b"""\r\n' for n in range(2000))
+    (tmp_path / "a.csv").write_bytes(f'n,note\r\n{lines}2000,"{last_note}"\r\n'.encode())
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4000"})
+    typed = csv.read_typed_csv(session, str(tmp_path), StructType.fromDDL("n long"))
+    for read in (typed, csv.read_inferred_csv(session, str(tmp_path))):
+        assert (read.rdd.getNumPartitions() >= 8) == is_split
+        assert sorted(rows_of(read)) == [*((n, 'a, "b"') for n in range(2000)), (2000, last_note)]
 
 
 def test_types_are_found_from_all_of_the_text(spark, tmp_path):

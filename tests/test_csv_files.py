@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
-from urllib.parse import unquote
+from urllib.parse import unquote_plus
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +13,7 @@ from skysift.jobs.merging import merge_folders
 from skysift.operators.csv_files import parse_files
 from skysift.plans import files
 from skysift.schema import OBSERVATION_COLUMNS
+from skysift.session import session_with
 from skysift.sources.exports import read_export_files, stream_export_files
 from skysift.streaming.io import StreamTarget
 from tests import builders, plain_csv
@@ -61,10 +62,7 @@ def records_by_folder(entries) -> Counter:
 
 
 def merged_files(output: Path) -> list[tuple]:
-    return [
-        (unquote(file.parts[-3].removeprefix("folder=")), file.name, file.read_bytes())
-        for file in output.glob("merged/*/*/[!.]*")
-    ]
+    return [(unquote_plus(f.stem), f.name, f.read_bytes()) for f in output.glob("merged/[!._]*")]
 
 
 def test_random_files_parse_as_the_plain_reader_says(spark):
@@ -120,20 +118,22 @@ def test_stacked_records_keep_every_column(spark, exports):
     assert found == records_by_folder(entries)
 
 
-def test_a_large_folder_is_spread_over_parts_and_a_rerun_replaces_them(spark, tmp_path):
-    entries = numbered(("big", f"{n}.csv", f"id,c{n % 2}\n{n},x\n".encode()) for n in range(40))
-    merge_folders(builders.frame(spark, entries, "csv_files"), str(tmp_path), max_file_bytes=150)
+def test_a_folder_of_many_parts_is_one_file_and_a_rerun_replaces_it(spark, tmp_path):
+    entries = numbered(("_big", f"{n}.csv", f"id,c{n % 2}\n{n},x\n".encode()) for n in range(400))
+    session = session_with(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500"})
+    merge_folders(builders.frame(session, entries, "csv_files").repartition(20), str(tmp_path))
     written = merged_files(tmp_path)
-    assert [content.split(b"\n")[0] for *_, content in written] == [b"id,c0,c1"] * 3
+    ((_, name, content),) = written
+    assert (name, content.count(b"id,c0,c1")) == ("%5Fbig.csv", 1)
     assert records_by_folder(written) == records_by_folder(entries)
 
     merged = merge_folders(builders.frame(spark, numbered(ODD_FILES), "csv_files"), str(tmp_path))
     assert {folder for folder, *_ in merged_files(tmp_path)} == {"mixed", "one column/ä=1"}
     assert sorted(rows_of(merged.folders)) == [
-        ("broken", "failed", 0, 7, 0, 0, 0),
-        ("mixed", "merged", 6, 0, 6, 6, 1),
-        ("no csv", "failed", 0, 0, 0, 0, 0),
-        ("one column/ä=1", "merged", 1, 0, 3, 1, 1),
+        ("broken", "failed", 0, 7, 0, 0, None),
+        ("mixed", "merged", 6, 0, 6, 6, "mixed.csv"),
+        ("no csv", "failed", 0, 0, 0, 0, None),
+        ("one column/ä=1", "merged", 1, 0, 3, 1, "one+column%2F%C3%A4%3D1.csv"),
     ]
     reasons = Counter(row.reason for row in merged.skipped.collect())
     assert reasons == {"empty": 2, "undecodable": 3, "malformed": 2}
@@ -164,6 +164,7 @@ def test_files_on_disk_are_read_as_a_table_or_a_stream(spark, tmp_path):
     root = tmp_path / "my exports"
     entries = [
         (".", "top.txt", b"note"),
+        ("_old", "_c.csv", b"city\nalder\n"),
         ("a b+%20", "zero #1.csv", b""),
         ("a b+%20/deeper", "é (1).csv", b"city\nelm\n"),
     ]
@@ -176,4 +177,4 @@ def test_files_on_disk_are_read_as_a_table_or_a_stream(spark, tmp_path):
     target = StreamTarget(str(tmp_path / "job"))
     target.append(stream_export_files(spark, str(root)), "files").awaitTermination()
     streamed = rows_of(spark.read.parquet(target.path("files")))
-    assert sorted(streamed) == sorted(row for row in found if row[3])
+    assert sorted(streamed) == sorted(row for row in found if row[3] and row[1] != "_old")

@@ -14,7 +14,6 @@ from skysift.ml.learners import Forest, grid
 from skysift.ml.tuning import TunedClassifier
 from skysift.plans import sql_terms as sql
 from skysift.schema import CONDITION, DESCRIPTION, OBSERVATION_COLUMNS, SERIES
-from skysift.session import session_setting
 from tests import builders
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -74,8 +73,8 @@ def test_one_city_gets_one_file_per_set(spark, raw_dir, odd_dir, tmp_path, city)
     assert_matches_sql(prepared.read("dataset"), f"{OBSERVATIONS} WHERE city = '{city}'", odd_dir)
     assert prepared.reports()["series_preview"].count() == 30
     for name in preparation.SET_NAMES:
-        (file,) = (tmp_path / f"{name}.csv").glob("*.csv")
-        assert file.read_text().splitlines()[0] == ",".join(OBSERVATION_COLUMNS)
+        header, *records = (tmp_path / f"{name}.csv").read_text().splitlines()
+        assert header == ",".join(OBSERVATION_COLUMNS) and header not in records
 
 
 def test_a_city_without_a_column_is_refused_before_anything_is_written(spark, raw_dir, tmp_path):
@@ -116,6 +115,14 @@ def test_training_tunes_scores_and_reports_refused_rows(spark, set_paths, tmp_pa
     assert len(TunedClassifier.load(spark, f"{tmp_path}/model").search.models) == 4
 
 
+@pytest.mark.parametrize("method", ["softmax-classification", "mlp"])
+def test_the_other_methods_learn_from_the_command_line(spark, set_paths, tmp_path, method):
+    sets = [f"--training={set_paths[0]}", f"--testing={set_paths[1]}", "--line-breaks=testing"]
+    cli.main(["train", f"--method={method}", f"--output={tmp_path}", "--folds=2", *sets])
+    scores = spark.read.csv(f"{tmp_path}/reports/metrics.csv", header=True).first()
+    assert scores.n == "50" and float(scores.accuracy) >= 0.95
+
+
 def test_an_unknown_method_is_refused_before_anything_is_read(spark):
     with pytest.raises(ValueError, match="unknown method 'tree'"):
         training.train_and_evaluate(spark, "tree", "missing", "missing", "missing")
@@ -154,18 +161,36 @@ def test_the_command_line_splits_single_line_files(spark, tmp_path, capsys):
         lines = "".join(f"{year}-01-01 00:00:00,,{cell}\n" for year in range(1900, 2000))
         (raw / f"{name}.csv").write_text(f"datetime,alder,St. Birch\n{lines}")
     options = [f"--input={raw}", f"--output={tmp_path}/out", "--city=St. Birch", "--single-line"]
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
         cli.main(["prepare", *options])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert 'fog, "thick"' in capsys.readouterr().out
     dataset = preparation.PreparedSets(spark, f"{tmp_path}/out").read("dataset")
     assert sorted(row[0].year for row in rows_of(dataset)) == list(range(1900, 2000))
 
 
-def test_the_command_line_merges_folders(spark, tmp_path):
+def test_the_command_line_merges_folders_and_exports_files(spark, tmp_path):
     folder = tmp_path / "exports" / "north"
     folder.mkdir(parents=True)
-    (folder / "a.csv").write_text("city,note\nalder,1\n")
+    (folder / "_a.csv").write_text("city,note\nalder,1\n")
     (folder / "b.csv").write_text("country\tcity\nX, Y\télm\n", encoding="utf-16")
     cli.main(["merge", f"--input={folder.parent}", f"--output={tmp_path}/out"])
-    (merged,) = tmp_path.glob("out/merged/folder=north/part=0/*.csv")
-    assert merged.read_text(encoding="utf-8") == 'city,note,country\nalder,1,\nélm,,"X, Y"\n'
+    merged = (tmp_path / "out/merged/north.csv").read_text(encoding="utf-8")
+    assert merged == 'city,note,country\nalder,1,\nélm,,"X, Y"\n'
+
+    cli.main(["export", f"--source={folder}", f"--file={tmp_path}/north.csv"])
+    exported = (tmp_path / "north.csv").read_text(encoding="utf-8")
+    assert exported.startswith("city,") and sorted(exported.split("\n")) == sorted(
+        merged.split("\n")
+    )
+    cli.main(
+        [
+            "export",
+            f"--source={tmp_path}/out/folders",
+            "--format=parquet",
+            f"--file={tmp_path}/f.csv",
+        ]
+    )
+    assert (tmp_path / "f.csv").read_text().splitlines()[1:] == ["north,merged,2,0,2,3,north.csv"]

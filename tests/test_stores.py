@@ -1,5 +1,6 @@
 """Stored tables stay right when batches repeat, swap order or are stopped halfway."""
 
+import json
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -29,6 +30,8 @@ SECOND = [
 ]
 MERGED = [(1, 1.0), (3, 3.0), (4, 4.0), (5, 5.0), (8, 8.0)]
 
+EVERY_YEAR = f"SELECT *, year(datetime)::INTEGER AS obs_year FROM {sql.ARCHIVE_OBSERVATIONS}"
+
 
 @pytest.fixture
 def upsert(spark, tmp_path):
@@ -42,17 +45,28 @@ def upsert(spark, tmp_path):
     return merge
 
 
-def files_of(folder: Path) -> dict[str, int]:
-    return {file.name: file.stat().st_mtime_ns for file in folder.iterdir()}
+def files_of(folder: Path) -> dict[Path, int]:
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 
 
-def test_a_merge_inserts_and_replaces_and_leaves_other_months_alone(upsert, tmp_path):
+def test_a_merge_inserts_and_replaces_and_touches_only_the_days_that_change(
+    upsert, tmp_path, monkeypatch
+):
     assert upsert([]) == []
     upsert(FIRST)
-    january = files_of(tmp_path / "month=202401")
+    before = files_of(tmp_path)
     assert upsert(SECOND) == MERGED
-    assert files_of(tmp_path / "month=202401") == january
-    assert not files_of(tmp_path / "_journal")
+    changed = {file.parent.name for file, _ in files_of(tmp_path).items() ^ before.items()}
+    assert changed == {"period=20240205", "period=20240301"}
+
+    opened, read = [], keyed_table.read_folders
+    monkeypatch.setattr(
+        keyed_table, "read_folders", lambda *args: opened.append(args[1]) or read(*args)
+    )
+    upsert([report(9, "2024-04-01", "2024-02-06 01:00:00", "9")])
+    *while_merging, _ = opened
+    names = {Path(folder).name for folders in while_merging for folder in folders}
+    assert names == {"period=20240206"}
 
 
 def test_order_and_repetition_of_batches_do_not_matter(upsert):
@@ -60,36 +74,62 @@ def test_order_and_repetition_of_batches_do_not_matter(upsert):
     assert upsert(FIRST) == upsert(FIRST) == upsert(SECOND) == MERGED
 
 
-def test_a_merge_that_stops_with_a_month_missing_is_finished_later(upsert, tmp_path, monkeypatch):
-    def stop_in_mid_swap(*_):
-        shutil.rmtree(tmp_path / "month=202402")
+def test_a_stopped_merge_is_invisible_and_can_be_repeated(spark, upsert, tmp_path, monkeypatch):
+    def stop_while_switching(_, path, content):
+        Path(path).write_text(json.dumps(content)[:-3])
         raise InterruptedError
 
-    upsert(FIRST)
+    before = upsert(FIRST)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed_table, "replace_partitions", stop_in_mid_swap)
+        patch.setattr(storage, "write_json", stop_while_switching)
         upsert(SECOND)
+    stored = stores.current_observations(spark, str(tmp_path)).read()
+    assert sorted(rows_of(stored.select("report_id", "temperature"))) == before
     assert upsert(SECOND) == MERGED
-    upsert([report(9, "2024-04-01", "2024-02-20 00:00:00", "9")])
+    upsert([report(9, "2024-04-01", "2024-02-05 01:00:00", "9")])
     assert upsert([]) == [*MERGED, (9, 9.0)]
 
 
-def test_later_years_replace_their_own_files_only(spark, odd_dir, tmp_path):
+@pytest.fixture
+def store_years(spark, odd_dir, tmp_path):
     series, cities = read_series(spark, odd_dir), read_table(spark, odd_dir, "city_attributes")
 
-    def store(condition, city_list=cities):
-        delivered = {name: wide.where(condition) for name, wide in series.items()}
-        return stores.store_archive_years(delivered, city_list, str(tmp_path))
+    def store(first, last, city_list=cities, stray_humidity=None):
+        is_delivered = F.col("datetime").between(f"{first:04}", f"{last:04}-99")
+        delivered = {name: wide.where(is_delivered) for name, wide in series.items()}
+        if stray_humidity:
+            stray = series["humidity"].limit(1).withColumn("datetime", F.lit(stray_humidity))
+            delivered["humidity"] = delivered["humidity"].union(stray)
+        return stores.store_archive_years(delivered, city_list, str(tmp_path), first, last)
+
+    return store
+
 
-    store(F.col("datetime") < "2022")
+def test_later_years_replace_their_own_files_only(spark, store_years, odd_dir, tmp_path):
+    store_years(1, 2021)
     year_2020 = files_of(tmp_path / "obs_year=2020")
-    everything = f"SELECT *, year(datetime)::INTEGER AS obs_year FROM {sql.ARCHIVE_OBSERVATIONS}"
-    for _ in range(2):
-        assert_matches_sql(store(F.col("datetime") >= "2021"), everything, odd_dir)
-    assert files_of(tmp_path / "obs_year=2020") == year_2020
+    assert_matches_sql(store_years(2021, 9999).observations, EVERY_YEAR, odd_dir)
+    stored = store_years(2021, 9999, stray_humidity="2020-06-01 00:00:00")
+    assert_matches_sql(stored.observations, EVERY_YEAR, odd_dir)
+    assert rows_of(stored.strays) == [("humidity", 2020, 1)]
+    assert files_of(tmp_path / "obs_year=2020") == year_2020 != {}
 
-    emptied = store(F.col("datetime").startswith("2021"), cities.limit(0))
-    assert_matches_sql(emptied, f"{everything} WHERE obs_year <> 2021", odd_dir)
+    emptied = store_years(2021, 2021, frame(spark, [], "city_attributes")).observations
+    assert_matches_sql(emptied, f"{EVERY_YEAR} WHERE obs_year <> 2021", odd_dir)
+
+
+def test_a_yearly_run_that_stopped_halfway_can_be_repeated(
+    store_years, odd_dir, tmp_path, monkeypatch
+):
+    def stop_in_mid_swap(*_):
+        shutil.rmtree(tmp_path / "obs_year=2021")
+        raise InterruptedError
+
+    store_years(1, 2021)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stores.tables, "replace_partitions", stop_in_mid_swap)
+        store_years(2021, 9999)
+    assert_matches_sql(store_years(2021, 9999).observations, EVERY_YEAR, odd_dir)
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
