@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skysift.functions.parsing import quoted
 from skysift.operators.frames import union_all
 from skysift.sources import storage
 
@@ -60,14 +61,18 @@ def join_all(frames: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Inner-join large frames on one key, shuffling each once. Repeated keys multiply.
 
     Adaptive execution cannot split a skewed chain of joins that share one shuffle, so a pass
-    over the keys first finds those that would overload a task. For such a key, the frame with
-    the most rows is dealt into slices, and the other frames' rows are copied to every slice.
+    over the keys first finds those that would overload a task. For such a key, the frames are
+    dealt into shares, the largest first, until every combination of one share from each frame is
+    small enough. Each combination is a slice that is joined on its own.
     """
-    slicing = Lookup.of(_hot_keys(frames, key), [key])
-    if slicing.size_bytes == 0:
+    hot = Lookup.of(_hot_keys(frames, key), [key])
+    if hot.size_bytes == 0:
         return _merge_join(list(frames.values()), [key])
-    sides = [_slice(rows, side, slicing) for side, rows in enumerate(frames.values())]
-    return _merge_join(sides, [key, "_slice"]).drop("_slice")
+    marked = [hot.attach_to(rows, "left") for rows in frames.values()]
+    ordinary = [rows.where(F.col("_shares").isNull()).drop("_shares") for rows in marked]
+    sliced = [_slice(rows, side, key) for side, rows in enumerate(marked)]
+    joined_slices = _merge_join(sliced, [key, "_slice"]).drop("_slice")
+    return _merge_join(ordinary, [key]).unionByName(joined_slices)
 
 
 def _merge_join(sides: list[DataFrame], keys: list[str]) -> DataFrame:
@@ -75,33 +80,56 @@ def _merge_join(sides: list[DataFrame], keys: list[str]) -> DataFrame:
 
 
 def _hot_keys(frames: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Keys with too many rows going in or coming out. One that a frame lacks needs no slice."""
+    """Keys with too many rows going in or coming out, and each frame's number of ``_shares``.
+
+    A key that some frame lacks has no shares, so its rows are not even shuffled.
+    """
     counts = [F.col(f"n_{name}").cast("double") for name in frames]
-    largest, joined = F.array_max(F.array(*counts)), reduce(mul, counts)
+
+    def shares(side: int, own: Column) -> Column:
+        # What is left to divide once every larger frame has been dealt down to single rows.
+        smaller = (
+            F.when(other < own if number < side else other <= own, other).otherwise(1)
+            for number, other in enumerate(counts)
+        )
+        return F.ceil(F.least(own, reduce(mul, smaller) / MAX_ROWS_PER_KEY))
+
     return (
         key_counts(frames, key)
-        .where(F.greatest(largest, joined) > MAX_ROWS_PER_KEY)
-        .select(
-            key,
-            (F.array_position(F.array(*counts), largest) - 1).alias("_dealt_side"),
-            F.ceil(F.least(largest, joined / MAX_ROWS_PER_KEY)).alias("_slices"),
-        )
+        .where(F.greatest(*counts, reduce(mul, counts)) > MAX_ROWS_PER_KEY)
+        .select(key, F.array(*(shares(*side) for side in enumerate(counts))).alias("_shares"))
     )
 
 
-def _slice(rows: DataFrame, side: int, slicing: Lookup) -> DataFrame:
-    slices = F.coalesce("_slices", F.lit(1))
-    # The partition number tells identical copies apart and is the same when a task is retried.
-    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
-    targets = F.when(F.col("_dealt_side") == side, F.array(own_slice)).otherwise(
-        F.sequence(F.lit(0), slices - 1)
-    )
+def _slice(marked: DataFrame, side: int, key: str) -> DataFrame:
+    """Deal a frame's hot rows into its shares, and copy each share to every slice that has it.
+
+    Identical rows are counted and dealt round from a share that their content picks. So they
+    spread evenly wherever they came from, and a retried task deals them the same way.
+    """
+
+    def product(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(1).cast("long"), lambda left, right: left * right)
+
+    columns = [quoted(name) for name in marked.columns if name != "_shares"]
+    n_shares, copies, turn, other = map(F.col, ("_n_shares", "_copies", "_turn", "_other"))
+    share = (F.pmod(F.xxhash64(*columns), n_shares) + turn) % n_shares
+    dealt = F.expr("_copies div _n_shares") + (turn < copies % n_shares).cast("long")
+    # A slice's number has one digit per frame, which is that frame's share.
+    stride = product(F.slice("_shares", 1, side))
+    number = (other - other % stride) * n_shares + share * stride + other % stride
+    n_others = stride * product(F.slice("_shares", side + 2, F.size("_shares")))
     # A stated partition count keeps slices of small input but large output from being coalesced.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        slicing.attach_to(rows, "left")
-        .where(slices > 0)
-        .withColumn("_targets", targets)
-        .select(*rows.columns, F.explode("_targets").alias("_slice"))
-        .repartition(partitions, *slicing.keys, "_slice")
+        marked.where(F.array_min("_shares") > 0)
+        .groupBy(*columns, "_shares")
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_n_shares", F.col("_shares")[side])
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(copies, n_shares) - 1)))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), n_others - 1)))
+        .select(*columns, dealt.alias("_copies"), number.alias("_slice"))
+        .repartition(partitions, key, "_slice")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+        .select(*columns, "_slice")
     )

@@ -33,6 +33,7 @@ def test_a_large_lookup_is_shuffled_with_the_same_result(spark, monkeypatch, how
 def test_hot_keys_give_every_combination_once(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 10)
     sizes = {"hot": (40, 1, 2), "square": (1, 9, 9), "unmatched": (50, 50, 0), "plain": (1, 1, 1)}
+    sizes["cube"] = (12, 13, 12)
     sides = [
         [(key, copy // 2) for key, counts in sizes.items() for copy in range(counts[side])]
         for side in range(3)
@@ -44,12 +45,21 @@ def test_hot_keys_give_every_combination_once(spark, monkeypatch):
 
 def test_a_flood_of_identical_rows_spreads_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 100)
-    flood = checkpoint(spark.range(0, 8000, numPartitions=32).selectExpr("0L AS key"))
+    flood = checkpoint(spark.range(0, 8000, numPartitions=1).selectExpr("0L AS key"))
     joined = joins.join_all({"flood": flood, "few": spark.range(3).toDF("key")}, "key")
     assert joined.count() == 8000
     assert largest_share(joined) < 0.4
 
 
+def test_equal_rows_in_every_frame_spread_over_tasks(spark):
+    equal_rows = spark.range(0, 12, numPartitions=1)
+    frames = {name: equal_rows.selectExpr("id div 12 AS key", f"1 AS {name}") for name in "abcdef"}
+    by_task = joins.join_all(frames, "key").select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in by_task.groupBy("task").count().collect()]
+    assert sum(sizes) == 12**6
+    assert len(sizes) >= 7 and max(sizes) <= 0.3 * 12**6
+
+
 def test_queries_are_unchanged_when_nothing_may_be_broadcast(spark, monkeypatch, odd_dir):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 1)
