@@ -5,13 +5,12 @@ inside one task would fail on the largest. Here each tree level is a single aggr
 cities: rows add their class to a histogram per node, feature and bin, and a window over those
 bounded histograms picks the splits. The number of passes depends only on the depth.
 
-Nodes are numbered per level across all cities. Tree ``t`` of a city has the root
-``city_id * num_trees + t``, and the children of node ``i`` are ``2i`` and ``2i + 1``.
+A city's nodes are numbered per level. Tree ``t`` has the root ``t``, and the children of node ``i``
+are ``2i`` and ``2i + 1``. Each row carries its node in every tree from one level to the next.
 """
 
 import math
 import random
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +20,7 @@ from skysift.functions.conditions import CLASSES
 from skysift.functions.draws import DEFAULT_SEED, uniform, weighted_choice
 from skysift.ml.features import RAW
 from skysift.ml.learners import FOREST_BINS, Forest
-from skysift.operators.frames import constant
+from skysift.operators.frames import constant, with_computed, with_copy_numbers
 from skysift.operators.joins import Lookup
 from skysift.operators.profiles import QUANTILE_ACCURACY
 from skysift.schema import CONDITION, FEATURES, PREDICTED
@@ -33,67 +32,88 @@ _BOOTSTRAP_ODDS = {copies: 1 / math.factorial(copies) for copies in range(10)}
 # Generated ids hold a partition number in their high bits; this leaves 22 bits for a city's nodes.
 _ID_PARTITIONS = 256
 
+_SPLIT = "struct<split_feature int, last_left_bin int>"
+
 
 @dataclass(frozen=True)
 class CityForests:
-    """The forests of all cities, as tables.
+    """A row per city with its whole forest.
 
-    Attributes:
-        cities: Each city's ``city_id``, ``n_train``, ``commonest`` class and bin ``borders``.
-        levels: Per depth, each node's ``split_feature`` and the ``last_left_bin``.
-        leaves: Each leaf's share of every class.
-        num_trees: The trees per city.
+    That is ``n_train``, the ``commonest`` class, the bin ``borders``, per level each node's entry
+    of ``splits``, and each of the ``leaves`` with its share of every class.
     """
 
     cities: Lookup
-    levels: Sequence[Lookup]
-    leaves: Lookup
     num_trees: int
 
     @classmethod
     def fit(cls, rows: DataFrame, forest: Forest, seed: int = DEFAULT_SEED) -> "CityForests":
         """Grow each city's forest from that city's usable rows alone."""
-        usable = RAW.usable(rows)
+        usable = RAW.usable(rows).select("city", CONDITION, *FEATURES)
         cities = Lookup.of(_describe_cities(usable), ["city"])
-        binned = _with_bins(cities.attach_to(usable)).select(
+        drawn = with_bootstrap(usable, forest.num_trees, seed)
+        placed = _with_bins(cities.attach_to(drawn)).select(
             "city_id",
-            F.xxhash64(*usable.columns).alias("row_hash"),
             (F.array_position(F.lit(list(CLASSES)), F.col(CONDITION)) - 1).alias("label"),
             "bins",
+            "drawn",
+            _roots(forest.num_trees).alias("nodes"),
         )
         # A task that sees few cities builds few histograms; a large city is still split up.
-        binned = storage.checkpoint(binned.hint("rebalance", "city_id"))
-        reached = _bootstrap(binned, forest.num_trees, seed)
-        levels = []
+        placed = storage.checkpoint(placed.hint("rebalance", "city_id"))
+
+        forests = cities.rows.withColumn("splits", constant([], f"array<array<{_SPLIT}>>"))
         for depth in range(forest.max_depth):
-            candidates = _candidate_features(forest.num_trees << depth, f"{seed}:{depth}")
-            levels.append(Lookup.of(best_splits(_histograms(reached, candidates)), ["node"]))
-            reached = _descend(reached, levels[-1])
-        return cls(cities, levels, Lookup.of(_leaf_shares(reached), ["node"]), forest.num_trees)
+            n_nodes = forest.num_trees << depth
+            candidates = _candidate_features(n_nodes, f"{seed}:{depth}")
+            splits = best_splits(_histograms(_per_tree(placed, n_nodes), candidates))
+            split = F.struct("split_feature", "last_left_bin")
+            level = Lookup.of(_by_city(splits, n_nodes, split, "level"), ["city_id"])
+            below = _descend(F.col("nodes"), F.col("level"))
+            moved = level.attach_to(placed).withColumn("nodes", below)
+            placed = storage.checkpoint(moved.drop("level"))
+            grown = forests.join(level.rows, "city_id", "left")
+            forests = grown.withColumn("splits", F.concat("splits", F.array("level"))).drop("level")
+
+        n_leaves = forest.num_trees << forest.max_depth
+        counts = _per_tree(placed, n_leaves).groupBy("node").agg(*_class_counts())
+        shares = F.array(*(F.col(name) / sum(map(F.col, CLASSES)) for name in CLASSES))
+        forests = forests.join(_by_city(counts, n_leaves, shares, "leaves"), "city_id", "left")
+        return cls(Lookup.of(forests.drop("city_id"), ["city"]), forest.num_trees)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``n_train`` and the predicted class, which is null for a city without a forest."""
-        located = self.cities.attach_to(rows.withColumn("source", F.spark_partition_id()), "left")
-        reached = _at_each_root(_with_bins(located), self.num_trees)
-        for level in self.levels:
-            reached = _descend(reached, level)
-        # Equal rows of one source partition vote together and are told apart again at the end.
-        votes = (
-            self.leaves.attach_to(reached, "left")
-            .groupBy(*rows.columns, "source", "n_train", "commonest")
-            .agg(
-                F.array(*map(F.sum, CLASSES)).alias("votes"),
-                (F.count("*") / self.num_trees).cast("int").alias("copies"),
-            )
-        )
-        place = F.array_position("votes", F.array_max("votes")).cast("int") - 1
-        return votes.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))).select(
+        """Add ``n_train`` and the predicted class, which is null for a city without a forest.
+
+        Each row meets its city's forest in one join and walks the trees where it is.
+        """
+
+        def add_leaf(votes: Column, node: Column) -> Column:
+            total = F.zip_with(votes, F.get("leaves", node), lambda so_far, share: so_far + share)
+            return F.coalesce(total, votes)
+
+        leaves = F.aggregate("splits", _roots(self.num_trees), _descend)
+        votes = F.aggregate(leaves, F.lit([0.0] * len(CLASSES)), add_leaf)
+        located = _with_bins(self.cities.attach_to(rows, "left"))
+        voted = located.select(*rows.columns, "n_train", "commonest", votes.alias("votes"))
+        most = F.array_max("votes")
+        place = F.when(most > 0, F.array_position("votes", most).cast("int") - 1)
+        return voted.select(
             *rows.columns,
             F.zeroifnull("n_train").alias("n_train"),
             F.coalesce(F.get(F.lit(list(CLASSES)), place), "commonest").alias(PREDICTED),
         )
 
 
+def with_bootstrap(rows: DataFrame, num_trees: int, seed: int) -> DataFrame:
+    """Add ``drawn``: how often each tree's sample holds the row. Identical rows are drawn apart."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = with_copy_numbers(rows, partitions)
+    identified = with_computed(numbered, {"_identity": F.xxhash64(*numbered.columns)})
+    draws = F.transform(_roots(num_trees), lambda t: uniform("bootstrap", seed, ["_identity", t]))
+    drawn = F.transform(draws, lambda draw: weighted_choice(draw, _BOOTSTRAP_ODDS))
+    return identified.select(*rows.columns, drawn.alias("drawn"))
+
+
 def _describe_cities(usable: DataFrame) -> DataFrame:
     cuts = constant([cut / FOREST_BINS for cut in range(1, FOREST_BINS)], "array<double>")
     borders = (F.percentile_approx(name, cuts, QUANTILE_ACCURACY) for name in FEATURES)
@@ -120,21 +140,21 @@ def _with_bins(rows: DataFrame) -> DataFrame:
         return F.aggregate(steps, F.lit(0), advance)
 
     bins = F.zip_with(F.array(*FEATURES), "borders", search)
-    return rows.withColumn("bins", bins).drop("borders")
+    return with_computed(rows, {"bins": bins}).drop("borders")
 
 
-def _at_each_root(rows: DataFrame, num_trees: int) -> DataFrame:
-    per_tree = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))))
-    return per_tree.withColumn("node", F.col("city_id") * num_trees + F.col("tree"))
+def _roots(num_trees: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(num_trees - 1))
 
 
-def _bootstrap(binned: DataFrame, num_trees: int, seed: int) -> DataFrame:
-    """Each row at the root of every tree whose sample holds it, with its ``copies`` there."""
+def _per_tree(placed: DataFrame, n_nodes: int) -> DataFrame:
+    """Each row in every tree that drew it, with its ``copies`` and a globally unique ``node``."""
     return (
-        _at_each_root(binned, num_trees)
-        .withColumn("draw", uniform("bootstrap", seed, ["row_hash", "tree"]))
-        .withColumn("copies", weighted_choice(F.col("draw"), _BOOTSTRAP_ODDS))
-        .where(F.col("draw") >= _BOOTSTRAP_ODDS[0] / sum(_BOOTSTRAP_ODDS.values()))
+        placed.select("city_id", "label", "bins", F.inline(F.arrays_zip("nodes", "drawn")))
+        .where(F.col("drawn") > 0)
+        .withColumns(
+            {"node": F.col("city_id") * n_nodes + F.col("nodes"), "copies": F.col("drawn")}
+        )
     )
 
 
@@ -185,13 +205,29 @@ def best_splits(histograms: DataFrame) -> DataFrame:
     )
 
 
-def _descend(reached: DataFrame, level: Lookup) -> DataFrame:
-    goes_right = F.get("bins", "split_feature") > F.col("last_left_bin")
-    child = F.col("node") * 2 + goes_right.cast("int")
-    return level.attach_to(reached, "left").withColumn("node", child).select(*reached.columns)
+def _by_city(nodes: DataFrame, n_nodes: int, value: Column, name: str) -> DataFrame:
+    """Per city, the nodes' values in an array by node number; null where no row came."""
+    entries = F.col("entries")
+
+    def after_gap(entry: Column, place: Column) -> Column:
+        gap = entry["number"] - F.coalesce(F.get(entries, place - 1)["number"], F.lit(-1)) - 1
+        return F.concat(F.array_repeat(F.lit(None), gap.cast("int")), F.array(entry["value"]))
 
+    entry = F.struct((F.col("node") % n_nodes).alias("number"), value.alias("value"))
+    return (
+        nodes.groupBy(F.expr(f"node div {n_nodes}").alias("city_id"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("city_id", F.flatten(F.transform(entries, after_gap)).alias(name))
+    )
+
+
+def _descend(nodes: Column, level: Column) -> Column:
+    """A row's node in every tree, one level further down."""
+
+    def child(node: Column) -> Column:
+        split = F.get(level, node)
+        return (
+            node * 2 + (F.get("bins", split["split_feature"]) > split["last_left_bin"]).cast("int")
+        )
 
-def _leaf_shares(reached: DataFrame) -> DataFrame:
-    total = sum(map(F.col, CLASSES))
-    counts = reached.groupBy("node").agg(*_class_counts())
-    return counts.withColumns({name: F.col(name) / total for name in CLASSES})
+    return F.transform(nodes, child)
