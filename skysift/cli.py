@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skysift.functions.draws import DEFAULT_SEED
 from skysift.jobs import merging, preparation, training
+from skysift.ml.spark_models import compare_models, load_models
 from skysift.operators.sampling import FOLDS
+from skysift.schema import OBSERVATION_SCHEMA, SERIES
 from skysift.session import session_builder
+from skysift.sources.csv import read_typed_csv
 from skysift.sources.exports import read_export_files
 
 Reports = Mapping[str, DataFrame]
@@ -53,6 +56,19 @@ def _merge(spark: SparkSession, input_dir: str, output_dir: str) -> Reports:
     return {"folders": merged.folders, "skipped": merged.skipped}
 
 
+def _export(spark: SparkSession, source: str, source_format: str, path: str) -> Reports:
+    """Write a table, or a folder of mixed CSV files, as one CSV file."""
+    rows = spark.read.parquet(source) if source_format == "parquet" else source
+    skipped = merging.export_csv(spark, rows, path)
+    return {} if skipped is None else {"skipped": skipped}
+
+
+def _compare(spark: SparkSession, models_dir: str, testing_path: str) -> Reports:
+    """Show what each saved model in a folder is, and how it does on a testing set."""
+    testing = read_typed_csv(spark, testing_path, OBSERVATION_SCHEMA)
+    return {"models": compare_models(testing, load_models(spark, models_dir))}
+
+
 _OPTIONS = {
     "--input": {"dest": "input_dir", "required": True, "help": "folder to read"},
     "--output": {"dest": "output_dir", "required": True, "help": "folder to write"},
@@ -64,19 +80,37 @@ _OPTIONS = {
     "--city": {"help": "prepare only this city"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--resume": {"action": "store_true", "help": "keep a finished preparation of this input"},
+    "--line-breaks": {
+        "nargs": "*",
+        "metavar": "TABLE",
+        "choices": [*SERIES, "city_attributes", "training", "testing"],
+        "help": "only these tables have line breaks in fields; saves searching all of them",
+    },
     "--single-line": {
         "dest": "line_breaks",
-        "action": "store_false",
-        "help": "no raw field holds a line break, so large files can be split",
+        "action": "store_const",
+        "const": [],
+        "help": "no table has a line break in a field",
     },
+    "--source": {"required": True, "help": "Parquet table, or folder of CSV files to merge"},
+    "--format": {"dest": "source_format", "choices": ["csv", "parquet"], "default": "csv"},
+    "--file": {"dest": "path", "required": True, "help": "CSV file to write"},
+    "--models": {"dest": "models_dir", "required": True, "help": "folder of Spark ML models"},
 }
 
+_CSV_INPUT = ["--line-breaks", "--single-line"]
+
 _COMMANDS = {
-    "prepare": (_prepare, ["--input", "--output", "--city", "--seed", "--resume", "--single-line"]),
-    "train": (_train, ["--method", "--training", "--testing", "--output", "--folds", "--seed"]),
-    "evaluate": (_evaluate, ["--model", "--testing", "--output"]),
-    "run": (_run, ["--input", "--output", "--method", "--seed", "--resume", "--single-line"]),
+    "prepare": (_prepare, ["--input", "--output", "--city", "--seed", "--resume", *_CSV_INPUT]),
+    "train": (
+        _train,
+        ["--method", "--training", "--testing", "--output", "--folds", "--seed", *_CSV_INPUT],
+    ),
+    "evaluate": (_evaluate, ["--model", "--testing", "--output", *_CSV_INPUT]),
+    "compare": (_compare, ["--models", "--testing"]),
+    "run": (_run, ["--input", "--output", "--method", "--seed", "--resume", *_CSV_INPUT]),
     "merge": (_merge, ["--input", "--output"]),
+    "export": (_export, ["--source", "--format", "--file"]),
 }
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Model
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class Classifier:
             *rows.columns,
             F.col("prediction").cast("int"),
             self.encoder.class_name(F.col("prediction")).alias(PREDICTED),
-            F.array_max(probabilities).alias("confidence"),
+            confidence(),
             probabilities.alias("probabilities"),
         )
 
@@ -61,10 +62,14 @@ class Classifier:
         return [columns.get(name, F.lit(0.0)).alias(f"p_{name}") for name in classes]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the classifier in place of an earlier one. A stopped save cannot be loaded."""
-        storage.write_json(spark, f"{path}/classifier.json", None)
-        self.encoder.save(spark, f"{path}/encoder")
-        self.model.write().overwrite().save(f"{path}/model")
+        """Store the classifier in place of an earlier one. A stopped save cannot be loaded.
+
+        The folder is a plain ``PipelineModel`` from the raw feature columns to the class name,
+        which any Spark user can load and apply without this library.
+        """
+        classes = list(self.encoder.spec.classes)
+        naming = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=classes)
+        self.encoder.save(spark, path, then=[self.model, naming])
         content = {"version": uuid.uuid4().hex, "learner": describe_learner(self.learner)}
         storage.write_json(spark, f"{path}/classifier.json", content)
 
@@ -72,8 +77,13 @@ class Classifier:
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         """Read a stored classifier. The training data is not needed."""
         learner = restore_learner(_manifest(spark, path)["learner"])
-        encoder = Encoder.load(spark, f"{path}/encoder")
-        return cls(learner, encoder, learner.model_class.load(f"{path}/model"))
+        encoder, (model, _) = Encoder.load_with_rest(spark, path)
+        return cls(learner, encoder, model)
+
+
+def confidence(probability: str = "probability") -> Column:
+    """The probability of the likeliest class, from a Spark ML classifier's output."""
+    return F.array_max(vector_to_array(F.col(probability))).alias("confidence")
 
 
 def saved_version(spark: SparkSession, path: str) -> str:

@@ -3,18 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    SQLTransformer,
-    StandardScaler,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.ml.categories import Categories
 from skysift.ml.features import SCALED, FeatureSpec
 from skysift.session import map_concurrently
 from skysift.sources import storage
@@ -23,92 +18,96 @@ LABEL = "label"
 RAW_VECTOR = "features"
 SCALED_VECTOR = "scaled_features"
 
-# A fitted encoder holds its values and goes to every task. A column with more is an identifier.
-MAX_CATEGORIES = 1_000_000
 
-
-def count_values(rows: DataFrame, column: str) -> dict[str, int]:
-    """A column's non-null values as text with their counts: commonest first, ties by code point."""
-    values = rows.select(F.col(column).cast("string")).dropna()
-    counts = values.groupBy(column).count().take(MAX_CATEGORIES + 1)
-    if len(counts) > MAX_CATEGORIES:
-        raise ValueError(f"{column!r} has more than {MAX_CATEGORIES} different values")
+def count_labels(rows: DataFrame, target: str) -> dict[str, int]:
+    """The classes to learn, with their counts: commonest first, ties by code point."""
+    counts = rows.groupBy(F.col(target).cast("string")).count().dropna().collect()
     return dict(sorted(counts, key=lambda entry: (-entry[1], entry[0])))
 
 
-def fit_categories(rows: DataFrame, columns: Sequence[str]) -> PipelineModel:
-    """A model that adds ``<column>_index`` and the indicators ``<column>_vector`` for each column.
+def fit_categories(rows: DataFrame, columns: Sequence[str]) -> tuple[Categories, ...]:
+    """Number the values of each column."""
+    return tuple(map_concurrently(rows.sparkSession, lambda c: Categories.fit(rows, c), columns))
+
+
+def with_numbers(rows: DataFrame, categories: Sequence[Categories]) -> DataFrame:
+    """Add ``<column>_index`` for each numbered column."""
+    for numbering in categories:
+        rows = numbering.attach_to(rows)
+    return rows
 
-    The k fitted values are numbered from 0 by falling count, ties by code point. Null and unseen
-    values get k, the last of the k + 1 indicators.
-    """
-    if not columns:
-        return PipelineModel([])
-    keys, indices, vectors = ([f"{c}_{end}" for c in columns] for end in ("key", "index", "vector"))
-    fitted = map_concurrently(rows.sparkSession, lambda name: count_values(rows, name), columns)
-    # Spark ML names each indicator after its value and refuses an empty name, hence the prefix.
-    prefixed = ", ".join(f"concat('=', `{name}`) AS `{key}`" for name, key in zip(columns, keys))
-    labels = [[f"={value}" for value in values] for values in fitted]
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
-        *(
-            StringIndexerModel.from_labels(values, key, index, handleInvalid="keep")
-            for values, key, index in zip(labels, keys, indices)
-        ),
-        OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=False),
-    ]
-    return Pipeline(stages=stages).fit(rows)
+
+def indicators(categories: Sequence[Categories]) -> OneHotEncoder:
+    """Turns each number into ``<column>_vector``, whose last slot is for null and unseen values."""
+    return OneHotEncoder(
+        inputCols=[numbering.index_column for numbering in categories],
+        outputCols=[f"{numbering.column}_vector" for numbering in categories],
+        dropLast=False,
+    )
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """A fitted encoding. ``spec.classes`` lists the learned classes in label order."""
+    """A fitted encoding. ``spec.classes`` lists the learned classes in label order.
+
+    ``pipeline`` makes the vectors, from rows that already have their categories' numbers.
+    """
 
     spec: FeatureSpec
     n_rows: int
+    categories: tuple[Categories, ...]
     pipeline: PipelineModel
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: FeatureSpec = SCALED) -> "Encoder":
         """Learn class numbers, category numbers, means and deviations from the usable rows."""
         usable = spec.usable(rows).select(*spec.columns)
-        classes = count_values(usable, spec.target)
+        classes = count_labels(usable, spec.target)
         if not classes:
             raise ValueError("there are no usable rows to learn from")
+        categories = fit_categories(usable, spec.categorical)
         blocks = [f"{name}_vector" for name in spec.categorical]
-        assembler = VectorAssembler(inputCols=[*blocks, *spec.numeric], outputCol=RAW_VECTOR)
-        stages = [*fit_categories(usable, spec.categorical).stages, assembler]
+        stages = [indicators(categories)] if categories else []
+        stages.append(VectorAssembler(inputCols=[*blocks, *spec.numeric], outputCol=RAW_VECTOR))
         if spec.scale or spec.centre:
             scaler = StandardScaler(inputCol=RAW_VECTOR, outputCol=SCALED_VECTOR)
             stages.append(scaler.setWithStd(spec.scale).setWithMean(spec.centre))
-        learned = replace(spec, classes=list(classes))
-        return cls(learned, sum(classes.values()), Pipeline(stages=stages).fit(usable))
+        pipeline = Pipeline(stages=stages).fit(with_numbers(usable, categories))
+        return cls(
+            replace(spec, classes=list(classes)), sum(classes.values()), categories, pipeline
+        )
 
     @property
     def width(self) -> int:
         """The length of a feature vector."""
-        indexers = (s for s in self.pipeline.stages if isinstance(s, StringIndexerModel))
-        return sum(len(indexer.labels) + 1 for indexer in indexers) + len(self.spec.numeric)
+        return sum(numbering.size + 1 for numbering in self.categories) + len(self.spec.numeric)
 
     @property
     def model_input(self) -> str:
         """The vector column that a model should read."""
         return SCALED_VECTOR if self.spec.scale or self.spec.centre else RAW_VECTOR
 
+    def with_numbers(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each categorical feature."""
+        return with_numbers(rows, self.categories)
+
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the raw and the scaled vector. The rows need finite features but no target."""
         scaled = F.col(self.model_input).alias(SCALED_VECTOR)
-        return self.pipeline.transform(rows).select(*rows.columns, RAW_VECTOR, scaled)
+        vectors = self.pipeline.transform(self.with_numbers(rows))
+        return vectors.select(*rows.columns, RAW_VECTOR, scaled)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """The rows with finite features and a learned class, with both vectors and the label."""
+        return self.vectorize(self.spec.usable(rows)).select("*", self.label())
+
+    def label(self) -> Column:
+        """The number of a row's class, which must be a learned one."""
         classes = list(self.spec.classes)
         label = F.array_position(F.lit(classes), F.col(self.spec.target).cast("string")) - 1
         # With this, a model knows all classes even if its own share of the rows lacks one.
         nominal = {"ml_attr": {"type": "nominal", "name": LABEL, "num_vals": len(classes)}}
-        return self.vectorize(self.spec.usable(rows)).select(
-            "*", label.cast("int").alias(LABEL, metadata=nominal)
-        )
+        return label.cast("int").alias(LABEL, metadata=nominal)
 
     def class_name(self, label: Column) -> Column:
         """The class that a label or a prediction stands for."""
@@ -138,20 +137,41 @@ class Encoder:
 
         return F.array(*(variants(*feature) for feature in enumerate(self.spec.numeric, first)))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the encoder, replacing one saved there earlier."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+    def save(self, spark: SparkSession, path: str, then: Sequence[Transformer] = ()) -> None:
+        """Store a plain ``PipelineModel`` from the raw columns, ending in the stages ``then``.
+
+        It replaces a model that was saved at ``path``, but no folder that holds anything else.
+        Categories are stored as tables inside it, which its first stages join by their full path.
+        """
+        if (names := storage.list_names(spark, path)) and "metadata" not in names:
+            raise FileExistsError(f"{path} holds something other than a saved model")
+        tables = [f"{path}/categories/{number}" for number in range(len(self.categories))]
+        joins = [numbering.stage(spark, table) for numbering, table in zip(self.categories, tables)]
+        PipelineModel([*joins, *self.pipeline.stages, *then]).write().overwrite().save(path)
+        for numbering, table in zip(self.categories, tables):
+            numbering.save(table)
         content = {"spec": asdict(self.spec), "n_rows": self.n_rows}
+        content["n_stages"] = len(joins) + len(self.pipeline.stages)
         storage.write_json(spark, f"{path}/encoder.json", content)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoder":
-        """Read a stored encoder."""
+        """Read a stored encoder, or that of a stored classifier."""
+        return cls.load_with_rest(spark, path)[0]
+
+    @classmethod
+    def load_with_rest(cls, spark: SparkSession, path: str) -> tuple["Encoder", list[Transformer]]:
+        """Read a stored encoder and the stages that were saved after it."""
         content = storage.read_json(spark, f"{path}/encoder.json")
         if content is None:
             raise FileNotFoundError(f"no encoder is saved at {path}")
-        pipeline = PipelineModel.load(f"{path}/pipeline")
-        return cls(FeatureSpec(**content["spec"]), content["n_rows"], pipeline)
+        spec, stages = FeatureSpec(**content["spec"]), PipelineModel.load(path).stages
+        categories = tuple(
+            Categories.load(spark, column, f"{path}/categories/{number}")
+            for number, column in enumerate(spec.categorical)
+        )
+        pipeline = PipelineModel(stages[len(categories) : content["n_stages"]])
+        return cls(spec, content["n_rows"], categories, pipeline), stages[content["n_stages"] :]
 
 
 def nonzero_slots(encoded: DataFrame) -> DataFrame:

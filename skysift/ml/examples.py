@@ -5,41 +5,44 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skysift.ml.encoder import LABEL, Encoder
+from skysift.ml.encoder import Encoder
 from skysift.ml.learners import Learner
+from skysift.operators.frames import use_all_cores, with_copy_numbers
 from skysift.sources import storage
 
 MAX_ROWS_PER_PARTITION = 1_000_000
 
-# Identical rows travel in bundles of at most this many, so that any number of them can spread.
-_BUNDLE_ROWS = 1000
+# About how many rows cost a forest as much as merging one more task's histograms.
+_ROWS_PER_MERGE = 4000
 
 
 def cached_examples(
     rows: DataFrame, encoder: Encoder, learner: Learner, keep: Sequence[str] = ()
 ) -> AbstractContextManager[DataFrame]:
-    """The label, model input and ``keep`` columns of the encoder's rows, cached for a block."""
+    """The label, model input and ``keep`` columns of the encoder's rows, cached for a block.
+
+    A learner that does not draw by position keeps the scan's partitions, at least one per core.
+    """
     usable = encoder.spec.usable(rows).select(*encoder.spec.columns, *keep)
-    partitions = partition_count(encoder.n_rows, learner.rows_per_merge)
+    numbered = encoder.with_numbers(usable)
     if learner.draws_by_position:
-        divided = arrange(usable, partitions)
-    elif usable.rdd.getNumPartitions() < partitions:
-        divided = usable.repartition(partitions)
+        divided = arrange(numbered, partition_count(encoder.n_rows))
     else:
-        divided = usable.coalesce(partitions)
-    examples = encoder.encode(divided).select(LABEL, encoder.model_input, *keep)
+        divided = use_all_cores(numbered)
+    examples = encoder.pipeline.transform(divided).select(
+        encoder.label(), encoder.model_input, *keep
+    )
     # Learners run many short jobs. Without the checkpoint each would ship the whole lineage.
     return storage.cached(storage.checkpoint(examples))
 
 
-def partition_count(n_rows: int, rows_per_merge: int) -> int:
-    """How many partitions to learn from. It depends on the data alone, never on the cluster.
+def partition_count(n_rows: int) -> int:
+    """How many partitions to draw from. It depends on the data alone, never on the cluster.
 
     The square root balances each task's reading against the merging of all tasks' results.
     """
-    balanced = math.sqrt(n_rows / rows_per_merge)
+    balanced = math.sqrt(n_rows / _ROWS_PER_MERGE)
     return max(1, math.ceil(balanced), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
@@ -49,14 +52,4 @@ def arrange(rows: DataFrame, partitions: int) -> DataFrame:
     Spark ML bootstraps by a row's position. Without this, another file layout, or a partition
     recomputed after a lost executor, would change the forest.
     """
-    bundle_starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(_BUNDLE_ROWS))
-    bundle_size = F.least(F.col("_copies") - F.col("_start"), F.lit(_BUNDLE_ROWS)).cast("int")
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_start", F.explode(bundle_starts))
-        .repartition(partitions, *rows.columns, "_start")
-        .sortWithinPartitions(*rows.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), bundle_size)))
-        .select(*rows.columns)
-    )
+    return with_copy_numbers(rows, partitions).drop("_copy")

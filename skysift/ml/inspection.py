@@ -28,6 +28,22 @@ def odds_factors(spark: SparkSession, softmax: Classifier) -> DataFrame:
     return small_table(spark, factors, layout)
 
 
+def feature_importances(spark: SparkSession, forest: Classifier) -> DataFrame:
+    """Each numeric feature's mean share of a tree's fall in impurity, and its ``place`` by that."""
+    names = forest.encoder.spec.numeric
+    shares = dict(zip(names, forest.model.featureImportances.toArray()[-len(names) :].tolist()))
+    ranked = [
+        {
+            "feature": name,
+            "n_rows": forest.encoder.n_rows,
+            "importance": shares[name],
+            "place": place,
+        }
+        for place, name in enumerate(sorted(names, key=lambda name: (-shares[name], name)), 1)
+    ]
+    return small_table(spark, ranked, "feature string, n_rows bigint, importance double, place int")
+
+
 def penalty_path(
     rows: DataFrame, learners: Sequence[Softmax], spec: FeatureSpec = STANDARDISED
 ) -> DataFrame:

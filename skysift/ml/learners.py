@@ -1,7 +1,7 @@
 """The kinds of classifier, each a small record of its settings, and the grids to tune them on."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import ClassVar, Self
@@ -15,10 +15,8 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skysift.ml import subforests
 from skysift.ml.encoder import LABEL, Encoder
 from skysift.ml.features import RAW, STANDARDISED, FeatureSpec
 
@@ -36,14 +34,12 @@ class Learner(ABC):
         model_class: What fitting gives.
         default_spec: The encoding that suits the kind.
         tuned_settings: The settings that reports show.
-        rows_per_merge: About how many rows cost as much as merging one more task's result.
         draws_by_position: Whether the model depends on the order and division of the rows.
     """
 
     model_class: ClassVar[type[Model]]
     default_spec: ClassVar[FeatureSpec]
     tuned_settings: ClassVar[tuple[str, ...]]
-    rows_per_merge: ClassVar[int]
     draws_by_position: ClassVar[bool] = False
 
     @abstractmethod
@@ -69,23 +65,9 @@ class Learner(ABC):
     def fit_family(
         cls, members: Sequence[Self], examples: DataFrame, encoder: Encoder, seed: int
     ) -> dict[Self, Model]:
-        """For each member of one family, a model that contains its own. Members may share one."""
+        """The model of each member of one family. Members whose fits are identical may share it."""
         return {member: member.fit(examples, encoder, seed) for member in members}
 
-    def extract(self, spark: SparkSession, shared: Model) -> Model:
-        """This learner's own model, out of the one that ``fit_family`` gave it."""
-        return shared
-
-    @classmethod
-    def count_correct(cls, family: Mapping[Self, Model], examples: DataFrame) -> list[int]:
-        """How many examples each member of a fitted family gets right, all in one pass."""
-        outputs = {model: f"class_{i}" for i, model in enumerate(family.values())}
-        for model, output in outputs.items():
-            unwanted = {model.probabilityCol: "", model.rawPredictionCol: ""}
-            examples = model.transform(examples, {model.predictionCol: output, **unwanted})
-        hits = (F.count_if(F.col(outputs[model]) == F.col(LABEL)) for model in family.values())
-        return list(examples.agg(*hits).first())
-
 
 @dataclass(frozen=True)
 class Forest(Learner):
@@ -97,7 +79,6 @@ class Forest(Learner):
     model_class = RandomForestClassificationModel
     default_spec = RAW
     tuned_settings = ("max_depth", "num_trees")
-    rows_per_merge = 4000
     draws_by_position = True
 
     def estimator(self, encoder: Encoder, seed: int) -> Estimator:
@@ -112,29 +93,6 @@ class Forest(Learner):
             seed=seed,
         )
 
-    @property
-    def family(self) -> Hashable:
-        return Forest
-
-    @classmethod
-    def fit_family(
-        cls, members: Sequence[Self], examples: DataFrame, encoder: Encoder, seed: int
-    ) -> dict[Self, Model]:
-        """Grow one forest that is large enough to contain all members."""
-        largest = cls(max(m.max_depth for m in members), max(m.num_trees for m in members))
-        return dict.fromkeys(members, largest.fit(examples, encoder, seed))
-
-    def extract(self, spark: SparkSession, shared: Model) -> Model:
-        if (shared.getMaxDepth(), shared.getNumTrees) == (self.max_depth, self.num_trees):
-            return shared
-        return subforests.cut(spark, shared, self.max_depth, self.num_trees)
-
-    @classmethod
-    def count_correct(cls, family: Mapping[Self, Model], examples: DataFrame) -> list[int]:
-        (forest,) = set(family.values())
-        sizes = [(member.max_depth, member.num_trees) for member in family]
-        return subforests.count_correct(examples, forest, sizes)
-
 
 @dataclass(frozen=True)
 class Softmax(Learner):
@@ -148,7 +106,6 @@ class Softmax(Learner):
     model_class = LogisticRegressionModel
     default_spec = STANDARDISED
     tuned_settings = ("max_iter", "reg_param", "elastic_net")
-    rows_per_merge = 100_000
 
     def estimator(self, encoder: Encoder, seed: int) -> Estimator:
         return LogisticRegression(
@@ -187,7 +144,6 @@ class Perceptron(Learner):
     model_class = MultilayerPerceptronClassificationModel
     default_spec = STANDARDISED
     tuned_settings = ("hidden_layers", "hidden_units", "max_iter")
-    rows_per_merge = 10_000
 
     def estimator(self, encoder: Encoder, seed: int) -> Estimator:
         hidden = [self.hidden_units] * self.hidden_layers

@@ -1,65 +1,183 @@
 """Scoring with models that other programs, or earlier Spark versions, saved through Spark ML."""
 
-import json
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer, classification
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel, Transformer, classification, feature
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.ml.classifier import confidence
 from skysift.ml.features import RAW
+from skysift.operators import metrics
+from skysift.operators.frames import small_table
 from skysift.schema import FEATURES, PREDICTED
 from skysift.session import map_concurrently
 from skysift.sources import storage
 
-_TUNING_RESULTS = ("CrossValidatorModel", "TrainValidationSplitModel")
+# The class numbers, in order, of a classifier that was saved without its pipeline.
+BARE_CLASSES = ("cloudy", "snowy", "sunny", "thunderstorm", "foggy", "rainy")
 
+# The kinds of classifier that comparisons name, with their settings as Spark ML calls them.
+_KINDS = {
+    "RandomForestClassificationModel": (
+        "forest", {"max_depth": "maxDepth", "num_trees": "numTrees"}
+    ),
+    "LogisticRegressionModel": (
+        "softmax",
+        {"max_iter": "maxIter", "reg_param": "regParam", "elastic_net": "elasticNetParam"},
+    ),
+}
+_FACTS = """model string, kind string, scaling string, max_depth int, num_trees int, max_iter int,
+    reg_param double, elastic_net double, n_settings int, cv_accuracy double"""
+_VERDICT = f"struct<model string, {PREDICTED} string, confidence double>"
+_UNREADABLE = (PySparkException, Py4JJavaError, OSError, LookupError, ValueError)
 
-def load_model(spark: SparkSession, path: str, classes: Sequence[str] = ()) -> PipelineModel:
-    """A saved pipeline, tuning result or classifier, as a pipeline from features to class names.
 
-    Of a tuning result only the winner is read, so its other parts may be missing. A classifier
-    without a pipeline is given the seven raw features. ``classes`` names the predictions, in label
-    order, of any model that does not end by naming them itself.
+@dataclass(frozen=True)
+class SavedModel:
+    """A pipeline from the raw features to class names, and ``facts`` on what the model is."""
+
+    pipeline: PipelineModel
+    facts: dict
+
+
+@dataclass(frozen=True)
+class _Stage:
+    """A saved stage, of which only the description has been read."""
+
+    path: str
+    kind: str
+    settings: dict
+
+    def columns(self, *roles: str) -> set[str]:
+        named = (self.settings.get(role, []) for role in roles)
+        return {name for names in named for name in ([names] if isinstance(names, str) else names)}
+
+    def load(self) -> Transformer:
+        module = classification if self.kind in classification.__all__ else feature
+        return vars(module)[self.kind].load(self.path)
+
+
+def load_model(spark: SparkSession, path: str, classes: Sequence[str] = BARE_CLASSES) -> SavedModel:
+    """Load a saved pipeline, tuning result or classifier.
+
+    Only the stages that the prediction depends on are loaded, so all other files may be missing.
+    A classifier without a pipeline is given the seven raw features, and ``classes`` names its
+    predictions.
     """
-    kind = json.loads(spark.read.text(f"{path}/metadata").first()[0])["class"].rpartition(".")[2]
-    if kind in _TUNING_RESULTS:
-        return load_model(spark, f"{path}/bestModel", classes)
-    stages = PipelineModel.load(path).stages if kind == "PipelineModel" else _assembled(kind, path)
-    if isinstance(stages[-1], IndexToString):
-        return PipelineModel(stages)
+    is_tuned = storage.exists(spark, f"{path}/bestModel")
+    predictor = f"{path}/bestModel" if is_tuned else path
+    stages = list(_stages(spark, predictor))
+    learned = [stage for stage in stages if stage.kind in classification.__all__]
+    if not learned:
+        raise ValueError(
+            f"{path} is not a classifier, or the classifier's description is unreadable"
+        )
+    model, outputs = learned[-1], learned[-1].settings
+
+    if model.path == predictor:
+        encoding = [
+            feature.VectorAssembler(inputCols=list(FEATURES), outputCol=outputs["featuresCol"])
+        ]
+    else:
+        place = stages.index(model)
+        encoding = [stage.load() for stage in _needed(stages[:place], outputs["featuresCol"])]
+        decoders = [stage for stage in stages[place:] if stage.kind == "IndexToString"]
+        classes = decoders[0].settings["labels"] if decoders else ()
     if not classes:
         raise ValueError(f"the model at {path} does not know its class names")
-    naming = IndexToString(inputCol=stages[-1].getPredictionCol(), labels=list(classes))
-    return PipelineModel([*stages, naming])
+    naming = feature.IndexToString(inputCol=outputs["predictionCol"], labels=list(classes))
+
+    kind, settings = _KINDS.get(model.kind, (model.kind, {}))
+    facts = {"kind": kind, "scaling": _scaling(encoding)}
+    facts |= {name: model.settings.get(saved_name) for name, saved_name in settings.items()}
+    if is_tuned and (tuning := _description(spark, path)):
+        facts["n_settings"] = len(tuning["paramMap"]["estimatorParamMaps"])
+        facts["cv_accuracy"] = max(tuning.get("avgMetrics", []), default=None)
+    return SavedModel(PipelineModel([*encoding, model.load(), naming]), facts)
 
 
 def load_models(
-    spark: SparkSession, folder: str, classes: Sequence[str] = ()
-) -> dict[str, PipelineModel]:
-    """Every model that is saved directly in a folder, by name."""
-    listed = storage.list_names(spark, folder)
-    names = [name for name in listed if storage.exists(spark, f"{folder}/{name}/metadata")]
-    if not names:
-        raise FileNotFoundError(f"no models are saved in {folder}")
-    loaded = map_concurrently(spark, lambda n: load_model(spark, f"{folder}/{n}", classes), names)
-    return dict(zip(names, loaded))
-
-
-def score_with_each(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
-    """Each usable row once per ``model`` with that model's class, from a single pass."""
+    spark: SparkSession, folder: str, classes: Sequence[str] = BARE_CLASSES
+) -> dict[str, SavedModel]:
+    """Every model saved directly in a folder, by name. Broken ones are logged and skipped."""
+
+    def attempt(name: str) -> SavedModel | None:
+        try:
+            return load_model(spark, f"{folder}/{name}", classes)
+        except _UNREADABLE as error:
+            logging.getLogger(__name__).warning("skipping the model %s: %.300s", name, error)
+            return None
+
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    names = storage.list_names(spark, folder)
+    loaded = map_concurrently(spark, attempt, names)
+    return {name: model for name, model in zip(names, loaded) if model}
+
+
+def score_with_each(rows: DataFrame, models: Mapping[str, SavedModel]) -> DataFrame:
+    """Each usable row once per ``model``, with its class and ``confidence``, from a single pass."""
     scored, verdicts = RAW.usable(rows), []
-    for name, model in models.items():
-        predicted = F.col(model.stages[-1].getOutputCol()).alias(PREDICTED)
+    for name, saved in models.items():
+        *_, model, naming = saved.pipeline.stages
         verdicts.append(f"verdict_{len(verdicts)}")
-        verdict = F.struct(F.lit(name).alias("model"), predicted).alias(verdicts[-1])
-        scored = model.transform(scored).select(*scored.columns, verdict)
-    return scored.select(*rows.columns, F.inline(F.array(*verdicts)))
+        verdict = F.struct(
+            F.lit(name), naming.getOutputCol(), confidence(model.getProbabilityCol())
+        )
+        verdict = verdict.cast(_VERDICT).alias(verdicts[-1])
+        scored = saved.pipeline.transform(scored).select(*scored.columns, verdict)
+    return scored.select(*rows.columns, F.inline(F.array(*verdicts).cast(f"array<{_VERDICT}>")))
+
+
+def compare_models(rows: DataFrame, models: Mapping[str, SavedModel]) -> DataFrame:
+    """Per model: what it is, how its tuning ended, and its four metrics on the usable rows."""
+    facts = [{"model": name, **saved.facts} for name, saved in models.items()]
+    pairs = metrics.pair_counts(score_with_each(rows, models), ["model"])
+    scores = metrics.overall_scores(pairs, ["model"])
+    return small_table(rows.sparkSession, facts, _FACTS).join(scores, "model")
+
+
+def _description(spark: SparkSession, path: str) -> dict | None:
+    """The JSON that describes a saved object; None if it is missing or unreadable."""
+    parts = [
+        name for name in storage.list_names(spark, f"{path}/metadata") if name.startswith("part-")
+    ]
+    found = storage.read_json(spark, f"{path}/metadata/{parts[0]}") if parts else None
+    return found if isinstance(found, dict) and "class" in found else None
+
+
+def _stages(spark: SparkSession, path: str) -> Iterator[_Stage]:
+    """The readable stages of nested pipelines, in order."""
+    numbered = [
+        (name.partition("_")[0], name) for name in storage.list_names(spark, f"{path}/stages")
+    ]
+    if numbered:
+        for _, name in sorted((int(number), name) for number, name in numbered if number.isdigit()):
+            yield from _stages(spark, f"{path}/stages/{name}")
+    elif found := _description(spark, path):
+        settings = found.get("defaultParamMap", {}) | found.get("paramMap", {})
+        yield _Stage(path, found["class"].rpartition(".")[2], settings)
+
+
+def _needed(stages: Sequence[_Stage], vector: str) -> list[_Stage]:
+    """The stages that make a vector column out of the raw features."""
+    needed, wanted = [], {vector}
+    for stage in reversed(stages):
+        if wanted & (made := stage.columns("outputCol", "outputCols")):
+            needed.insert(0, stage)
+            wanted = wanted - made | stage.columns("inputCol", "inputCols")
+    if missing := wanted - set(FEATURES):
+        raise ValueError(f"no readable stage makes {', '.join(sorted(missing))} from the features")
+    return needed
 
 
-def _assembled(kind: str, path: str) -> list[Transformer]:
-    if kind not in classification.__all__:
-        raise ValueError(f"{path} holds a {kind}, which is not a classifier")
-    model = getattr(classification, kind).load(path)
-    return [VectorAssembler(inputCols=list(FEATURES), outputCol=model.getFeaturesCol()), model]
+def _scaling(encoding: Sequence[Transformer]) -> str:
+    scalers = [stage for stage in encoding if isinstance(stage, feature.StandardScalerModel)]
+    if not scalers:
+        return "raw"
+    return "centred_scaled" if scalers[-1].getWithMean() else "scaled"

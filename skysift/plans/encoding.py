@@ -11,9 +11,11 @@ from skysift.ml.encoder import (
     LABEL,
     RAW_VECTOR,
     Encoder,
-    count_values,
+    count_labels,
     fit_categories,
+    indicators,
     nonzero_slots,
+    with_numbers,
 )
 from skysift.ml.features import RAW, SCALED
 from skysift.ml.learners import FOREST_BINS
@@ -38,7 +40,9 @@ def read_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def _encode_places(spark: SparkSession, data_dir: str) -> DataFrame:
     training, testing = read_sets(spark, data_dir)
-    return fit_categories(RAW.usable(training), PLACE_CATEGORIES).transform(testing)
+    categories = fit_categories(RAW.usable(training), PLACE_CATEGORIES)
+    numbered = with_numbers(testing, categories)
+    return indicators(categories).fit(numbered).transform(numbered)
 
 
 def _with_indicators(rows: str) -> str:
@@ -56,7 +60,7 @@ def _with_indicators(rows: str) -> str:
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of each class, from 0 by falling frequency, with its training rows."""
-    counts = count_values(RAW.usable(read_table(spark, data_dir, "training_set")), CONDITION)
+    counts = count_labels(RAW.usable(read_table(spark, data_dir, "training_set")), CONDITION)
     labels = [{CONDITION: name, "n": counts[name], LABEL: i} for i, name in enumerate(counts)]
     return small_table(spark, labels, f"{CONDITION} string, n bigint, {LABEL} int")
 
@@ -80,7 +84,7 @@ FROM {_TESTING} JOIN {sql.numbering(CONDITION)} USING (weather_condition)
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training numbers of every testing row's city and country; one more for unseen ones."""
-    indices = (F.col(f"{name}_index").cast("int") for name in PLACE_CATEGORIES)
+    indices = (f"{name}_index" for name in PLACE_CATEGORIES)
     return _encode_places(spark, data_dir).select("datetime", *PLACE_CATEGORIES, *indices)
 
 

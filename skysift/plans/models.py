@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from skysift.functions.conditions import CLASSES
 from skysift.ml import inspection
 from skysift.ml.city_forests import CityForests
-from skysift.ml.classifier import Classifier
+from skysift.ml.classifier import Classifier, confidence
 from skysift.ml.features import RAW, SCALED, STANDARDISED
 from skysift.ml.learners import (
     FOREST_GRID,
@@ -103,6 +104,21 @@ def model_persistence(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def export_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save a forest as one Spark ML model, and score the testing rows with plain Spark ML alone."""
+    training, testing = read_sets(spark, data_dir)
+    output = output or new_folder(spark, "classifier")
+    Classifier.fit(training, SCORING_FOREST).save(spark, output)
+    scored = PipelineModel.load(output).transform(RAW.usable(testing))
+    return scored.select(*_IDENTITY, scored["prediction"].cast("int"), PREDICTED, confidence())
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature contributes to a fitted forest."""
+    forest = Classifier.fit(_read_training(spark, data_dir), SCORING_FOREST)
+    return inspection.feature_importances(spark, forest)
+
+
 def forest_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Testing predictions of a forest that also sees city and country, even unseen ones."""
     training, testing = read_sets(spark, data_dir)

@@ -4,10 +4,10 @@ from dataclasses import replace
 from fractions import Fraction
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from skysift.functions.conditions import CLASSES
-from skysift.ml import subforests
 from skysift.ml.classifier import Classifier
 from skysift.ml.encoder import Encoder
 from skysift.ml.examples import cached_examples
@@ -18,7 +18,7 @@ from skysift.operators.sampling import assign_folds
 from skysift.schema import CONDITION, PREDICTED
 from skysift.sources.tables import read_table
 from tests.builders import frame, labelled_rows
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -66,19 +66,22 @@ def test_a_forest_depends_on_the_seed_and_not_on_the_layout(noisy):
     assert predictions(noisy.repartition(5, "humidity"), 1) == first != predictions(noisy, 2)
 
 
-def test_a_cut_forest_has_the_trees_of_one_grown_to_that_depth(spark, noisy):
-    """With every feature open at each split, only the bootstrap is random, and it is shared."""
-    encoder = Encoder.fit(noisy, RAW)
-    with cached_examples(noisy, encoder, Forest()) as examples:
-        deep, shallow = (
-            Forest(depth, 3).estimator(encoder, 1).setFeatureSubsetStrategy("all").fit(examples)
-            for depth in (7, 3)
-        )
-        cut = subforests.cut(spark, deep, depth=3, trees=2)
-        assert [tree.depth for tree in cut.trees] == [3, 3]
-        for trees in zip(cut.trees, shallow.trees):
-            first, second = (tree.transform(examples).select("prediction") for tree in trees)
-            assert rows_of(first) == rows_of(second)
+@pytest.mark.parametrize("categorical", [(), ("city", "country")], ids=["numeric", "with places"])
+@pytest.mark.parametrize("learner", [Forest(), Softmax(max_iter=5)], ids=repr)
+def test_plain_spark_ml_applies_a_saved_classifier(spark, noisy, learner, categorical, tmp_path):
+    spec = replace(learner.default_spec, categorical=categorical)
+    classifier = Classifier.fit(noisy.where("city < 'v'"), learner, spec)
+    classifier.save(spark, str(tmp_path))
+    raw = noisy.select(*spec.numeric, *categorical)
+    plain, own = PipelineModel.load(str(tmp_path)).transform(raw), classifier.predict(raw)
+    assert_same_rows(*(rows_of(scored.select(*raw.columns, PREDICTED)) for scored in (plain, own)))
+
+
+@pytest.mark.parametrize("learner", [Softmax(), Perceptron()], ids=repr)
+def test_gradient_learners_get_a_partition_per_core(spark, noisy, learner):
+    with cached_examples(noisy, Encoder.fit(noisy, STANDARDISED), learner) as examples:
+        tasks = examples.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize(
@@ -99,7 +102,7 @@ def test_stored_fold_models_reproduce_their_scores(spark, noisy, tmp_path, learn
     assert len(loaded.search.correct) == 8
     for (fold, learner), expected in loaded.search.correct.items():
         held_out = assign_folds(noisy, 2).where(F.col("fold") == fold)
-        classifier = loaded.search.fold_classifier(spark, fold, learner)
+        classifier = loaded.search.fold_classifier(fold, learner)
         assert n_correct(classifier.predict(held_out)) == expected
 
 
@@ -121,7 +124,7 @@ def test_held_out_rows_and_their_copies_are_never_learned_from(spark):
     search = cross_validate(frame(spark, rows, "training_set"), [Forest(12, 10)], folds=3)
     assert search.mean_accuracy(search.winner) < 0.3
     with pytest.raises(ValueError, match="no model was kept"):
-        search.fold_classifier(spark, 0, search.winner)
+        search.fold_classifier(0, search.winner)
 
 
 def test_folds_weigh_equally_and_ties_go_to_the_earlier_setting():

@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from skysift.ml.categories import Categories
 from skysift.ml.encoder import Encoder, nonzero_slots
 from skysift.ml.examples import arrange
 from skysift.ml.features import FeatureSpec
@@ -56,16 +57,26 @@ def test_a_loaded_encoder_keeps_unseen_categories_and_refuses_bad_rows(spark, tr
     assert reasons == ["unseen_label", "unseen_label", "bad_feature", "bad_feature"]
 
 
-def test_impossible_requests_are_refused(spark, training, tmp_path, monkeypatch):
+def test_impossible_requests_are_refused(spark, training, tmp_path):
     with pytest.raises(ValueError, match="no usable rows"):
         Encoder.fit(training, replace(SPEC, classes=["other"]))
     with pytest.raises(ValueError, match="cannot also be a feature"):
         replace(SPEC, target="site")
     with pytest.raises(FileNotFoundError):
         Encoder.load(spark, str(tmp_path))
-    monkeypatch.setattr("skysift.ml.encoder.MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="more than 2 different values"):
-        Encoder.fit(training, SPEC)
+    (tmp_path / "notes.txt").write_text("not a model")
+    with pytest.raises(FileExistsError):
+        Encoder.fit(training, SPEC).save(spark, str(tmp_path))
+
+
+def test_any_number_of_categories_is_numbered_by_many_tasks(spark):
+    site = F.lpad(F.least("id", F.lit(1_100_000)).cast("string"), 7, "0")
+    rows = spark.range(1_100_002).select("id", site.alias("site"))
+    categories = Categories.fit(rows, "site")
+    assert categories.size == 1_100_001
+    assert categories.numbers.rows.rdd.getNumPartitions() > 1
+    expected = F.when(F.col("id") < 1_100_000, F.col("id") + 1).otherwise(0)
+    assert categories.attach_to(rows).where(F.col("site_index") == expected).count() == 1_100_002
 
 
 def test_arranging_keeps_every_row_and_spreads_a_flood_of_copies(spark):

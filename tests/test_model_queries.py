@@ -5,13 +5,20 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from skysift.functions.conditions import CLASSES
 from skysift.ml.classifier import Classifier
+from skysift.ml.encoder import Encoder
+from skysift.operators.sampling import assign_folds
 from skysift.plans import models
 from skysift.plans import sql_terms as sql
 from skysift.plans.feed import CLASSIFY_CONDITION_SQL
 from skysift.schema import CONDITION, FEATURES
+from skysift.session import map_concurrently
+from skysift.sources.storage import checkpoint
+from skysift.sources.tables import read_table
+from tests import builders
 from tests.comparison import rows_of, run_sql
 
 MIN_ACCURACY = 0.45
@@ -58,6 +65,12 @@ def forest_scores(spark, sample_dir):
     return rows_of(models.random_forest_cv(spark, sample_dir))
 
 
+@pytest.fixture(scope="module")
+def fold_forests(spark, sample_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("folds"))
+    return folder, models.cv_fold_models(spark, sample_dir, folder).collect()
+
+
 @pytest.mark.parametrize("query", [models.random_forest, models.softmax_regression])
 def test_probabilities_and_accuracy(spark, sample_dir, query):
     rows = rows_of(query(spark, sample_dir))
@@ -86,9 +99,47 @@ def test_forest_per_city(spark, sample_dir):
     assert fmean(row[2] == row[4] for row in rows if row[4]) >= 0.3
 
 
-def test_fold_scores_add_up_to_the_grid_scores(spark, sample_dir, forest_scores):
+def test_all_45_fold_forests_are_plain_models_with_their_own_settings(
+    spark, sample_dir, fold_forests
+):
+    folder, folds = fold_forests
+    training = assign_folds(read_table(spark, sample_dir, "training_set"))
+    examples = checkpoint(Encoder.load(spark, f"{folder}/encoder").encode(training))
+
+    def reload(row) -> tuple:
+        name = f"fold-{row.fold}/max_depth-{row.max_depth}_num_trees-{row.num_trees}"
+        forest = RandomForestClassificationModel.load(f"{folder}/models/{name}")
+        scored = forest.transform(examples.where(examples.fold == row.fold))
+        depth = max(tree.depth for tree in forest.trees[:10])
+        return depth, len(forest.treeWeights), scored.where("prediction = label").count()
+
+    expected = [(row.max_depth, row.num_trees, row.n_correct) for row in folds]
+    assert map_concurrently(spark, reload, folds) == expected
+
+
+def test_an_exported_classifier_numbers_and_names_its_classes(spark, sample_dir):
+    rows = rows_of(models.export_classifier(spark, sample_dir))
+    assert_scores_every_usable_row(rows, sample_dir)
+    numbers = run_sql(sample_dir, f"SELECT number, {CONDITION} FROM {sql.numbering(CONDITION)}")
+    assert {row[3:5] for row in rows} == set(numbers)
+    assert fmean(row[2] == row[4] for row in rows) >= MIN_ACCURACY
+    assert all(1 / 6 <= row[5] <= 1 for row in rows)
+
+
+def test_the_feature_that_tells_the_class_is_the_most_important(spark, tmp_path):
+    training = builders.table("training_set", builders.labelled_rows(300, seed=1))
+    data_dir = builders.write_tables({"training_set": training}, tmp_path)
+    rows = sorted(
+        rows_of(models.forest_feature_importance(spark, data_dir)), key=lambda row: row[3]
+    )
+    assert rows[0][:2] == ("humidity", 300) and rows[0][2] > 0.8
+    assert rows[-2:] == [("latitude", 300, 0, 6), ("longitude", 300, 0, 7)]
+    assert sum(row[2] for row in rows) == pytest.approx(1)
+
+
+def test_fold_scores_add_up_to_the_grid_scores(forest_scores, fold_forests):
     best_mean(forest_scores)
-    folds = models.cv_fold_models(spark, sample_dir).collect()
+    _, folds = fold_forests
     assert (len(folds), len(forest_scores)) == (45, 9)
     for depth, trees, n_rows, mean_accuracy, _ in forest_scores:
         own = [row for row in folds if (row.max_depth, row.num_trees) == (depth, trees)]

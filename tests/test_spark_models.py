@@ -1,7 +1,12 @@
-"""Models saved through plain Spark ML predict the same when the library loads them."""
+"""Saved Spark ML models: those of an earlier Spark version against NumPy, others against Spark."""
 
+import io
+import json
 import shutil
+from collections import defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -10,10 +15,113 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import CrossValidator
 
 from skysift.ml.features import RAW
-from skysift.ml.spark_models import load_model, load_models, score_with_each
+from skysift.ml.spark_models import (
+    BARE_CLASSES,
+    compare_models,
+    load_model,
+    load_models,
+    score_with_each,
+)
 from skysift.plans.encoding import read_sets
 from skysift.schema import CONDITION, FEATURES
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
+
+
+@pytest.fixture(scope="module")
+def saved(sample_dir) -> dict[str, dict[str, bytes]]:
+    """The files of each sample model, by path."""
+    files = defaultdict(dict)
+    for model, path, content in run_sql(
+        sample_dir, "SELECT model, path, file_bytes FROM model_files"
+    ):
+        files[model][path] = content
+    return files
+
+
+def lay_out(models: dict, folder) -> str:
+    for model, files in models.items():
+        for path, content in files.items():
+            (folder / model / path).parent.mkdir(parents=True, exist_ok=True)
+            (folder / model / path).write_bytes(content)
+    return str(folder)
+
+
+def plain_predictions(files: dict[str, bytes], rows: list[dict]) -> list[tuple]:
+    """Class and probability per row, computed from a model's files without Spark."""
+
+    def stage(kind: str) -> tuple[dict, list[dict]]:
+        for path in (path for path in files if path.endswith("metadata/part-00000")):
+            about, folder = json.loads(files[path]), path.removesuffix("metadata/part-00000")
+            if about["class"].endswith(kind) and not path.startswith("estimator"):
+                data = [files[name] for name in files if name.startswith(f"{folder}data/part")]
+                return about["paramMap"], data and pq.read_table(io.BytesIO(data[0])).to_pylist()
+        return {}, []
+
+    def leaf_shares(tree: int, x: np.ndarray) -> np.ndarray:
+        node = nodes[tree, 0]
+        while node["leftChild"] >= 0:
+            left = x[node["split"]["featureIndex"]] <= node["split"]["leftCategoriesOrThreshold"][0]
+            node = nodes[tree, node["leftChild" if left else "rightChild"]]
+        return np.array(node["impurityStats"]) / sum(node["impurityStats"])
+
+    names = stage("VectorAssembler")[0].get("inputCols", FEATURES)
+    features = np.array([[row[name] for name in names] for row in rows])
+    forest, softmax = stage("ForestClassificationModel"), stage("LogisticRegressionModel")
+    if (forest[0] or softmax[0])["featuresCol"] == "scaled_features":
+        settings, (moments,) = stage("StandardScalerModel")
+        centre = np.array(moments["mean"]["values"]) * settings["withMean"]
+        features = (features - centre) / moments["std"]["values"]
+    if nodes := {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in forest[1]}:
+        trees = {tree for tree, _ in nodes}
+        odds = np.array([sum(leaf_shares(tree, x) for tree in trees) for x in features])
+    else:
+        weights = np.reshape(softmax[1][0]["coefficientMatrix"]["values"], (-1, len(names)))
+        logits = features @ weights.T + softmax[1][0]["interceptVector"]["values"]
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    classes = stage("IndexToString")[0].get("labels", BARE_CLASSES)
+    return [(classes[row.argmax()], float(row.max() / row.sum())) for row in odds]
+
+
+def test_models_of_an_earlier_spark_predict_what_their_files_say(
+    spark, sample_dir, saved, tmp_path
+):
+    testing = RAW.usable(read_sets(spark, sample_dir)[1])
+    models, rows = load_models(spark, lay_out(saved, tmp_path)), testing.toArrow().to_pylist()
+    expected = [
+        (*row.values(), name, *verdict)
+        for name, files in saved.items()
+        for row, verdict in zip(rows, plain_predictions(files, rows))
+    ]
+    assert_same_rows(rows_of(score_with_each(testing, models)), expected)
+
+    compared = {row.model: row for row in compare_models(testing, models).collect()}
+    assert compared["forest_bare"][1:10] == ("forest", "raw", 5, 20, *[None] * 5)
+    assert compared["softmax_tuned"][1:9] == ("softmax", "raw", None, None, 1000, 0, 0, 27)
+    assert compared["forest_tuned_scaled"].scaling == "scaled"
+    assert compared["forest_tuned_centred"].scaling == "centred_scaled"
+    assert compared["tree_tuned"][1:] == pytest.approx(compared["forest_tuned"][1:])
+    tuning = json.loads(saved["forest_tuned"]["metadata/part-00000"])
+    assert compared["forest_tuned"].cv_accuracy == max(tuning["avgMetrics"])
+    for name, found in compared.items():
+        n_correct = sum(row[-4] == row[-2] for row in expected if row[-3] == name)
+        assert found.accuracy == n_correct / len(rows)
+
+
+def test_only_the_files_that_a_prediction_needs_matter(spark, sample_dir, saved, tmp_path):
+    def without(model: str, *parts: str) -> dict:
+        return {path: c for path, c in saved[model].items() if not any(p in path for p in parts)}
+
+    # The cut files are deliberately corrupted.
+    damaged = {
+        "spare": without("softmax_tuned", "estimator", "_SUCCESS", "Scaler", "Indexer", "OneHot"),
+        "no scaler": without("forest_tuned_scaled", "Scaler"),
+        "no names": without("softmax_tuned", "IndexToString"),
+        "no assembler": without("softmax_tuned", "Assembler"),
+        "cut weights": {path: content[:900] for path, content in saved["forest_bare"].items()},
+        "cut description": {path: content[:90] for path, content in saved["forest_bare"].items()},
+    }
+    assert list(load_models(spark, lay_out(damaged, tmp_path))) == ["spare"]
+    assert compare_models(read_sets(spark, sample_dir)[1], {}).count() == 0
 
 
 def test_a_bare_classifier_and_a_partly_kept_tuning_result(spark, odd_dir, tmp_path):
@@ -47,12 +155,13 @@ def test_a_bare_classifier_and_a_partly_kept_tuning_result(spark, odd_dir, tmp_p
     models = load_models(spark, str(tmp_path), indexer.labels)
     assert_same_rows(rows_of(score_with_each(testing, models)), expected)
     with pytest.raises(ValueError, match="does not know its class names"):
-        load_model(spark, str(tmp_path / "bare"))
+        load_model(spark, str(tmp_path / "bare"), classes=())
 
 
 def test_anything_but_a_classifier_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        load_models(spark, str(tmp_path))
+        load_models(spark, str(tmp_path / "missing"))
     VectorAssembler().save(str(tmp_path / "assembler"))
     with pytest.raises(ValueError, match="not a classifier"):
-        load_models(spark, str(tmp_path))
+        load_model(spark, str(tmp_path / "assembler"))
+    assert load_models(spark, str(tmp_path)) == {}
