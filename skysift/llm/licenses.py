@@ -2,7 +2,6 @@
 
 import math
 import re
-import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -10,10 +9,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skysift.functions.parsing import ascii_lower
 from skysift.llm.corpus import stored, texts_of
 from skysift.operators.frames import constant, small_table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# In lower-case text, every ASCII character but a letter or a digit parts words.
+_SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+WORD = f"[^{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,8 @@ def _read_words(
     docs: DataFrame, phrases: Mapping[str, str], vocabulary: Sequence[str], stride: int
 ) -> DataFrame:
     """The only pass over the texts. Blocks keep just the words that some template has."""
-    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    # Splitting at the separators is several times faster than extracting the words.
+    parts = F.split(ascii_lower(F.col("text")), f"[{_SEPARATORS}]+")
     words, strides = F.col("words"), F.col("strides")
     places = [_places(words, _words(phrase), label) for phrase, label in phrases.items()]
 
@@ -140,7 +143,7 @@ def _read_words(
     starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(stride))
     return (
         texts_of(docs)
-        .select("doc_id", F.regexp_extract_all(folded, F.lit(WORD), 0).alias("words"))
+        .select("doc_id", F.array_remove(parts, "").alias("words"))
         .select(
             "doc_id",
             F.size(words).cast("long").alias("n_words"),
