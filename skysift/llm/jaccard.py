@@ -4,12 +4,12 @@ A pair is verified only if it shares prefix shingles under all three orders of `
 Large groups never meet in one task and are never expanded into pairs:
 
 1. Equal texts are reduced to one representative.
-2. Each text picks an *anchor*: of the texts that share a rare prefix shingle with it, the one
-   with the least wording of its own. In a group of near copies that is mostly the original.
+2. Each text picks an *anchor*: of the texts that share a rare prefix shingle with it, the most
+   typical one that it could link to. In a group of near copies that is mostly the original.
 3. A text that links to its anchor is *settled*. An anchor's settled texts form one *family* and its
    unsettled texts another. A settled family is connected, at one comparison per text.
-4. What remains is compared in tiles of bounded size: unsettled families within themselves, and any
-   two families as far as their texts share rare prefix shingles.
+4. What remains is compared in tiles of bounded size: an unsettled family within itself, and each
+   family with the texts of all less typical ones that share rare prefix shingles with it.
 
 Words lie between ASCII white space, with A-Z in lower case. A text with too few words is one
 shingle. A null text, or one without words, has none and links with nothing. Rows without an id
@@ -52,7 +52,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     """Every link between different texts. A group of near copies has quadratically many."""
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         members, profiles = _profile(docs, similarity, store)
-        families = store(_anchors(profiles, store).select("doc_id", _family(F.lit(False))))
+        anchors = _anchors(profiles, similarity, store)
+        families = store(anchors.select("doc_id", _family(F.lit(False))))
         links = _compare_families(profiles, families, similarity, Tile.all_links, store)
         return SimilarPairs(stored(members, "copies"), stored(links, "links"))
 
@@ -61,7 +62,7 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     """``doc_id, n_shingles, component_id``: the smallest id that a document reaches by links."""
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         members, profiles = _profile(docs, similarity, store)
-        families = store(_settle(profiles, _anchors(profiles, store), similarity))
+        families = store(_settle(profiles, _anchors(profiles, similarity, store), similarity))
         anchored = families.where("family.settled").select("doc_id", "family.anchor")
         others = _compare_families(profiles, families, similarity, Tile.spanning_links, store)
         links = others.select("left_id", "right_id").union(anchored)
@@ -102,32 +103,50 @@ def _profile(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[Dat
 
 
 def _family(settled: Column) -> Column:
-    return F.struct("anchor", settled.alias("settled")).alias("family")
+    return F.struct("merit", "anchor", settled.alias("settled")).alias("family")
 
 
-def _anchors(profiles: DataFrame, store: Store) -> DataFrame:
-    """``doc_id, anchor`` for every text that shares a rare prefix shingle with another."""
-    # The share of unique shingles leads, and a hash breaks ties, all in one number.
-    oddness = F.shiftleft(F.floor(F.col("n_unique") * 2**16 / F.col("n_shingles")), 44)
-    postings = profiles.where(F.col("text").isNotNull()).select(
-        "doc_id",
-        (oddness + F.pmod(F.xxhash64("doc_id"), F.lit(2**44))).alias("oddness"),
-        F.explode("rare_prefix").alias("token"),
+def _postings(profiles: DataFrame, *columns: str | Column) -> DataFrame:
+    """A row per rare prefix ``token``, with the ``size`` of its text's set.
+
+    ``reach`` is the most that the text can share with another whose first shared shingle this is.
+    """
+    reach = F.col("n_shingles") - F.col("n_unique") - F.col("position")
+    return profiles.select("*", F.posexplode("rare_prefix").alias("position", "token")).select(
+        "doc_id", "token", F.col("n_shingles").alias("size"), reach.alias("reach"), *columns
     )
+
+
+def _is_feasible(similarity: Similarity) -> Column:
+    """The length and positional filters, for a posting beside ``other_size, other_reach``."""
+    most_shared = F.least("reach", "other_reach")
+    return similarity.is_reached(most_shared, F.col("size"), F.col("other_size"))
+
+
+def _anchors(profiles: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """``doc_id, anchor`` and its ``merit``, for every text that shares a rare prefix shingle."""
+    # Typicality leads and a hash breaks ties, all in one number.
+    tie_break = F.pmod(F.xxhash64("doc_id"), F.lit(2**40))
+    merit = (F.shiftleft(F.floor(F.col("typicality") * 2**16), 40) + tie_break).alias("merit")
     best = store(
-        postings.groupBy("token")
+        _postings(profiles, merit)
+        .groupBy("token")
         .agg(
-            F.min_by("doc_id", "oddness").alias("anchor"),
-            F.min("oddness").alias("oddness"),
+            F.max("merit").alias("merit"),
+            F.max_by("doc_id", "merit").alias("anchor"),
+            F.max_by("size", "merit").alias("other_size"),
+            F.max_by("reach", "merit").alias("other_reach"),
             F.count("*").alias("n_texts"),
         )
         .where(F.col("n_texts") > 1)
     )
+    # A text that can link to none of its anchors still takes the best, to be compared in company.
+    preference = F.col("merit") + F.when(_is_feasible(similarity), 2**62).otherwise(0)
     return (
-        postings.drop("oddness")
+        _postings(profiles)
         .join(best, "token")
         .groupBy("doc_id")
-        .agg(F.min_by("anchor", "oddness").alias("anchor"))
+        .agg(*(F.max_by(name, preference).alias(name) for name in ("anchor", "merit")))
     )
 
 
@@ -161,28 +180,42 @@ def _settle(profiles: DataFrame, anchors: DataFrame, similarity: Similarity) ->
 
 
 def _encounters(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """``doc_id, weight, family, other``: each text with the families that may hold a new link."""
-    postings = texts.select(
-        "doc_id", "weight", "family", "n_shingles", "n_unique", F.posexplode("rare_prefix")
-    ).select(
-        *("doc_id", "weight", "family", "n_shingles"),
-        F.col("col").alias("token"),
-        (F.col("n_shingles") - F.col("n_unique") - F.col("pos")).alias("reach"),
-    )
+    """``doc_id, weight, label, host, side``: where each text may still find a new link.
+
+    The more typical of two families is the host, on side 1. Its guests from all other families
+    share side -1, so a large family is sent once however many small ones it meets. An unsettled
+    family also meets itself, on side 0.
+
+    The smaller text of a link has their first shared shingle *early*: with enough reach to link to
+    a text of its own size. Postings ask only the families that have their token early, and those
+    answer, so texts that merely share a common passage never meet.
+    """
+
+    def meeting(own: str, other: str) -> list[Column]:
+        side = F.when(F.col(own) > F.col(other), 1).when(F.col(own) < F.col(other), -1).otherwise(0)
+        return [F.greatest(own, other).alias("host"), side.alias("side")]
+
+    label = F.when(F.col("family.settled"), F.col("family.anchor")).otherwise(F.col("doc_id"))
+    postings = _postings(texts, "weight", "family", label.alias("label"))
+    is_early = similarity.is_reached(F.col("reach"), F.col("size"), F.col("size"))
     holders = store(
-        postings.groupBy("token", F.col("family").alias("other")).agg(
-            F.min("n_shingles").alias("least_size"),
-            F.max("reach").alias("most_reach"),
+        postings.where(is_early)
+        .groupBy("token", F.col("family").alias("other"))
+        .agg(
+            F.min("size").alias("other_size"),
+            F.max("reach").alias("other_reach"),
             F.count("*").alias("n_texts"),
         )
     )
-    is_open = (F.col("family") != F.col("other")) | ~F.col("other.settled") & (F.col("n_texts") > 1)
-    most_shared = F.least("reach", "most_reach")
-    is_feasible = similarity.is_reached(most_shared, F.col("n_shingles"), F.col("least_size"))
+    has_relatives = F.col("n_texts") > is_early.cast("int")
+    is_open = (F.col("family") != F.col("other")) | ~F.col("other.settled") & has_relatives
+    asking = store(postings.join(holders, "token").where(is_open & _is_feasible(similarity)))
+    asked = asking.select("token", "other", *meeting("other", "family")).distinct()
+    asked = store(asked.withColumnRenamed("other", "family"))
+    answering = postings.where(is_early).join(asked, ["token", "family"])
     return (
-        postings.join(holders, "token")
-        .where(is_open & is_feasible)
-        .select("doc_id", "weight", "family", "other")
+        asking.select("doc_id", "weight", "label", *meeting("family", "other"))
+        .union(answering.select("doc_id", "weight", "label", "host", "side"))
         .distinct()
     )
 
@@ -194,30 +227,25 @@ def _compare_families(
     find_links: Callable[[Tile], pa.Table],
     store: Store,
 ) -> DataFrame:
-    """Cut both sides of every pair of families into chunks and search each pair of chunks."""
+    """Cut each side at every host into chunks, and search each pair of chunks that face."""
     comparable = profiles.where(F.col("text").isNotNull())
     weighed = comparable.withColumn("weight", F.octet_length("text") + _BYTES_PER_ROW)
     encounters = store(_encounters(weighed.join(families, "doc_id"), similarity, store))
 
-    sides = encounters.groupBy("family", "other").agg(F.ceil(F.sum("weight") / TILE_SIDE_BYTES))
-    chunk_counts = store(
-        sides.toDF("family", "other", "n_chunks").join(
-            sides.toDF("other", "family", "n_other_chunks"), ["family", "other"]
-        )
-    )
-    own = F.struct("family", F.pmod(F.xxhash64("doc_id"), "n_chunks").alias("chunk"))
-    faced = F.struct(F.col("other").alias("family"), F.col("other_chunk").alias("chunk"))
+    n_chunks = F.ceil(F.sum("weight") / TILE_SIDE_BYTES).alias("n_chunks")
+    sides = encounters.groupBy("host", "side").agg(n_chunks)
+    opposite = sides.select("host", -F.col("side"), "n_chunks").toDF("host", "side", "n_faced")
+    own = F.array("side", F.pmod(F.xxhash64("doc_id"), "n_chunks"))
+    faced = F.array(-F.col("side"), "faced_chunk")
     return (
-        encounters.join(chunk_counts, ["family", "other"])
+        encounters.join(store(sides.join(opposite, ["host", "side"])), ["host", "side"])
         .join(comparable, "doc_id")
-        .withColumn("other_chunk", F.explode(F.sequence(F.lit(0), F.col("n_other_chunks") - 1)))
+        .withColumn("faced_chunk", F.explode(F.sequence(F.lit(0), F.col("n_faced") - 1)))
         .select(
             *comparable.columns,
-            F.when(F.col("family.settled"), F.col("family.anchor"))
-            .otherwise(F.col("doc_id"))
-            .alias("label"),
+            "label",
             F.when(own < faced, -1).when(own > faced, 1).otherwise(0).alias("side"),
-            F.to_json(F.sort_array(F.array(own, faced))).alias("tile"),
+            F.to_json(F.struct("host", F.least(own, faced), F.greatest(own, faced))).alias("tile"),
         )
         .groupBy("tile")
         .applyInArrow(

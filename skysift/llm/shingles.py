@@ -31,6 +31,7 @@ _PROFILES = pa.schema(
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
         "n_unique": pa.int64(),
+        "typicality": pa.float64(),
         "rare_prefix": pa.list_(pa.int64()),
         "common_prefix": pa.list_(pa.int32()),
         "hashed_prefix": pa.list_(pa.int32()),
@@ -71,7 +72,8 @@ def prefix_profiles(texts: DataFrame, wanted: DataFrame, similarity: Similarity)
     """Profile the ``texts`` (``doc_id, digest, text``) in ``wanted`` (``doc_id, digest, size``).
 
     Gives ``doc_id, n_shingles, n_unique``, and for a text that could have a link, its three
-    prefixes and the text; they are null otherwise.
+    prefixes and the text; they are null otherwise. ``typicality``, the mean log frequency of a
+    text's rarest shingles, is highest for the original of a group of near copies.
 
     The texts are shuffled once, into blocks of bounded size. Each block sends its distinct
     shingles, four bytes and a count each, to the shards that own them and gets back the totals of
@@ -192,12 +194,16 @@ def _profile_block(
     lengths = similarity.prefix_length(hashes.lengths) - n_unique
 
     rare, common, hashed = ([None] * len(hashes) for _ in range(3))
+    typicality = np.zeros(len(hashes))
     for row in np.flatnonzero(lengths > 0):
-        rarest_first = shared[row][np.argsort(shared_frequencies[row], kind="stable")]
+        order = np.argsort(shared_frequencies[row], kind="stable")
+        rarest_first, least_frequencies = shared[row][order], shared_frequencies[row][order]
+        prefix_length = lengths[row] + n_unique[row]
+        typicality[row] = np.log(least_frequencies[: lengths[row]]).sum() / prefix_length
         rare[row] = rarest_first[: lengths[row]]
         # These two only veto candidates, for which half of a hash is enough.
         common[row] = rarest_first[-lengths[row] :].astype(np.int32)
         hashed[row] = shared[row][: lengths[row]].astype(np.int32)
     kept_texts = texts.take(pa.array(np.arange(len(texts)), mask=lengths <= 0))
-    columns = [doc_ids, hashes.lengths, n_unique, rare, common, hashed, kept_texts]
+    columns = [doc_ids, hashes.lengths, n_unique, typicality, rare, common, hashed, kept_texts]
     return pa.table(columns, schema=_PROFILES)

@@ -82,24 +82,41 @@ def test_every_link_between_different_texts_is_listed_once(spark, texts, monkeyp
     assert sorted(rows_of(pairs.links)) == all_links(representatives, Similarity())
 
 
-def test_a_third_of_near_copies_costs_no_more_than_one_comparison_each(spark, monkeypatch):
-    chooser = random.Random(5)
-    original = prose(chooser, 100)
-    near = [[*original[: n % 100], f"x{n}", *original[n % 100 + 1 :]] for n in range(2000)]
-    made = [*near, *[original] * 2000, *(prose(chooser, 100) for _ in range(2000))]
-    encounters, sent_to_tiles = jaccard._encounters, []
+@pytest.fixture
+def sent_to_tiles(monkeypatch) -> list[int]:
+    """For each run, how often a text needed more than the comparison with its anchor."""
+    encounters, counts = jaccard._encounters, []
 
     def counting(*arguments):
         rows = encounters(*arguments)
-        sent_to_tiles.append(rows.count())
+        counts.append(rows.count())
         return rows
 
     monkeypatch.setattr(jaccard, "_encounters", counting)
+    return counts
+
+
+def test_large_groups_of_copies_cost_one_comparison_each(spark, sent_to_tiles):
+    """The near copies repeat their edits, so that none has a shingle of its own."""
+    chooser = random.Random(5)
+    original = prose(chooser, 100)
+    edits = [chooser.sample(range(100), 2) for _ in range(2000)]
+    near = [["x" if at in places else word for at, word in enumerate(original)] for places in edits]
+    made = [*near, *[original] * 2000, *(prose(chooser, 100) for _ in range(2000))]
     found = jaccard.similarity_components(documents(spark, list(enumerate(map(" ".join, made)))))
     assert sorted(rows_of(found)) == [(n, 96, 0 if n < 4000 else n) for n in range(6000)]
     assert sent_to_tiles == [0]
 
 
+def test_pairs_that_share_a_long_passage_do_not_meet_each_other(spark, sent_to_tiles):
+    chooser = random.Random(6)
+    passage, endings = prose(chooser, 84), [prose(chooser, 20) for _ in range(500)]
+    made = [[*passage, f"x{n}", *end, last] for n, end in enumerate(endings) for last in "ab"]
+    found = jaccard.similarity_components(documents(spark, list(enumerate(map(" ".join, made)))))
+    assert sorted(rows_of(found)) == [(n, 102, n - n % 2) for n in range(1000)]
+    assert sent_to_tiles == [0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A  B"), (2, "A  B"), (None, "a b"), (5, None), (6, None), (7, "c")]
     docs = documents(spark, rows)
