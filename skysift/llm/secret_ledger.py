@@ -24,6 +24,8 @@ from skysift.llm.corpus import compacted, scratch_tables, stored, whole_text
 from skysift.llm.secret_rules import RULES, Rule
 from skysift.sources.tables import read_stored
 
+MARK = "[REDACTED]"
+
 _FINDING = pa.struct({"start": pa.int64(), "end": pa.int64(), "rule": pa.string()})
 _ENTRIES = pa.schema(
     {"blob_id": pa.binary(), "rules": pa.list_(pa.string()), "findings": pa.list_(_FINDING)}
@@ -48,7 +50,7 @@ class SecretLedger:
         return self._with_findings(versions, keys).select("row.*", "findings")
 
     def redact(
-        self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), mark: str = "[REDACTED]"
+        self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), mark: str = MARK
     ) -> DataFrame:
         """Scan, and give all rows and columns with each stretch of secrets replaced by ``mark``."""
         self.update(versions, keys)

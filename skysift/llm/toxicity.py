@@ -22,7 +22,7 @@ from skysift.llm.examples import SampleBound, draw_examples
 from skysift.llm.words import numbered, numbers_in, plain_words
 
 _COUNTS = "terms array<long>, counts array<long>"
-_VERDICT = "score double, evidence array<struct<doc_id long, label int, cosine double>>"
+_ASSESSMENT = "score double, evidence array<struct<doc_id long, label int, cosine double>>"
 # A neighbour votes with its cosine over its distance plus this, against one vote for harmlessness.
 _LEAST_DISTANCE = 0.1
 
@@ -57,13 +57,13 @@ class ToxicityModel:
     calibration: Calibration
     settings: ToxicitySettings
 
-    def judge(self, text: Column | str = "text") -> Column:
+    def assess(self, text: Column | str = "text") -> Column:
         """A struct of the calibrated ``score`` and the nearest examples as ``evidence``.
 
         It depends on the whole text alone; null is empty. Equally near examples count in the
         order of the index, which their texts decide.
         """
-        return text_function(self._judge, _VERDICT, text)
+        return text_function(self._assess, _ASSESSMENT, text)
 
     def vectors(self, texts: pa.Array) -> SparseRows:
         """The texts' TF-IDF vectors, of unit length."""
@@ -75,7 +75,7 @@ class ToxicityModel:
         labels = np.append(self.example_labels, 0)[rows]
         return (votes * labels).sum(axis=1) / (votes.sum(axis=1) + 1)
 
-    def _judge(self, texts: pa.Array) -> pa.Array:
+    def _assess(self, texts: pa.Array) -> pa.Array:
         rows, cosines = self.index.search(self.vectors(texts), self.settings.neighbours)
         shown = (rows != NO_ROW) & (np.arange(rows.shape[1]) < self.settings.evidence)
         evidence = structs(
@@ -126,12 +126,12 @@ def train_toxicity_model(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, evidence`` for every row, repeated or without id alike."""
-    return docs.select("doc_id", model.judge().alias("verdict")).select("doc_id", "verdict.*")
+    return docs.select("doc_id", model.assess().alias("found")).select("doc_id", "found.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose score is below the threshold. Nothing is shuffled."""
-    return docs.where(model.judge()["score"] < threshold)
+    return docs.where(model.assess()["score"] < threshold)
 
 
 def _nominated(counts: SparseRows, labels: np.ndarray, each: int) -> tuple[np.ndarray, SparseRows]:
