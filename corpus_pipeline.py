@@ -13,7 +13,7 @@ from skysift.llm.corpus import scratch_tables, stored
 from skysift.llm.decontamination import drop_contaminated
 from skysift.llm.jaccard import drop_near_duplicates
 from skysift.llm.packing import pack_pieces
-from skysift.llm.secret_ledger import SecretLedger
+from skysift.llm.secret_ledger import MARK, SecretLedger
 from skysift.llm.toxicity import drop_toxic
 from skysift.sources import storage
 
@@ -37,9 +37,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets replaced by a mark and ``n_chars`` counted anew."""
+    """Keep every row, with its secrets replaced by a mark; then its ``n_chars`` is counted anew."""
     redacted = SecretLedger(storage.new_folder(spark, "ledger")).redact(docs)
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    recounted = F.when(F.col("text").contains(MARK), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
