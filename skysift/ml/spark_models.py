@@ -33,7 +33,7 @@ _KINDS = {
 }
 _FACTS = """model string, kind string, scaling string, max_depth int, num_trees int, max_iter int,
     reg_param double, elastic_net double, n_settings int, cv_accuracy double"""
-_VERDICT = f"struct<model string, {PREDICTED} string, confidence double>"
+_ANSWER = f"struct<model string, {PREDICTED} string, confidence double>"
 _UNREADABLE = (PySparkException, Py4JJavaError, OSError, LookupError, ValueError)
 
 
@@ -122,16 +122,13 @@ def load_models(
 
 def score_with_each(rows: DataFrame, models: Mapping[str, SavedModel]) -> DataFrame:
     """Each usable row once per ``model``, with its class and ``confidence``, from a single pass."""
-    scored, verdicts = RAW.usable(rows), []
-    for name, saved in models.items():
+    scored, answers = RAW.usable(rows), [f"answer_{number}" for number in range(len(models))]
+    for column, (name, saved) in zip(answers, models.items()):
         *_, model, naming = saved.pipeline.stages
-        verdicts.append(f"verdict_{len(verdicts)}")
-        verdict = F.struct(
-            F.lit(name), naming.getOutputCol(), confidence(model.getProbabilityCol())
-        )
-        verdict = verdict.cast(_VERDICT).alias(verdicts[-1])
-        scored = saved.pipeline.transform(scored).select(*scored.columns, verdict)
-    return scored.select(*rows.columns, F.inline(F.array(*verdicts).cast(f"array<{_VERDICT}>")))
+        parts = F.lit(name), naming.getOutputCol(), confidence(model.getProbabilityCol())
+        answer = F.struct(*parts).cast(_ANSWER).alias(column)
+        scored = saved.pipeline.transform(scored).select(*scored.columns, answer)
+    return scored.select(*rows.columns, F.inline(F.array(*answers).cast(f"array<{_ANSWER}>")))
 
 
 def compare_models(rows: DataFrame, models: Mapping[str, SavedModel]) -> DataFrame:
