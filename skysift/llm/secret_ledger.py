@@ -141,18 +141,26 @@ def _scan_blobs(
 
 
 def _without(text: Column, findings: Column, mark: str) -> Column:
-    """The text with one mark for each stretch of overlapping findings, sorted by start."""
-    readable = whole_text(text)
+    """The text with one mark for each stretch of overlapping findings, sorted by start.
 
-    def skip(done: Column, found: Column) -> Column:
-        gap = F.substr(readable, done["end"] + 1, found["start"] - done["end"])
-        kept = F.when(found["start"] >= done["end"], F.concat(done["text"], gap, F.lit(mark)))
-        end = F.greatest(done["end"], found["end"])
-        return F.struct(kept.otherwise(done["text"]).alias("text"), end.alias("end"))
+    Spark finds a code point by counting from the start of the text, so cutting it there at every
+    finding would take quadratic time. Only texts with findings are sent to Python.
+    """
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(readable, done["end"] + 1))
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), found.to_pylist())
+        cleaned = [text and mark.join(_between(text, spans)) for text, spans in rows]
+        return pa.array(cleaned, pa.string())
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    redacted = F.aggregate(findings, nothing, skip, finish)
-    return F.when(F.size(findings) == 0, text).otherwise(redacted)
+    return F.coalesce(redacted(F.when(F.size(findings) > 0, whole_text(text)), findings), text)
+
+
+def _between(text: str, findings: list[dict]) -> Iterator[str]:
+    """The parts of the text before, between and after its stretches of findings."""
+    done = 0
+    for found in findings:
+        if found["start"] >= done:
+            yield text[done : found["start"]]
+        done = max(done, found["end"])
+    yield text[done:]

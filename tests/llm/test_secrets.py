@@ -105,5 +105,11 @@ def test_redaction_covers_overlapping_findings_and_keeps_the_rest(spark, ledger)
     assert sorted(row[:2] for row in rows_of(redacted)) == expected
 
 
+def test_a_long_list_of_secrets_is_redacted_whole(spark, ledger):
+    lines = range(50_000)
+    docs = documents(spark, [(1, "".join(f"é{n} {n:032x}\n" for n in lines))])
+    assert ledger.redact(docs, mark="#").first().text == "".join(f"é{n} #\n" for n in lines)
+
+
 def test_no_rows_have_no_findings(spark, ledger):
     assert ledger.scan(documents(spark, [])).count() == 0
