@@ -22,11 +22,12 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skysift.functions.parsing import quoted
 from skysift.llm.components import connected_components
-from skysift.llm.corpus import Store, identified, scratch_tables, stored, texts_of
+from skysift.llm.corpus import Store, identified, scratch_tables, stored, texts_of, whole_text
 from skysift.llm.shingles import CHECKED_PREFIXES, Similarity, prefix_profiles
 from skysift.llm.tiles import LINK_COLUMNS, Tile
 from skysift.llm.words import as_bytes
@@ -80,15 +81,30 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for the document with the smallest id of each component."""
+    """One row, with all its columns, for the document with the smallest id of each component.
+
+    Of rows that share that id, the one whose text was compared stays. Should several have that
+    text, their other columns decide, as JSON text: the least stays.
+    """
     firsts = similarity_components(docs, similarity).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(firsts.select("doc_id"), "doc_id", "semi").dropDuplicates(["doc_id"])
+    others = F.to_json(F.col("row").dropFields("text"))
+    compared_first = Window.partitionBy("doc_id").orderBy(_digest(whole_text("row.text")), others)
+    return (
+        docs.join(firsts.select("doc_id"), "doc_id", "semi")
+        .select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
+        .withColumn("turn", F.row_number().over(compared_first))
+        .where(F.col("turn") == 1)
+        .select("row.*")
+    )
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
 def _profile(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
     """Every document's representative, and the representatives' prefix profiles."""
-    digest = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
-    texts = texts_of(identified(docs)).withColumn("digest", digest)
+    texts = texts_of(identified(docs)).withColumn("digest", _digest("text"))
     digests = store(
         texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
         .groupBy("doc_id")

@@ -1,5 +1,6 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import hashlib
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -8,6 +9,7 @@ import pytest
 
 from skysift.llm import jaccard
 from skysift.llm.shingles import Similarity
+from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -125,5 +127,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(row[:2] for row in rows_of(kept)) == [(2, "A  B"), (5, None), (6, None), (7, "c")]
 
 
+def test_of_rows_that_share_an_id_the_compared_one_stays(spark):
+    compared, other = sorted(["a b", "c d"], key=lambda t: hashlib.sha256(t.encode()).digest())
+    rows = [("x", 1, other), ("z", 1, compared), ("y", 1, compared), ("x", 2, other)]
+    docs = frame(spark, rows, "turn string, doc_id long, text string").coalesce(1)
+    assert sorted(rows_of(jaccard.drop_near_duplicates(docs))) == [rows[3], rows[2]]
+
+
 def test_no_documents_have_no_components(spark):
     assert jaccard.similarity_components(documents(spark, [])).count() == 0
