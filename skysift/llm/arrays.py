@@ -7,12 +7,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.llm.corpus import whole_text
 
 CHUNK_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -101,6 +102,16 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def use_chunk_sized_batches(spark: SparkSession) -> None:
+    """Have the session send Python one chunk at a time, unless it names a batch size itself.
+
+    A task holds each batch several times over, outside the JVM's heap, and gains nothing from one
+    that is larger than a chunk.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a task works on about ``CHUNK_BYTES`` of text at a time."""
     for batch in batches:

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.llm.arrays import use_chunk_sized_batches
 from skysift.llm.decontamination import benchmark_overlap
 from skysift.llm.jaccard import similarity_components
 from skysift.llm.language import identify_languages, train_language_model
@@ -34,7 +35,8 @@ _WORDS_SQL = f"regexp_extract_all({_FOLDED_SQL}, '{WORD}')"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
+    """One of the corpus tables. A session that names no Arrow batch size gets one fit for text."""
+    use_chunk_sized_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
