@@ -28,13 +28,15 @@ from pyspark.sql import functions as F
 from skysift.functions.parsing import quoted
 from skysift.llm.components import connected_components
 from skysift.llm.corpus import Store, identified, scratch_tables, stored, texts_of, whole_text
-from skysift.llm.shingles import CHECKED_PREFIXES, Similarity, prefix_profiles
+from skysift.llm.shingles import BLOCK_BYTES, CHECKED_PREFIXES, Similarity, prefix_profiles
 from skysift.llm.tiles import LINK_COLUMNS, Tile
 from skysift.llm.words import as_bytes
 
 # Each side of a tile holds about this much text, where every text counts for a little extra.
 TILE_SIDE_BYTES = 2**20
 _BYTES_PER_ROW = 512
+# An id and a digest, which even an empty text brings to its block.
+_KEY_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -106,10 +108,17 @@ def _profile(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[Dat
     """Every document's representative, and the representatives' prefix profiles."""
     texts = texts_of(identified(docs)).withColumn("digest", _digest("text"))
     digests = store(
-        texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
+        texts.select("doc_id", "digest", (F.octet_length("text") + _KEY_BYTES).alias("size"))
         .groupBy("doc_id")
-        .agg(F.min("digest").alias("digest"), F.max("size").alias("size"))
+        .agg(
+            F.min("digest").alias("digest"),
+            F.sum("size").alias("size"),
+            (F.sum("size") - F.max("size")).alias("repeated_size"),
+        )
     )
+    # Equal rows share a block. Removing them takes a shuffle, which pays only if they overfill one.
+    if not digests.where(F.col("repeated_size") > BLOCK_BYTES).isEmpty():
+        texts = texts.distinct()
     firsts = store(
         digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.sum("size").alias("size"))
     )

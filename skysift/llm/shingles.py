@@ -90,10 +90,11 @@ def prefix_profiles(texts: DataFrame, wanted: DataFrame, similarity: Similarity)
     def profile(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _profile_block(block, totals, similarity, n_blocks)
 
+    block_number = F.pmod(F.xxhash64("doc_id", "digest"), F.lit(n_blocks)).cast("int")
     # Rows without a text tell a block which of its texts are wanted, which saves a join's shuffle.
     blocks = (
         texts.unionByName(wanted.drop("size"), allowMissingColumns=True)
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
+        .withColumn("block", block_number)
         .groupBy("block")
     )
     shards = blocks.applyInArrow(count, _COUNTS).groupBy("shard")

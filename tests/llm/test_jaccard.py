@@ -134,5 +134,19 @@ def test_of_rows_that_share_an_id_the_compared_one_stays(spark):
     assert sorted(rows_of(jaccard.drop_near_duplicates(docs))) == [rows[3], rows[2]]
 
 
+def test_a_flood_of_one_row_does_not_fill_a_block(spark, monkeypatch):
+    profile, counts = jaccard.prefix_profiles, []
+
+    def counting(texts, *rest):
+        counts.append(texts.count())
+        return profile(texts, *rest)
+
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(jaccard, "prefix_profiles", counting)
+    docs = documents(spark, [(1, "a b"), (3, "c"), *[(2, "A b")] * 1000])
+    assert sorted(rows_of(jaccard.similarity_components(docs))) == [(1, 1, 1), (2, 1, 1), (3, 1, 3)]
+    assert counts == [3]
+
+
 def test_no_documents_have_no_components(spark):
     assert jaccard.similarity_components(documents(spark, [])).count() == 0
