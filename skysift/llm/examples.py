@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysift.llm.corpus import Store, texts_of
+from skysift.llm.jaccard import similarity_components
+from skysift.llm.shingles import Similarity
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,11 @@ class SampleBound:
 
 
 def draw_examples(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound, store: Store
+    docs: DataFrame,
+    labels: DataFrame,
+    bound: SampleBound,
+    store: Store,
+    near_copies: Similarity | None = None,
 ) -> DataFrame:
     """Sample the documents that ``labels`` (``doc_id, label``) names, evenly over the classes.
 
@@ -29,6 +35,8 @@ def draw_examples(
     large group of them cannot crowd the sample. Rows without an id or a label take no part.
 
     Only hashes and sizes are shuffled to make the choice; a second scan fetches the chosen texts.
+    With ``near_copies``, all labelled texts are first joined by that similarity, and each group
+    counts as one text per label.
     """
     texts = texts_of(docs).withColumn("draw", F.xxhash64("text"))
     candidates = store(
@@ -38,6 +46,8 @@ def draw_examples(
         .groupBy("label", "draw")
         .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"))
     )
+    if near_copies is not None:
+        candidates = store(_one_per_group(candidates, texts, near_copies, store))
     classes = store(candidates.groupBy("label").agg(F.count("*").alias("population")))
 
     # A uniform draw times the size of the class is about the text's rank in its class.
@@ -55,3 +65,19 @@ def draw_examples(
         .select("doc_id", "draw", "label", "weight")
     )
     return texts.join(F.broadcast(store(chosen)), ["doc_id", "draw"]).distinct()
+
+
+def _one_per_group(
+    candidates: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Per label and group of near copies, the candidate with the least hash."""
+    # Texts go by their hashes, because different texts can share an id.
+    labelled = texts.join(candidates, ["doc_id", "draw"], "semi")
+    labelled = store(labelled.select(F.col("draw").alias("doc_id"), "text"))
+    groups = similarity_components(labelled, similarity).withColumnRenamed("doc_id", "draw")
+    return (
+        candidates.join(groups, "draw")
+        .groupBy("label", "component_id")
+        .agg(F.min(F.struct("draw", "doc_id", "size")).alias("first"))
+        .select("label", "first.*")
+    )

@@ -1,16 +1,17 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a text toxic, and among all its words they hardly move a cosine. So the vectors
-span only the terms that the examples show to depend on the label. A text without any such term has
-no neighbours and gets the score of the examples that have none.
+span only the terms that the examples show to depend on the label. A text without any such term is
+compared over all its words instead. A group of near copies counts as one example.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +20,14 @@ from skysift.llm.block_max import NO_ROW, BlockMaxIndex, SparseRows
 from skysift.llm.calibration import Calibration
 from skysift.llm.corpus import scratch_tables, texts_of
 from skysift.llm.examples import SampleBound, draw_examples
+from skysift.llm.full_scan import FullScanIndex
+from skysift.llm.shingles import Similarity
 from skysift.llm.words import numbered, numbers_in, plain_words
 
-_COUNTS = "terms array<long>, counts array<long>"
+_COUNTS = "terms array<int>, counts array<int>"
 _ASSESSMENT = "score double, evidence array<struct<doc_id long, label int, cosine double>>"
+_BY_DRAW = [("draw", "ascending"), ("label", "ascending")]
+_EXAMPLES_PER_STEP = 1024
 # A neighbour votes with its cosine over its distance plus this, against one vote for harmlessness.
 _LEAST_DISTANCE = 0.1
 
@@ -43,19 +48,26 @@ class ToxicitySettings:
     terms_per_example: int = 2
     neighbours: int = 15
     evidence: int = 3
+    near_copies: Similarity = Similarity()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chosen terms, their inverse document frequencies, and the indexed examples."""
+    """The chosen terms, their inverse document frequencies, and the indexed examples.
+
+    ``fallback`` judges the texts that have none of the terms. It holds the same examples in the
+    same order, over all their words. ``label_weights`` scales the harmless and the toxic votes.
+    """
 
     vocabulary: pa.Array
     idf: np.ndarray
-    index: BlockMaxIndex
+    index: BlockMaxIndex | FullScanIndex
     example_ids: np.ndarray
     example_labels: np.ndarray
     calibration: Calibration
     settings: ToxicitySettings
+    label_weights: tuple[float, float] = (1.0, 1.0)
+    fallback: "ToxicityModel | None" = None
 
     def assess(self, text: Column | str = "text") -> Column:
         """A struct of the calibrated ``score`` and the nearest examples as ``evidence``.
@@ -71,12 +83,22 @@ class ToxicityModel:
 
     def toxic_share(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The share of the distance-weighted votes of these neighbours that say toxic."""
-        votes = cosines / (1 - cosines + _LEAST_DISTANCE)
         labels = np.append(self.example_labels, 0)[rows]
+        votes = np.take(self.label_weights, labels) * cosines / (1 - cosines + _LEAST_DISTANCE)
         return (votes * labels).sum(axis=1) / (votes.sum(axis=1) + 1)
 
+    def _judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text its score, its nearest examples and their cosines."""
+        vectors = self.vectors(texts)
+        rows, cosines = self.index.search(vectors, self.settings.neighbours)
+        scores = self.calibration(self.toxic_share(rows, cosines))
+        bare = vectors.terms.lengths == 0
+        if self.fallback is not None and bare.any():
+            scores[bare], rows[bare], cosines[bare] = self.fallback._judge(texts.filter(bare))
+        return scores, rows, cosines
+
     def _assess(self, texts: pa.Array) -> pa.Array:
-        rows, cosines = self.index.search(self.vectors(texts), self.settings.neighbours)
+        scores, rows, cosines = self._judge(texts)
         shown = (rows != NO_ROW) & (np.arange(rows.shape[1]) < self.settings.evidence)
         evidence = structs(
             doc_id=self.example_ids[rows[shown]],
@@ -84,7 +106,7 @@ class ToxicityModel:
             cosine=cosines[shown],
         )
         return structs(
-            score=self.calibration(self.toxic_share(rows, cosines)),
+            score=scores,
             evidence=Ragged(evidence, offsets_of(shown.sum(axis=1))).to_arrow(),
         )
 
@@ -99,19 +121,22 @@ def train_toxicity_model(
     """
     marked = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
     with scratch_tables(docs.sparkSession, "toxicity") as store:
-        sample = store(draw_examples(docs, marked, settings.sample, store))
-        candidates = _significant_terms(sample, settings)
-        counted = text_function(partial(_listed_counts, candidates), _COUNTS, "text")
-        sample = sample.withColumn("text", counted).select("*", "text.*").drop("text")
-        examples = sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+        sample = store(draw_examples(docs, marked, settings.sample, store, settings.near_copies))
+        by_label = store(_frequencies_by_label(sample))
+        words = by_label.select("term").toArrow()["term"].combine_chunks().sort()
+        candidates = _significant_terms(sample, by_label, settings)
+        examples = sample.drop("text").toArrow().sort_by(_BY_DRAW)
+        counts, word_counts = _example_counts(sample, candidates), _example_counts(sample, words)
 
-    counts = SparseRows(Ragged.of(examples["terms"]), Ragged.of(examples["counts"]).values)
     chosen, counts = _nominated(counts, examples["label"].to_numpy(), settings.terms_per_example)
     vocabulary = candidates.take(chosen)
-    idf = _inverse_document_frequencies(docs, vocabulary)
+    word_idf = _inverse_document_frequencies(docs, words)
+    idf = word_idf[numbers_in(words, vocabulary)]
 
     order = _similar_together(counts.terms)
     examples, vectors = examples.take(order), _tf_idf(counts.take(order), idf)
+    word_vectors = _compact_vectors(word_counts, order, word_idf)
+    del word_counts
     model = ToxicityModel(
         vocabulary,
         idf,
@@ -121,7 +146,12 @@ def train_toxicity_model(
         Calibration.constant(0.0),
         settings,
     )
-    return _calibrated(model, vectors, examples["weight"].to_numpy()) if len(examples) else model
+    if not len(examples):
+        return model
+    weights, bare = examples["weight"].to_numpy(), vectors.terms.lengths == 0
+    over_all_words = replace(model, vocabulary=words, idf=word_idf)
+    fallback = _fallback(over_all_words, word_vectors, weights, bare)
+    return replace(_calibrated(model, vectors, weights), fallback=fallback)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -150,14 +180,44 @@ def _similar_together(terms: Ragged) -> np.ndarray:
     return np.lexsort((leading, terms.lengths))
 
 
+def _without_own(rows: np.ndarray, cosines: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The cosines with 0 for each asking example itself, or else for its farthest neighbour."""
+    left_out = rows == own[:, None]
+    left_out[:, -1] |= ~left_out.any(axis=1)
+    return np.where(left_out, 0, cosines)
+
+
 def _calibrated(model: ToxicityModel, vectors: SparseRows, weights: np.ndarray) -> ToxicityModel:
     rows, cosines = model.index.search(vectors, model.settings.neighbours + 1)
-    left_out = rows == np.arange(len(rows))[:, None]
-    left_out[:, -1] |= ~left_out.any(axis=1)
-    shares = model.toxic_share(rows, np.where(left_out, 0, cosines))
+    shares = model.toxic_share(rows, _without_own(rows, cosines, np.arange(len(rows))))
     return replace(model, calibration=Calibration.fit(shares, model.example_labels, weights))
 
 
+def _fallback(
+    model: ToxicityModel, vectors: SparseRows, weights: np.ndarray, bare: np.ndarray
+) -> ToxicityModel:
+    """Index all the examples' words, with the same total vote for each label.
+
+    Scores are calibrated on the ``bare`` examples, which lack the chosen terms like the texts to be
+    judged; failing those, on all. Each stands once for a new text, without its own vote, and once
+    for a copy, with it. No example has its copies beside it, so their high shares would go unseen.
+    """
+    labels = model.example_labels
+    model = replace(
+        model,
+        index=FullScanIndex(vectors, len(model.vocabulary)),
+        label_weights=tuple(len(labels) / 2 / np.maximum(np.bincount(labels, minlength=2), 1)),
+    )
+    cases = np.flatnonzero(bare) if bare.any() else np.arange(len(bare))
+    search = partial(model.index.search, k=model.settings.neighbours + 1)
+    rows, cosines = map(np.vstack, zip(*(search(vectors.take(some)) for some in _steps(cases))))
+    as_new = model.toxic_share(rows, _without_own(rows, cosines, cases))
+    as_copy = model.toxic_share(rows[:, :-1], cosines[:, :-1])
+    twice = np.tile(cases, 2)
+    calibration = Calibration.fit(np.append(as_new, as_copy), labels[twice], weights[twice])
+    return replace(model, calibration=calibration)
+
+
 def _counts_per_row(words: Ragged, n_terms: int) -> SparseRows:
     """Each row's distinct term numbers, weighted by how often the row has them."""
     pairs, counts = np.unique(words.owners() * n_terms + words.values, return_counts=True)
@@ -173,8 +233,42 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
 
 def _listed_counts(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
     found = _term_counts(texts, vocabulary)
-    counts = Ragged(found.weights, found.terms.offsets)
-    return structs(terms=found.terms.to_arrow(), counts=counts.to_arrow())
+    terms = Ragged(found.terms.values.astype(np.int32), found.terms.offsets)
+    counts = Ragged(found.weights.astype(np.int32), found.terms.offsets)
+    return structs(terms=terms.to_arrow(), counts=counts.to_arrow())
+
+
+def _example_counts(sample: DataFrame, vocabulary: pa.Array) -> SparseRows:
+    """The examples' term counts, in the order of their draws."""
+    counted = text_function(partial(_listed_counts, vocabulary), _COUNTS, "text").alias("found")
+    found = sample.select("draw", "label", counted).select("draw", "label", "found.*")
+    table = found.toArrow()
+    order = pc.sort_indices(table, _BY_DRAW).to_numpy().astype(np.int64)
+    counts = SparseRows(Ragged.of(table["terms"]), Ragged.of(table["counts"]).values)
+    del table
+    pa.default_memory_pool().release_unused()
+    return _stacked(map(counts.take, _steps(order)), counts.terms.lengths[order], np.int32)
+
+
+def _steps(rows: np.ndarray) -> list[np.ndarray]:
+    """All the rows, a few at a time, since working on them takes several times their memory."""
+    return [rows[n : n + _EXAMPLES_PER_STEP] for n in range(0, len(rows), _EXAMPLES_PER_STEP)]
+
+
+def _stacked(parts: Iterable[SparseRows], lengths: np.ndarray, weight_type: type) -> SparseRows:
+    """The rows of all parts in turn, whose ``lengths`` are known beforehand."""
+    terms, weights = np.empty(lengths.sum(), np.int32), np.empty(lengths.sum(), weight_type)
+    stop = 0
+    for part in parts:
+        start, stop = stop, stop + len(part.weights)
+        terms[start:stop], weights[start:stop] = part.terms.values, part.weights
+    return SparseRows(Ragged(terms, offsets_of(lengths)), weights)
+
+
+def _compact_vectors(counts: SparseRows, order: np.ndarray, idf: np.ndarray) -> SparseRows:
+    """The TF-IDF vectors of the rows in this order, in single precision."""
+    parts = (_tf_idf(counts.take(some), idf) for some in _steps(order))
+    return _stacked(parts, counts.terms.lengths[order], np.float32)
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
@@ -198,7 +292,19 @@ def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _significant_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Array:
+def _frequencies_by_label(sample: DataFrame) -> DataFrame:
+    """Every ``term`` of the examples, with how many ``toxic`` and ``harmless`` ones have it."""
+    return (
+        sample.select("text", "label")
+        .mapInArrow(_count_by_label, "term string, toxic long, harmless long")
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
+    )
+
+
+def _significant_terms(
+    sample: DataFrame, by_label: DataFrame, settings: ToxicitySettings
+) -> pa.Array:
     """The candidate terms, the most significant first."""
     sizes = dict(sample.groupBy("label").count().collect())
     n_toxic, n_harmless = F.lit(sizes.get(1, 0)), F.lit(sizes.get(0, 0))
@@ -215,11 +321,7 @@ def _significant_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Arra
         - log_likelihood(n_toxic, n_harmless)
     )
     terms = (
-        sample.select("text", "label")
-        .mapInArrow(_count_by_label, "term string, toxic long, harmless long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-        .where(toxic * n_harmless >= settings.min_ratio * harmless * n_toxic)
+        by_label.where(toxic * n_harmless >= settings.min_ratio * harmless * n_toxic)
         .where(significance >= settings.min_significance)
         .orderBy(significance.desc(), "term")
         .limit(settings.max_terms)
@@ -228,16 +330,18 @@ def _significant_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Arra
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """From one pass over all documents; each task reports one count per term, and its rows."""
+    """From one pass over all documents; each task reports a count per term it met, and its rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(vocabulary) + 1, np.int64)
         for chunk in text_chunks(batches):
             terms = _term_counts(chunk["text"], vocabulary).terms.values
             totals += np.append(np.bincount(terms, minlength=len(vocabulary)), len(chunk))
-        yield pa.record_batch({"term": np.arange(len(totals)), "n_docs": totals})
+        met = np.flatnonzero(totals)
+        yield pa.record_batch({"term": met, "n_docs": totals[met]})
 
     counted = texts_of(docs).select("text").mapInArrow(count, "term long, n_docs long")
-    totals = dict(counted.groupBy("term").sum("n_docs").collect())
-    frequencies = np.array([totals.get(term, 0) for term in range(len(vocabulary))])
-    return 1 + np.log((1 + totals.get(len(vocabulary), 0)) / (1 + frequencies))
+    summed = counted.groupBy("term").agg(F.sum("n_docs").alias("n_docs")).toArrow()
+    frequencies = np.zeros(len(vocabulary) + 1, np.int64)
+    frequencies[summed["term"].to_numpy()] = summed["n_docs"].to_numpy()
+    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))

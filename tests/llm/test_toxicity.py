@@ -9,6 +9,7 @@ import pytest
 
 from skysift.llm.arrays import Ragged, offsets_of
 from skysift.llm.block_max import NO_ROW, BlockMaxIndex, SparseRows
+from skysift.llm.full_scan import FullScanIndex
 from skysift.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, labels, plain_words, prose
@@ -80,6 +81,55 @@ def test_evidence_is_the_nearest_examples_by_cosine(spark, model):
     assert all(e.cosine == pytest.approx(cosines[e.doc_id]) and e.label == 1 for e in evidence)
 
 
+@pytest.mark.parametrize("n_rows", [3, 700])
+def test_the_full_scan_gives_the_exact_top_over_common_and_rare_terms(n_rows):
+    generator, shares = np.random.default_rng(2), 0.6 / np.arange(1, 81)
+    rows, queries = (
+        generator.integers(1, 4, (n, 80)) * (generator.random((n, 80)) < shares) * 1.0
+        for n in (n_rows, 600)
+    )
+    found, scores = FullScanIndex(sparse(rows), 80).search(sparse(queries), 7)
+    products = np.pad(queries @ rows.T, [(0, 0), (0, 7)])
+    best = np.argsort(-products, axis=1, kind="stable")[:, :7]
+    assert scores.tolist() == np.take_along_axis(products, best, axis=1).tolist()
+    assert found.tolist() == np.where(scores > 0, best, NO_ROW).tolist()
+
+
+@pytest.mark.parametrize("shared_id", [False, True])
+def test_toxic_near_copies_in_a_third_of_the_rows_count_once(spark, shared_id):
+    chooser, texts = random.Random(3), corpus(1, 600)
+    for n in range(0, 50, 5):
+        texts[n] = " ".join([*prose(chooser, 60), "fnord"])
+    original = [*prose(chooser, 150), "wurgl"]
+    copies = [" ".join([*original, f"copy{n}"]) for n in range(301)]
+    group = [(600 if shared_id else 600 + n, text) for n, text in enumerate(copies[:300])]
+    marks = [(n, int(n % 5 == 0)) for n in range(600)] + [(n, 1) for n, _ in group]
+    docs = documents(spark, [*enumerate(texts), *group])
+    model = train_toxicity_model(docs, labels(spark, marks))
+
+    unseen = ["you fnord", copies[300], " ".join(prose(chooser, 80))]
+    kept = drop_toxic(documents(spark, list(enumerate(unseen))), model)
+    assert [row[0] for row in rows_of(kept)] == [2]
+    assert (model.example_ids >= 600).sum() == 1
+
+
+def test_a_text_without_chosen_terms_has_neighbours_over_all_its_words(spark, model):
+    counts = [Counter(plain_words(text)) for text in corpus(1, 600)]
+    frequencies = Counter(word for count in counts for word in count)
+    idf = {word: 1 + math.log(601 / (1 + n)) for word, n in frequencies.items()}
+
+    def vector(count: Counter) -> np.ndarray:
+        raw = np.array([count[t] and (1 + math.log(count[t])) * idf[t] for t in idf])
+        return raw / np.linalg.norm(raw)
+
+    words = prose(random.Random(4), 90)
+    cosines = np.array([vector(count) for count in counts[:500]]) @ vector(Counter(words))
+    found = score_toxicity(documents(spark, [(0, " ".join(words))]), model).first()
+    assert [example.doc_id for example in found.evidence] == np.argsort(-cosines)[:3].tolist()
+    assert [example.cosine for example in found.evidence] == pytest.approx(sorted(cosines)[:-4:-1])
+    assert found.score < 0.5
+
+
 def test_odd_rows_are_harmless(spark, model):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
     found = score_toxicity(documents(spark, rows), model).collect()
