@@ -36,16 +36,14 @@ _LEAST_DISTANCE = 0.1
 class ToxicitySettings:
     """The bound on the examples, the choice of terms, and the number of neighbours.
 
-    A term is a candidate if its G statistic against the label reaches ``min_significance`` and
-    toxic examples have it ``min_ratio`` times as often as others. Each toxic example then keeps its
-    ``terms_per_example`` most significant, which drops the ordinary words of near copies.
+    A term is chosen if its G statistic against the label reaches ``min_significance`` and
+    toxic examples have it ``min_ratio`` times as often as others. Texts that ``near_copies`` links
+    count once, so that their ordinary words do not pass for toxic ones.
     """
 
     sample: SampleBound = SampleBound(max_examples=20_000, max_bytes=96 * 2**20)
     min_significance: float = 20.0
     min_ratio: float = 5.0
-    max_terms: int = 4096
-    terms_per_example: int = 2
     neighbours: int = 15
     evidence: int = 3
     near_copies: Similarity = Similarity()
@@ -124,12 +122,10 @@ def train_toxicity_model(
         sample = store(draw_examples(docs, marked, settings.sample, store, settings.near_copies))
         by_label = store(_frequencies_by_label(sample))
         words = by_label.select("term").toArrow()["term"].combine_chunks().sort()
-        candidates = _significant_terms(sample, by_label, settings)
+        vocabulary = _significant_terms(sample, by_label, settings)
         examples = sample.drop("text").toArrow().sort_by(_BY_DRAW)
-        counts, word_counts = _example_counts(sample, candidates), _example_counts(sample, words)
+        counts, word_counts = _example_counts(sample, vocabulary), _example_counts(sample, words)
 
-    chosen, counts = _nominated(counts, examples["label"].to_numpy(), settings.terms_per_example)
-    vocabulary = candidates.take(chosen)
     word_idf = _inverse_document_frequencies(docs, words)
     idf = word_idf[numbers_in(words, vocabulary)]
 
@@ -164,16 +160,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.assess()["score"] < threshold)
 
 
-def _nominated(counts: SparseRows, labels: np.ndarray, each: int) -> tuple[np.ndarray, SparseRows]:
-    """The terms that lead some toxic example, and the counts of those alone, numbered anew."""
-    terms = counts.terms
-    leads = (terms.positions() < each) & (labels[terms.owners()] == 1)
-    chosen = np.flatnonzero(np.bincount(terms.values[leads]))
-    is_chosen = np.isin(terms.values, chosen)
-    renumbered = Ragged(np.searchsorted(chosen, terms.values), terms.offsets)
-    return chosen, SparseRows(renumbered.keep(is_chosen), counts.weights[is_chosen])
-
-
 def _similar_together(terms: Ragged) -> np.ndarray:
     """An order by number of terms and leading term, which tightens the bounds of the blocks."""
     leading = np.where(terms.lengths > 0, np.append(terms.values, 0)[terms.offsets[:-1]], -1)
@@ -305,7 +291,7 @@ def _frequencies_by_label(sample: DataFrame) -> DataFrame:
 def _significant_terms(
     sample: DataFrame, by_label: DataFrame, settings: ToxicitySettings
 ) -> pa.Array:
-    """The candidate terms, the most significant first."""
+    """Every term that depends on the label, the most significant first."""
     sizes = dict(sample.groupBy("label").count().collect())
     n_toxic, n_harmless = F.lit(sizes.get(1, 0)), F.lit(sizes.get(0, 0))
     toxic, harmless = F.col("toxic"), F.col("harmless")
@@ -324,7 +310,6 @@ def _significant_terms(
         by_label.where(toxic * n_harmless >= settings.min_ratio * harmless * n_toxic)
         .where(significance >= settings.min_significance)
         .orderBy(significance.desc(), "term")
-        .limit(settings.max_terms)
     )
     return pa.array([row.term for row in terms.collect()], pa.string())
 

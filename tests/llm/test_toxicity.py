@@ -130,6 +130,20 @@ def test_a_text_without_chosen_terms_has_neighbours_over_all_its_words(spark, mo
     assert found.score < 0.5
 
 
+@pytest.mark.parametrize("n_weaker", [1, 4200])
+def test_insults_that_only_stand_beside_stronger_ones_are_learned(spark, n_weaker):
+    chooser, weaker = random.Random(5), [f"fnord{n}" for n in range(n_weaker)]
+    texts = [prose(chooser, 60) for _ in range(200)]
+    for n, words in enumerate(texts[:40]):
+        words += INSULTS[:2] + (weaker if n < 15 else [])
+        chooser.shuffle(words)
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    model = train_toxicity_model(docs, labels(spark, [(n, int(n < 40)) for n in range(200)]))
+    assert set(model.vocabulary.to_pylist()) == {*INSULTS[:2], *weaker}
+    unseen = " ".join(prose(chooser, 60) + weaker)
+    assert drop_toxic(documents(spark, [(0, unseen)]), model).isEmpty()
+
+
 def test_odd_rows_are_harmless(spark, model):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
     found = score_toxicity(documents(spark, rows), model).collect()
