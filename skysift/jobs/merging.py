@@ -39,7 +39,7 @@ def merge_folders(files: DataFrame, output_dir: str) -> MergedFolders:
 
     merged = storage.qualified(spark, f"{output_dir}/merged")
     with storage.staging_folder(spark, merged, prefix="parts=") as parts:
-        # Any number of tasks may format a large folder; only its bytes are joined by one.
+        # Any number of tasks may format a large folder; their parts are joined afterwards.
         (
             csv_files.aligned_texts(parsed, folders)
             .withColumn("key", key)

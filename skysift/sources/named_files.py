@@ -4,6 +4,7 @@ The executors reach these files through Arrow's file systems: a mounted folder,
 Azure. Task functions are nested, so that they travel whole to executors that lack this package.
 """
 
+import os
 import posixpath
 import shutil
 import uuid
@@ -11,7 +12,7 @@ from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ from skysift.operators.frames import union_all, value_rows
 from skysift.sources import storage
 
 _COPY_BYTES = 8 * 2**20
+# Ranges start at multiples of this, so that no two tasks write to one block of a shared disk.
+_RANGE_BYTES = 16 * 2**20
+_PIECES = "joined string, range long, offset long, part string, start long, length long"
 
 
 def locator() -> Callable[[str], tuple[FileSystem, str]]:
@@ -35,27 +39,71 @@ def locator() -> Callable[[str], tuple[FileSystem, str]]:
 def join_parts(jobs: DataFrame) -> None:
     """For each row, join ``header`` and the files of the folder ``parts`` as the file ``path``.
 
-    Both paths are qualified and on one file system. A task only copies bytes. It moves the file
-    into place when it is whole, so a reader finds the old file or the new, and a retry is harmless.
+    Both paths are qualified and on one file system. In a mounted folder, many tasks each write
+    ranges of the file. Arrow writes to other stores only from front to back, in one task per file.
+    The file is moved into place when it is whole, so a reader finds the old file or the new, and a
+    retry is harmless. ``jobs`` is read twice and must give the same rows both times.
     """
-    locate = locator()
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for job in batch.to_pylist():
-                files, parts = locate(job["parts"])
-                files.create_dir(parts)
-                listed = files.get_file_info(FileSelector(parts))
-                joined = f"{parts}/_joined-{uuid.uuid4().hex}"
+    locate, name = locator(), f"_joined-{uuid.uuid4().hex}"
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (row for batch in batches for row in batch.to_pylist())
+
+    def contents(job: dict) -> tuple[FileSystem, str, bytes, list[FileInfo]]:
+        files, folder = locate(job["parts"])
+        files.create_dir(folder)
+        listed = sorted(files.get_file_info(FileSelector(folder)), key=lambda file: file.path)
+        parts = [file for file in listed if file.base_name.startswith("part-")]
+        return files, f"{folder}/{name}", job["header"].encode() + b"\n", parts
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files, joined, header, parts in map(contents, rows(batches)):
+            if not isinstance(files, LocalFileSystem):
+                continue
+            # Without truncating, as a repeated task must keep what others have written.
+            with open(os.open(joined, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
+                target.write(header)
+            offset, pieces = len(header), []
+            for part in parts:
+                start = 0
+                while start < part.size:
+                    length = min(part.size - start, _RANGE_BYTES - offset % _RANGE_BYTES)
+                    place = {"joined": joined, "range": offset // _RANGE_BYTES, "offset": offset}
+                    pieces.append(place | {"part": part.path, "start": start, "length": length})
+                    start, offset = start + length, offset + length
+            if pieces:
+                yield pa.RecordBatch.from_pylist(pieces)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in rows(batches):
+            with open(piece["part"], "rb") as source, open(piece["joined"], "r+b") as target:
+                source.seek(piece["start"])
+                target.seek(piece["offset"])
+                if target.write(source.read(piece["length"])) != piece["length"]:
+                    raise OSError(f"{piece['part']} is shorter than when it was listed")
+        yield from ()
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for job in rows(batches):
+            files, joined, header, parts = contents(job)
+            if not isinstance(files, LocalFileSystem):
                 with files.open_output_stream(joined, compression=None) as target:
-                    target.write(job["header"].encode() + b"\n")
-                    for part in sorted(f.path for f in listed if f.base_name.startswith("part-")):
-                        with files.open_input_stream(part, compression=None) as source:
+                    target.write(header)
+                    for part in parts:
+                        with files.open_input_stream(part.path, compression=None) as source:
                             shutil.copyfileobj(source, target, _COPY_BYTES)
-                files.move(joined, locate(job["path"])[1])
-            yield batch.select(["path"])
-
-    jobs.mapInArrow(join, "path string").write.format("noop").mode("append").save()
+            path, size = locate(job["path"])[1], len(header) + sum(part.size for part in parts)
+            # An earlier attempt of this task may have moved the file already.
+            if files.get_file_info(joined).size == size:
+                files.move(joined, path)
+            elif files.get_file_info(path).size != size:
+                raise OSError(f"{joined} does not hold all of its {size} bytes")
+        yield from ()
+
+    tasks = jobs.sparkSession.sparkContext.defaultParallelism
+    dealt = jobs.mapInArrow(lay_out, _PIECES).repartition(tasks, "joined", "range")
+    for step in (dealt.mapInArrow(copy, "path string"), jobs.mapInArrow(finish, "path string")):
+        step.write.format("noop").mode("append").save()
 
 
 def read_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from skysift.session import session_with
-from skysift.sources import csv
+from skysift.sources import csv, named_files
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -76,3 +76,23 @@ def test_types_are_found_from_all_of_the_text(spark, tmp_path):
     assert rows_of(read.select("whole", "huge", "code")) == [(1, 1.0, "007"), (-2, 1e20, "008")]
     with pytest.raises(ValueError, match="mixed, absent"):
         csv.read_inferred_csv(spark, str(tmp_path), numeric=["whole", "mixed", "absent"])
+
+
+def test_many_tasks_write_the_ranges_of_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(named_files, "_RANGE_BYTES", 64, raising=False)
+    contents = ["".join(f"{n},é\n" for n in range(size)).encode() for size in (300, 0, 1, 77)]
+    parts, target = tmp_path / "parts", tmp_path / "all.csv"
+    parts.mkdir()
+    for n, content in enumerate(contents):
+        (parts / f"part-{n}").write_bytes(content)
+    target.write_text("earlier\n" * 1000)
+    job = (f"file:{parts}", f"file:{target}", "n,é")
+    jobs = frame(spark, [job], "parts string, path string, header string").coalesce(1)
+
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    named_files.join_parts(jobs)
+    assert target.read_bytes() == "n,é\n".encode() + b"".join(contents)
+    started = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for info in started for stage in info.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) == context.defaultParallelism
