@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -11,13 +11,15 @@ class Rule:
     """Finds secrets of one kind: the ``group`` of each match, if it has ``min_length`` characters.
 
     Matches are leftmost and do not overlap; one that is too short still uses up its text. Classes
-    and case-insensitive letters in the pattern mean ASCII only.
+    and case-insensitive letters in the pattern mean ASCII only. With ``whole_match`` a span covers
+    the match around the secret too, while the length that counts is still the group's.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -29,7 +31,7 @@ class Rule:
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield start, end
+                yield match.span() if self.whole_match else (start, end)
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -58,3 +60,6 @@ FORMAT_RULES = (
 )
 
 RULES = BASE_RULES + FORMAT_RULES
+
+# A report points at a whole assignment, from its name on. Redaction leaves the name standing.
+REPORT_RULES = tuple(replace(rule, whole_match=True) for rule in BASE_RULES) + FORMAT_RULES

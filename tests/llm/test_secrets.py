@@ -19,10 +19,10 @@ HEX = "0123456789abcdef"
 PLACES = ("path", "commit")
 
 
-def plain_findings(text: str | None) -> list[tuple]:
+def plain_findings(text: str | None, assign_group: int = 2) -> list[tuple]:
     text = text or ""
     found = [
-        ("assign", *m.span(2))
+        ("assign", *m.span(assign_group))
         for m in re.finditer(ASSIGNMENT, text, re.I | re.A)
         if len(m[2]) >= 12
     ]
