@@ -9,7 +9,8 @@ from pyspark.ml.classification import RandomForestClassifier
 from skysift.ml import memory
 from skysift.ml.learners import Forest, grid
 from skysift.ml.tuning import cross_validate
-from tests.builders import frame, labelled_rows
+from skysift.plans import models
+from tests.builders import frame, labelled_rows, table, write_tables
 
 FORESTS = grid(Forest, max_depth=(6,), num_trees=(2, 3))
 # Holds the rows of one of those forests, but neither their nodes nor a second forest.
@@ -46,6 +47,15 @@ def fits(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def tight_dir(tmp_path, monkeypatch):
+    """Both sets, for queries that tune two small forests with memory for only one."""
+    monkeypatch.setattr(memory, "fit_budget", lambda _: TIGHT_BUDGET)
+    monkeypatch.setattr(models, "FOREST_GRID", FORESTS)
+    rows = table("training_set", labelled_rows(200, seed=1))
+    return write_tables({"training_set": rows, "testing_set": rows}, tmp_path)
+
+
 def test_the_budget_is_a_part_of_the_heap(spark):
     heap = spark._jvm.Runtime.getRuntime().maxMemory()
     assert heap / 5 < memory.fit_budget(spark) < heap / 3
@@ -73,3 +83,10 @@ def test_a_failed_fit_gives_its_room_back(spark):
     thread.start()
     thread.join(30)
     assert entered.is_set()
+
+
+def test_forests_fitted_in_turn_are_all_saved(spark, tight_dir, fits, tmp_path):
+    scored = models.model_persistence(spark, tight_dir, str(tmp_path / "model"))
+    assert scored.where("confidence_before = confidence_after").count() == 200
+    assert len(list(tmp_path.glob("model/search/models/fold-*/*"))) == 10
+    assert fits.running == [1] * 11
