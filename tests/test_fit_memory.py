@@ -90,3 +90,8 @@ def test_forests_fitted_in_turn_are_all_saved(spark, tight_dir, fits, tmp_path):
     assert scored.where("confidence_before = confidence_after").count() == 200
     assert len(list(tmp_path.glob("model/search/models/fold-*/*"))) == 10
     assert fits.running == [1] * 11
+
+
+def test_the_refit_of_the_winner_keeps_to_the_budget(spark, tight_dir, fits):
+    assert models.random_forest_cv(spark, tight_dir).where("is_best").count() == 1
+    assert (fits.running, fits.cached_nodes) == ([1] * 11, [False] * 11)
