@@ -6,10 +6,12 @@ from dataclasses import dataclass, field
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
+from skysift.jobs.training import Method, train_and_evaluate
 from skysift.ml import memory
 from skysift.ml.learners import Forest, grid
 from skysift.ml.tuning import cross_validate
 from skysift.plans import models
+from skysift.sources.csv import write_csv
 from tests.builders import frame, labelled_rows, table, write_tables
 
 FORESTS = grid(Forest, max_depth=(6,), num_trees=(2, 3))
@@ -95,3 +97,11 @@ def test_forests_fitted_in_turn_are_all_saved(spark, tight_dir, fits, tmp_path):
 def test_the_refit_of_the_winner_keeps_to_the_budget(spark, tight_dir, fits):
     assert models.random_forest_cv(spark, tight_dir).where("is_best").count() == 1
     assert (fits.running, fits.cached_nodes) == ([1] * 11, [False] * 11)
+
+
+def test_training_from_files_keeps_to_the_budget(spark, training, tight_dir, fits):
+    path, method = f"{tight_dir}/rows.csv", Method(FORESTS, keep_fold_models=True)
+    write_csv(training, path)
+    run = train_and_evaluate(spark, method, path, path, f"{tight_dir}/trained", folds=2)
+    assert (run.predictions.count(), len(run.search.models)) == (200, 4)
+    assert (fits.running, fits.cached_nodes) == ([1] * 5, [False] * 5)
