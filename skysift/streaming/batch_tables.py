@@ -37,15 +37,17 @@ class DatedBatchTable(BatchTable):
 
     It has a folder for each ``period`` of that time, and the batches' folders lie inside those. So
     a lookup lists and opens only its own periods, however long the stream has run. Files are
-    sorted by day, which lets it skip the other days of a longer period.
+    sorted by day, which lets it skip the other days of a longer period. They are sorted by any
+    ``clustered_by`` columns first, so that a filter on those skips the other rows too.
     """
 
     time_column: str
     period: Callable[[Column], Column]
+    clustered_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         dated = self._dated(rows.select(*self.layout.names)).withColumn(BATCH_ID, F.lit(batch_id))
-        replace_partitions(dated, self.path, ["period", BATCH_ID], sort_by=["day"])
+        replace_partitions(dated, self.path, ["period", BATCH_ID], [*self.clustered_by, "day"])
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows, with their ``batch_id``, of every day that occurs in ``rows``."""

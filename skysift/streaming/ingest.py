@@ -89,22 +89,24 @@ def ingest_series(
     Any row may find a partner years later, so a chain of stream joins would hold the whole
     archive in state several times over. Arrivals are logged to a table instead. Each batch joins
     the logged rows of its own times and keeps the combinations that include one of its rows.
+
+    Nothing is cached: packed cells take many times their Parquet size in memory, and every series
+    would read all of that. Each reads just its own pages of the log.
     """
     cities = archive_cities(series)
     target.pin(city_attributes.sparkSession, "cities", cities)
     packed = union_tagged({name: pack(series[name], cities, "cells") for name in SERIES}, "series")
-    log = DatedBatchTable(target.path("arrivals"), packed.schema, "datetime", F.year)
+    log = DatedBatchTable(target.path("arrivals"), packed.schema, "datetime", F.year, ("series",))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with storage.cached(batch) as arrived:
-            log.write(arrived, batch_id)
-            times = Lookup.of(arrived.select("datetime").distinct(), ["datetime"])
-        with storage.cached(times.attach_to(log.read_days_of(times.rows))) as partners:
-            sides = {name: _logged_series(partners, name) for name in SERIES}
-            newest = F.greatest(*(f"{name}_batch" for name in SERIES))
-            aligned = unpack(join_all(sides, "datetime").where(newest == batch_id), cities)
-            observations = aligned_observations(aligned, city_attributes, cities)
-            observation_table(target).write(observations, batch_id)
+        log.write(batch, batch_id)
+        times = Lookup.of(batch.select("datetime").distinct(), ["datetime"])
+        partners = times.attach_to(log.read_days_of(times.rows))
+        sides = {name: _logged_series(partners, name) for name in SERIES}
+        newest = F.greatest(*(f"{name}_batch" for name in SERIES))
+        aligned = unpack(join_all(sides, "datetime").where(newest == batch_id), cities)
+        observations = aligned_observations(aligned, city_attributes, cities)
+        observation_table(target).write(observations, batch_id)
 
     return target.for_each_batch(packed, store)
 
