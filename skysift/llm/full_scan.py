@@ -1,8 +1,11 @@
 """Exact top-k dot products over long sparse vectors, by scoring every row."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 import numpy as np
 
-from skysift.llm.arrays import offsets_of
+from skysift.llm.arrays import offsets_of, ranges
 from skysift.llm.block_max import NO_ROW, SparseRows
 
 _QUERIES_PER_STEP = 256
@@ -13,6 +16,26 @@ _MATRIX_CELLS = 2**24
 _ROUNDING = 1e-3
 
 
+@dataclass(frozen=True)
+class Postings:
+    """The entries of ``n_rows`` sparse vectors, in ``parts`` of terms, rows and weights.
+
+    ``frequencies`` says how many entries each term has, so every part can be put in its place as it
+    arrives, in any order, and the vectors are never held beside their index.
+    """
+
+    n_rows: int
+    frequencies: np.ndarray
+    parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, vectors: SparseRows, n_terms: int) -> "Postings":
+        """All entries in one part."""
+        terms = vectors.terms
+        frequencies = np.bincount(terms.values, minlength=n_terms)
+        return cls(len(terms), frequencies, [(terms.values, terms.owners(), vectors.weights)])
+
+
 class FullScanIndex:
     """Postings by term, for vectors that overlap so widely that bounds would rule out no block.
 
@@ -20,15 +43,19 @@ class FullScanIndex:
     Weights are kept in single precision.
     """
 
-    def __init__(self, vectors: SparseRows, n_terms: int) -> None:
-        terms = vectors.terms
-        self.n_rows = len(terms)
-        frequencies = np.bincount(terms.values, minlength=n_terms)
+    def __init__(self, vectors: SparseRows | Postings, n_terms: int) -> None:
+        postings = vectors if isinstance(vectors, Postings) else Postings.of(vectors, n_terms)
+        self.n_rows, frequencies = postings.n_rows, postings.frequencies
         self.starts = offsets_of(frequencies)
-        order = np.argsort(terms.values, kind="stable")
-        numbers = np.arange(self.n_rows, dtype=np.min_scalar_type(self.n_rows))
-        self.rows = np.repeat(numbers, terms.lengths)[order]
-        self.weights = vectors.weights.astype(np.float32, copy=False)[order]
+        self.rows = np.zeros(self.starts[-1], np.min_scalar_type(self.n_rows))
+        self.weights = np.zeros(self.starts[-1], np.float32)
+        free = self.starts[:-1].copy()
+        for terms, rows, weights in postings.parts:
+            order = np.argsort(terms, kind="stable")
+            met, counts = np.unique(terms, return_counts=True)
+            places = ranges(free[met], counts)
+            self.rows[places], self.weights[places] = rows[order], weights[order]
+            free[met] += counts
         commonest = np.argsort(-frequencies, kind="stable")
         commonest = commonest[: _MATRIX_CELLS // max(self.n_rows, _QUERIES_PER_STEP)]
         self.common = commonest[frequencies[commonest] > _COMMON_SHARE * self.n_rows]

@@ -5,13 +5,13 @@ span only the terms that the examples show to depend on the label. A text withou
 compared over all its words instead. A group of near copies counts as one example.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +20,14 @@ from skysift.llm.block_max import NO_ROW, BlockMaxIndex, SparseRows
 from skysift.llm.calibration import Calibration
 from skysift.llm.corpus import scratch_tables, texts_of
 from skysift.llm.examples import SampleBound, draw_examples
-from skysift.llm.full_scan import FullScanIndex
+from skysift.llm.full_scan import FullScanIndex, Postings
 from skysift.llm.shingles import Similarity
 from skysift.llm.words import numbered, numbers_in, plain_words
 
 _COUNTS = "terms array<int>, counts array<int>"
 _ASSESSMENT = "score double, evidence array<struct<doc_id long, label int, cosine double>>"
 _BY_DRAW = [("draw", "ascending"), ("label", "ascending")]
-_EXAMPLES_PER_STEP = 1024
+_POSTING_TYPES = {"terms": np.int32, "rows": np.int32, "weights": np.float32}
 # A neighbour votes with its cosine over its distance plus this, against one vote for harmlessness.
 _LEAST_DISTANCE = 0.1
 
@@ -49,17 +49,29 @@ class ToxicitySettings:
     near_copies: Similarity = Similarity()
 
 
+@dataclass(frozen=True)
+class SharedIndex:
+    """An index that was broadcast once, and that only the tasks which search it load."""
+
+    broadcast: Broadcast
+
+    def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the ``k`` best rows and their scores."""
+        return self.broadcast.value.search(queries, k)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The chosen terms, their inverse document frequencies, and the indexed examples.
 
     ``fallback`` judges the texts that have none of the terms. It holds the same examples in the
     same order, over all their words. ``label_weights`` scales the harmless and the toxic votes.
+    The fallback's index is a broadcast, so a model serves the application that trained it.
     """
 
     vocabulary: pa.Array
     idf: np.ndarray
-    index: BlockMaxIndex | FullScanIndex
+    index: BlockMaxIndex | SharedIndex
     example_ids: np.ndarray
     example_labels: np.ndarray
     calibration: Calibration
@@ -121,32 +133,31 @@ def train_toxicity_model(
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         sample = store(draw_examples(docs, marked, settings.sample, store, settings.near_copies))
         by_label = store(_frequencies_by_label(sample))
-        words = by_label.select("term").toArrow()["term"].combine_chunks().sort()
+        words, frequencies = _all_words(by_label)
         vocabulary = _significant_terms(sample, by_label, settings)
         examples = sample.drop("text").toArrow().sort_by(_BY_DRAW)
-        counts, word_counts = _example_counts(sample, vocabulary), _example_counts(sample, words)
-
-    word_idf = _inverse_document_frequencies(docs, words)
-    idf = word_idf[numbers_in(words, vocabulary)]
-
-    order = _similar_together(counts.terms)
-    examples, vectors = examples.take(order), _tf_idf(counts.take(order), idf)
-    word_vectors = _compact_vectors(word_counts, order, word_idf)
-    del word_counts
-    model = ToxicityModel(
-        vocabulary,
-        idf,
-        BlockMaxIndex(vectors, len(vocabulary)),
-        examples["doc_id"].to_numpy(),
-        examples["label"].to_numpy(),
-        Calibration.constant(0.0),
-        settings,
-    )
-    if not len(examples):
-        return model
-    weights, bare = examples["weight"].to_numpy(), vectors.terms.lengths == 0
-    over_all_words = replace(model, vocabulary=words, idf=word_idf)
-    fallback = _fallback(over_all_words, word_vectors, weights, bare)
+        counts = _example_counts(sample, vocabulary)
+        word_idf = _inverse_document_frequencies(docs, words)
+        idf = word_idf[numbers_in(words, vocabulary)]
+        pa.default_memory_pool().release_unused()
+
+        order = _similar_together(counts.terms)
+        examples, vectors = examples.take(order), _tf_idf(counts.take(order), idf)
+        model = ToxicityModel(
+            vocabulary,
+            idf,
+            BlockMaxIndex(vectors, len(vocabulary)),
+            examples["doc_id"].to_numpy(),
+            examples["label"].to_numpy(),
+            Calibration.constant(0.0),
+            settings,
+        )
+        if not len(examples):
+            return model
+        weights, bare = examples["weight"].to_numpy(), vectors.terms.lengths == 0
+        over_all_words = replace(model, vocabulary=words, idf=word_idf)
+        texts = _numbered_texts(sample, examples)
+        fallback = _fallback(over_all_words, texts, frequencies, weights, bare)
     return replace(_calibrated(model, vectors, weights), fallback=fallback)
 
 
@@ -180,7 +191,11 @@ def _calibrated(model: ToxicityModel, vectors: SparseRows, weights: np.ndarray)
 
 
 def _fallback(
-    model: ToxicityModel, vectors: SparseRows, weights: np.ndarray, bare: np.ndarray
+    model: ToxicityModel,
+    texts: DataFrame,
+    frequencies: np.ndarray,
+    weights: np.ndarray,
+    bare: np.ndarray,
 ) -> ToxicityModel:
     """Index all the examples' words, with the same total vote for each label.
 
@@ -191,19 +206,65 @@ def _fallback(
     labels = model.example_labels
     model = replace(
         model,
-        index=FullScanIndex(vectors, len(model.vocabulary)),
+        index=_shared_index(model, texts, frequencies),
         label_weights=tuple(len(labels) / 2 / np.maximum(np.bincount(labels, minlength=2), 1)),
     )
-    cases = np.flatnonzero(bare) if bare.any() else np.arange(len(bare))
-    search = partial(model.index.search, k=model.settings.neighbours + 1)
-    rows, cosines = map(np.vstack, zip(*(search(vectors.take(some)) for some in _steps(cases))))
-    as_new = model.toxic_share(rows, _without_own(rows, cosines, cases))
-    as_copy = model.toxic_share(rows[:, :-1], cosines[:, :-1])
+    vote = partial(_own_shares, model, bare if bare.any() else ~bare)
+    shares = texts.mapInArrow(vote, "row long, as_new double, as_copy double").toArrow()
+    cases, as_new, as_copy = (column.to_numpy() for column in shares.sort_by("row").columns)
     twice = np.tile(cases, 2)
     calibration = Calibration.fit(np.append(as_new, as_copy), labels[twice], weights[twice])
     return replace(model, calibration=calibration)
 
 
+def _numbered_texts(sample: DataFrame, examples: pa.Table) -> DataFrame:
+    """Each example's ``text`` with its ``row`` in the index."""
+    rows = pa.array(np.arange(len(examples), dtype=np.int64))
+    keys = examples.select(["draw", "label"]).append_column("row", rows)
+    numbers = F.broadcast(sample.sparkSession.createDataFrame(keys))
+    return sample.join(numbers, ["draw", "label"]).select("row", "text")
+
+
+def _shared_index(model: ToxicityModel, texts: DataFrame, frequencies: np.ndarray) -> SharedIndex:
+    """Tasks make the examples' vectors, which are filed a chunk at a time."""
+    layout = ", ".join(f"{name} binary" for name in _POSTING_TYPES)
+    parts = (
+        tuple(np.frombuffer(part[name], kind) for name, kind in _POSTING_TYPES.items())
+        for part in texts.mapInArrow(partial(_packed_postings, model), layout).toLocalIterator()
+    )
+    postings = Postings(len(model.example_labels), frequencies, parts)
+    index = FullScanIndex(postings, len(model.vocabulary))
+    return SharedIndex(texts.sparkSession.sparkContext.broadcast(index))
+
+
+def _packed_postings(
+    model: ToxicityModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        vectors = model.vectors(chunk["text"])
+        rows = chunk["row"].to_numpy()[vectors.terms.owners()]
+        entries = {"terms": vectors.terms.values, "rows": rows, "weights": vectors.weights}
+        yield pa.record_batch(
+            {name: [entries[name].astype(kind).tobytes()] for name, kind in _POSTING_TYPES.items()}
+        )
+
+
+def _own_shares(
+    model: ToxicityModel, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The toxic share of each wanted example, without its own vote and with it."""
+    for chunk in text_chunks(batches):
+        cases = chunk.filter(wanted[chunk["row"].to_numpy()])
+        if not len(cases):
+            continue
+        own, vectors = cases["row"].to_numpy(), model.vectors(cases["text"])
+        as_indexed = replace(vectors, weights=vectors.weights.astype(np.float32))
+        rows, cosines = model.index.search(as_indexed, model.settings.neighbours + 1)
+        as_new = model.toxic_share(rows, _without_own(rows, cosines, own))
+        as_copy = model.toxic_share(rows[:, :-1], cosines[:, :-1])
+        yield pa.record_batch({"row": own, "as_new": as_new, "as_copy": as_copy})
+
+
 def _counts_per_row(words: Ragged, n_terms: int) -> SparseRows:
     """Each row's distinct term numbers, weighted by how often the row has them."""
     pairs, counts = np.unique(words.owners() * n_terms + words.values, return_counts=True)
@@ -228,33 +289,8 @@ def _example_counts(sample: DataFrame, vocabulary: pa.Array) -> SparseRows:
     """The examples' term counts, in the order of their draws."""
     counted = text_function(partial(_listed_counts, vocabulary), _COUNTS, "text").alias("found")
     found = sample.select("draw", "label", counted).select("draw", "label", "found.*")
-    table = found.toArrow()
-    order = pc.sort_indices(table, _BY_DRAW).to_numpy().astype(np.int64)
-    counts = SparseRows(Ragged.of(table["terms"]), Ragged.of(table["counts"]).values)
-    del table
-    pa.default_memory_pool().release_unused()
-    return _stacked(map(counts.take, _steps(order)), counts.terms.lengths[order], np.int32)
-
-
-def _steps(rows: np.ndarray) -> list[np.ndarray]:
-    """All the rows, a few at a time, since working on them takes several times their memory."""
-    return [rows[n : n + _EXAMPLES_PER_STEP] for n in range(0, len(rows), _EXAMPLES_PER_STEP)]
-
-
-def _stacked(parts: Iterable[SparseRows], lengths: np.ndarray, weight_type: type) -> SparseRows:
-    """The rows of all parts in turn, whose ``lengths`` are known beforehand."""
-    terms, weights = np.empty(lengths.sum(), np.int32), np.empty(lengths.sum(), weight_type)
-    stop = 0
-    for part in parts:
-        start, stop = stop, stop + len(part.weights)
-        terms[start:stop], weights[start:stop] = part.terms.values, part.weights
-    return SparseRows(Ragged(terms, offsets_of(lengths)), weights)
-
-
-def _compact_vectors(counts: SparseRows, order: np.ndarray, idf: np.ndarray) -> SparseRows:
-    """The TF-IDF vectors of the rows in this order, in single precision."""
-    parts = (_tf_idf(counts.take(some), idf) for some in _steps(order))
-    return _stacked(parts, counts.terms.lengths[order], np.float32)
+    table = found.toArrow().sort_by(_BY_DRAW)
+    return SparseRows(Ragged.of(table["terms"]), Ragged.of(table["counts"]).values)
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
@@ -288,6 +324,13 @@ def _frequencies_by_label(sample: DataFrame) -> DataFrame:
     )
 
 
+def _all_words(by_label: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The examples' words in order, and how many examples have each."""
+    n_examples = (F.col("toxic") + F.col("harmless")).cast("int").alias("n_examples")
+    table = by_label.select("term", n_examples).toArrow().sort_by("term")
+    return table["term"].combine_chunks(), table["n_examples"].to_numpy()
+
+
 def _significant_terms(
     sample: DataFrame, by_label: DataFrame, settings: ToxicitySettings
 ) -> pa.Array:

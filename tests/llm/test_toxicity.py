@@ -6,10 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from skysift.llm.arrays import Ragged, offsets_of
 from skysift.llm.block_max import NO_ROW, BlockMaxIndex, SparseRows
-from skysift.llm.full_scan import FullScanIndex
+from skysift.llm.full_scan import FullScanIndex, Postings
 from skysift.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, labels, plain_words, prose
@@ -157,3 +158,26 @@ def test_nothing_is_toxic_without_toxic_examples(spark, marks):
     docs = documents(spark, [(1, "grumpf"), (2, None)])
     scores = score_toxicity(docs, train_toxicity_model(docs, labels(spark, marks))).collect()
     assert [row.score < 0.5 for row in scores] == [True, True]
+
+
+def test_postings_may_arrive_in_parts_and_in_any_order():
+    generator = np.random.default_rng(6)
+    dense = generator.integers(1, 4, (300, 80)) * (generator.random((300, 80)) < 0.06) * 1.0
+    entries = generator.permutation(np.argwhere(dense))
+    parts = (
+        (terms, rows, dense[rows, terms]) for rows, terms in np.array_split(entries.T, 7, axis=1)
+    )
+    streamed = FullScanIndex(Postings(300, (dense > 0).sum(axis=0), parts), 80)
+    whole = FullScanIndex(sparse(dense), 80)
+    assert np.array_equal(streamed.search(sparse(dense), 7), whole.search(sparse(dense), 7))
+
+
+def test_only_tasks_hold_and_search_the_index_over_all_words(spark, monkeypatch):
+    # Tasks run in other processes, which keep the real method.
+    monkeypatch.delattr(FullScanIndex, "search")
+    chooser, words = random.Random(7), [f"w{n}" for n in range(1000)]
+    docs = documents(spark, [(n, " ".join(chooser.sample(words, 500))) for n in range(200)])
+    model = train_toxicity_model(docs, labels(spark, [(n, n % 2) for n in range(200)]))
+    assert len(cloudpickle.dumps(model)) < 200 * 500
+    found = score_toxicity(docs, model).collect()
+    assert all(row.evidence[0].doc_id == row.doc_id for row in found)
