@@ -105,3 +105,9 @@ def test_training_from_files_keeps_to_the_budget(spark, training, tight_dir, fit
     run = train_and_evaluate(spark, method, path, path, f"{tight_dir}/trained", folds=2)
     assert (run.predictions.count(), len(run.search.models)) == (200, 4)
     assert (fits.running, fits.cached_nodes) == ([1] * 5, [False] * 5)
+
+
+def test_searches_side_by_side_share_one_budget(spark, tight_dir, fits, monkeypatch):
+    monkeypatch.setattr(models, "FOREST_GRID", [Forest(max_depth=1, num_trees=2)])
+    assert models.scaling_variants(spark, tight_dir).count() == 3
+    assert fits.running == [1] * 15
