@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skysift.llm.corpus import Store, texts_of
 from skysift.llm.jaccard import similarity_components
+from skysift.llm.selection import rows_with_keys
 from skysift.llm.shingles import Similarity
 
 
@@ -36,7 +37,7 @@ def draw_examples(
 
     Only hashes and sizes are shuffled to make the choice; a second scan fetches the chosen texts.
     With ``near_copies``, all labelled texts are first joined by that similarity, and each group
-    counts as one text per label.
+    counts as one text per label. Texts without a label are left out before that join's shuffles.
     """
     texts = texts_of(docs).withColumn("draw", F.xxhash64("text"))
     candidates = store(
@@ -71,9 +72,9 @@ def _one_per_group(
     candidates: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """Per label and group of near copies, the candidate with the least hash."""
+    labelled = rows_with_keys(texts, candidates.select("doc_id", "draw"), store)
     # Texts go by their hashes, because different texts can share an id.
-    labelled = texts.join(candidates, ["doc_id", "draw"], "semi")
-    labelled = store(labelled.select(F.col("draw").alias("doc_id"), "text"))
+    labelled = labelled.select(F.col("draw").alias("doc_id"), "text")
     groups = similarity_components(labelled, similarity).withColumnRenamed("doc_id", "draw")
     return (
         candidates.join(groups, "draw")
