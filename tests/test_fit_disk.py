@@ -1,13 +1,16 @@
-"""Fitting keeps no files on the executors' disks that it will not read again."""
+"""Fitting keeps no files on the executors' disks that it can do without."""
 
 import time
 
 import pytest
+from pyspark import StorageLevel
 
+from skysift.ml import memory
 from skysift.ml.encoder import Encoder
 from skysift.ml.examples import cached_examples
 from skysift.ml.features import RAW
 from skysift.ml.learners import Forest
+from skysift.ml.tuning import tune
 from tests.builders import frame, labelled_rows
 from tests.local_disk import shuffle_files
 
@@ -39,3 +42,41 @@ def test_examples_that_leave_memory_are_not_stored_a_second_time(training):
         assert examples.storageLevel.useMemory and not examples.storageLevel.useDisk
         from_memory = splits(examples)
         assert splits(examples.unpersist(blocking=True)) == from_memory
+
+
+def test_only_a_forest_copy_that_is_on_disk_is_dropped(spark, training):
+    context = spark.sparkContext
+
+    def cache(name: str, level: StorageLevel):
+        rows = context.parallelize(range(10), 1).setName(name).persist(level)
+        rows.count()
+        return rows
+
+    def is_cached(rows) -> bool:
+        return context._jsc.getPersistentRDDs().containsKey(rows.id())
+
+    with cached_examples(training, Encoder.fit(training, RAW), Forest()):
+        in_memory = cache("bagged tree points", StorageLevel.MEMORY_AND_DISK)
+        unrelated = cache("another cache", StorageLevel.DISK_ONLY)
+        on_disk = cache("bagged tree points", StorageLevel.DISK_ONLY)
+        deadline = time.monotonic() + 30
+        while is_cached(on_disk) and time.monotonic() < deadline:
+            time.sleep(0.2)
+    assert [is_cached(rows) for rows in (in_memory, unrelated, on_disk)] == [True, True, False]
+    assert {rows.unpersist().sum() for rows in (in_memory, unrelated, on_disk)} == {45}
+
+
+def test_forests_that_lose_their_copies_tune_and_refit_the_same(training, monkeypatch):
+    def outcome() -> tuple:
+        tuned = tune(training, [Forest(max_depth=6, num_trees=5)], folds=2)
+        return tuned.search.correct, tuned.best.model.toDebugString.partition("\n")[2]
+
+    def overflows(cache) -> bool:
+        dropped.add(cache.id())
+        return True
+
+    expected, dropped = outcome(), set()
+    monkeypatch.setattr(memory, "OVERFLOW_SECONDS", 0.01)
+    monkeypatch.setattr(memory, "_is_on_disk", overflows)
+    assert outcome() == expected
+    assert dropped
